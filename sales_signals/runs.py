@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sales_signals.operators import conform, marts
+from sales_signals.operators import conform, feed, marts, mentions, ranking
 from sales_signals.sources import tables
 
 
@@ -61,3 +61,63 @@ def sales_grouping_sets(spark: SparkSession, folder: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     sales = _sales(spark, folder)
     return marts.mart_reconciliation(sales, marts.build_marts(marts.sales_by_brand_line_month(sales)))
+
+
+def _line_month(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.sales_by_line_month(_sales(spark, folder))
+
+
+def period_max(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.period_max(_line_month(spark, folder))
+
+
+def rows_equal_period_max(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.rows_equal_period_max(_line_month(spark, folder))
+
+
+def best_selling_line(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.best_selling_line(_line_month(spark, folder))
+
+
+def best_line_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.best_line_per_month(_line_month(spark, folder)).orderBy("ANO", "MES")
+
+
+def _posts(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.dedupe_posts(tables.social_posts(spark, folder))
+
+
+def dedupe_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return _posts(spark, folder)
+
+
+def latest_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.latest_user_profiles(tables.social_users(spark, folder))
+
+
+def search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return mentions.search_terms(_sales(spark, folder))
+
+
+def keyword_match_posts(spark: SparkSession, folder: str, line: str = "PERFUMARIA") -> DataFrame:
+    return mentions.keyword_match_posts(_posts(spark, folder), line).select(
+        "post_id", "author_id", "text", "created_at"
+    )
+
+
+def recent_mentions(spark: SparkSession, folder: str, line: str = "PERFUMARIA") -> DataFrame:
+    return mentions.recent_mentions(keyword_match_posts(spark, folder, line))
+
+
+def posts_with_authors(spark: SparkSession, folder: str, line: str = "PERFUMARIA") -> DataFrame:
+    return mentions.posts_with_authors(recent_mentions(spark, folder, line), tables.social_users(spark, folder))
+
+
+def mention_authors(spark: SparkSession, folder: str, line: str = "PERFUMARIA") -> DataFrame:
+    return mentions.mention_authors(recent_mentions(spark, folder, line), tables.social_users(spark, folder))
+
+
+def recent_mentions_per_line(spark: SparkSession, folder: str) -> DataFrame:
+    terms = mentions.search_terms(_sales(spark, folder))
+    matched = mentions.match_lines(_posts(spark, folder), terms)
+    return mentions.recent_mentions_per_line(matched)
