@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sales_signals.operators import conform, feed, marts, mentions, ranking
+from sales_signals.operators import conform, feed, marts, mentions, quality, ranking, trends
 from sales_signals.sources import tables
 
 
@@ -121,3 +121,79 @@ def recent_mentions_per_line(spark: SparkSession, folder: str) -> DataFrame:
     terms = mentions.search_terms(_sales(spark, folder))
     matched = mentions.match_lines(_posts(spark, folder), terms)
     return mentions.recent_mentions_per_line(matched)
+
+
+def _catalogs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return tables.brand_names(spark, folder), tables.line_names(spark, folder)
+
+
+def line_share_of_month(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.line_share_of_month(_line_month(spark, folder))
+
+
+def line_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.line_month_over_month(_line_month(spark, folder))
+
+
+def brand_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.brand_year_over_year(_sales(spark, folder))
+
+
+def rolling_three_month_line(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.rolling_three_month_line(_line_month(spark, folder))
+
+
+def line_year_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.line_year_to_date(_line_month(spark, folder))
+
+
+def top_brands_per_line(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.top_brands_per_line(marts.sales_by_brand_line(_sales(spark, folder)))
+
+
+def line_month_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.line_month_pivot(_line_month(spark, folder))
+
+
+def weekday_sales_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.weekday_sales_profile(_sales(spark, folder))
+
+
+def brand_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.brand_activity_span(_sales(spark, folder))
+
+
+def distinct_brands_per_line_month(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.distinct_brands_per_line_month(_sales(spark, folder))
+
+
+def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.daily_sales(_sales(spark, folder))
+
+
+def quantity_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.quantity_histogram(_sales(spark, folder))
+
+
+def late_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_sales_rows(_sales(spark, folder), tables.workbook_files(spark, folder))
+
+
+def duplicate_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_workbook_rows(tables.sheet_rows(spark, folder), tables.workbook_files(spark, folder))
+
+
+def id_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.id_name_conflicts(_sales(spark, folder))
+
+
+def unknown_catalog_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unknown_catalog_ids(_sales(spark, folder), *_catalogs(spark, folder))
+
+
+def catalog_name_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.catalog_name_mismatch(_sales(spark, folder), *_catalogs(spark, folder))
+
+
+def brand_id_components(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.brand_id_components(_sales(spark, folder))
