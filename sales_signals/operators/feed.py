@@ -16,21 +16,47 @@ USER_COLUMNS = ["user_id", "name", "username", "observed_at"]
 
 
 def dedupe_posts(posts: DataFrame) -> DataFrame:
-    """One row per post_id: the copy with the latest observed_at."""
-    cols = [c for c in POST_COLUMNS if c != "post_id"]
-    latest = posts.groupBy("post_id").agg(
-        F.max_by(F.struct(*cols), F.col("observed_at")).alias("p")
+    """One row per post_id: the copy with the latest observed_at, with how
+    many rows and how many distinct observation times the id had.
+
+    Two partial aggregations: first per (post_id, observed_at), which folds
+    exact copies map-side, then per post_id.  A post observed millions of
+    times still sends one partial row per task and key to the shuffle.
+    """
+    cols = [c for c in POST_COLUMNS if c not in ("post_id", "observed_at")]
+    per_time = posts.groupBy("post_id", "observed_at").agg(
+        F.any_value(F.struct(*cols)).alias("p"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+    latest = per_time.groupBy("post_id").agg(
+        F.max_by(F.struct(F.col("observed_at"), F.col("p")), F.col("observed_at")).alias("l"),
+        F.sum("copies").cast("bigint").alias("observations"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_observations"),
+    )
+    return latest.select(
+        "post_id",
+        *[F.col(f"l.p.{c}").alias(c) for c in cols],
+        F.col("l.observed_at").alias("observed_at"),
+        "observations",
+        "distinct_observations",
     )
-    return latest.select("post_id", *[F.col(f"p.{c}").alias(c) for c in cols])
 
 
 def latest_user_profiles(users: DataFrame) -> DataFrame:
-    """One current profile per user_id: latest observation, ties to the
-    greatest username."""
+    """One current profile per user_id: name and username of the latest
+    observation (ties to the greatest username), its time as last_seen and
+    the earliest observation as first_seen.
+
+    The result depends only on the set of observations, so applying them in
+    any order, in any batches or twice gives the same profiles.
+    """
     latest = users.groupBy("user_id").agg(
         F.max_by(
             F.struct("name", "username", "observed_at"),
             F.struct("observed_at", "username"),
-        ).alias("u")
+        ).alias("u"),
+        F.min("observed_at").alias("first_seen"),
+    )
+    return latest.select(
+        "user_id", "u.name", "u.username", "first_seen", F.col("u.observed_at").alias("last_seen")
     )
-    return latest.select("user_id", "u.name", "u.username", "u.observed_at")

@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sales_signals.operators import conform, feed, marts, mentions, quality, ranking, trends
+import uuid
+
+from sales_signals.operators import conform, feed, links, marts, mentions, quality, ranking, trends
+from sales_signals.plans import flow
 from sales_signals.sources import tables
+from sales_signals.sources.warehouse import Warehouse, warehouse_root
 
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,3 +201,89 @@ def catalog_name_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_id_components(spark: SparkSession, folder: str) -> DataFrame:
     return quality.brand_id_components(_sales(spark, folder))
+
+
+def extract_links(spark: SparkSession, folder: str) -> DataFrame:
+    return links.extract_links(tables.listing_pages(spark, folder))
+
+
+def workbook_links(spark: SparkSession, folder: str) -> DataFrame:
+    return links.workbook_links(tables.listing_pages(spark, folder))
+
+
+def link_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return links.link_file_reconciliation(tables.listing_pages(spark, folder), tables.workbook_files(spark, folder))
+
+
+def _job_warehouse(spark: SparkSession, job: str, warehouse: str | None) -> Warehouse:
+    """The named warehouse, or a fresh one under the session's warehouse
+    folder so that separate job runs do not share tables."""
+    if warehouse is not None:
+        return Warehouse(spark, warehouse)
+    return Warehouse(spark, f"{warehouse_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}")
+
+
+def ingest_workbooks_to_raw(spark: SparkSession, folder: str, warehouse: str | None = None,
+                            strict: bool = False) -> DataFrame:
+    """Run the ingest job and return RAW.BASE as stored."""
+    wh = _job_warehouse(spark, "ingest", warehouse)
+    flow.ingest_to_raw(
+        wh, tables.listing_pages(spark, folder), tables.workbook_files(spark, folder),
+        tables.sheet_rows(spark, folder), strict=strict,
+    )
+    return wh.read(flow.RAW_BASE)
+
+
+def load_table_replace(spark: SparkSession, folder: str, warehouse: str | None = None,
+                       mode: str = "replace") -> DataFrame:
+    """Write the conformed sales twice to RAW.BASE in ``mode`` and read it back."""
+    wh = _job_warehouse(spark, "load", warehouse)
+    wh.create_layers()
+    rows = _sales(spark, folder).select(*conform.SALES_COLUMNS)
+    for _ in range(2):
+        wh.write(rows, flow.RAW_BASE, mode=mode, schema=flow.RAW_BASE_SCHEMA)
+    return wh.read(flow.RAW_BASE)
+
+
+def build_sales_marts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Store the conformed sales as RAW.BASE, run the mart job and return
+    the four stored marts stacked."""
+    wh = _job_warehouse(spark, "marts", warehouse)
+    wh.create_layers()
+    wh.write(_sales(spark, folder).select(*conform.SALES_COLUMNS), flow.RAW_BASE,
+             schema=flow.RAW_BASE_SCHEMA)
+    flow.build_sales_marts(wh)
+    return marts.stacked_marts(flow.read_marts(wh))
+
+
+def _flow_inputs(spark: SparkSession, folder: str) -> dict:
+    return dict(
+        pages=tables.listing_pages(spark, folder),
+        workbook_files=tables.workbook_files(spark, folder),
+        sheet_rows=tables.sheet_rows(spark, folder),
+        posts=tables.social_posts(spark, folder),
+        users=tables.social_users(spark, folder),
+    )
+
+
+def sales_to_mentions(spark: SparkSession, folder: str, warehouse: str | None = None,
+                      year: str = ranking.YEAR, month: str = ranking.MONTH) -> DataFrame:
+    """Run the whole flow and return CURATED.FINAL."""
+    wh = _job_warehouse(spark, "flow", warehouse)
+    flow.run_flow(wh, **_flow_inputs(spark, folder), year=year, month=month)
+    return wh.read(flow.CURATED_FINAL)
+
+
+def rerun_after_stop(spark: SparkSession, folder: str, warehouse: str | None = None,
+                     stop_before: str = "curate") -> DataFrame:
+    """Start the flow, stop it before ``stop_before``, restart the same run
+    and return CURATED.FINAL."""
+    wh = _job_warehouse(spark, "rerun", warehouse)
+    inputs = _flow_inputs(spark, folder)
+    run_id = uuid.uuid4().hex
+    try:
+        flow.run_flow(wh, **inputs, run_id=run_id, stop_before=stop_before)
+    except flow.FlowStopped:
+        pass
+    flow.run_flow(wh, **inputs, run_id=run_id)
+    return wh.read(flow.CURATED_FINAL)
