@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 import uuid
 
-from sales_signals.operators import conform, feed, links, marts, mentions, quality, ranking, trends
+from sales_signals.operators import (
+    conform,
+    feed,
+    links,
+    marts,
+    mentions,
+    quality,
+    ranking,
+    responses,
+    social,
+    trends,
+)
 from sales_signals.plans import flow
 from sales_signals.sources import tables
 from sales_signals.sources.warehouse import Warehouse, warehouse_root
@@ -287,3 +298,67 @@ def rerun_after_stop(spark: SparkSession, folder: str, warehouse: str | None = N
         pass
     flow.run_flow(wh, **inputs, run_id=run_id)
     return wh.read(flow.CURATED_FINAL)
+
+
+def _users(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.social_users(spark, folder)
+
+
+def user_handle_history(spark: SparkSession, folder: str) -> DataFrame:
+    return social.user_handle_history(_users(spark, folder))
+
+
+def handle_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return social.handle_identity_groups(_users(spark, folder))
+
+
+def resolve_post_edits(spark: SparkSession, folder: str) -> DataFrame:
+    return social.resolve_post_edits(tables.social_posts(spark, folder))
+
+
+def orphan_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return social.orphan_posts(tables.social_posts(spark, folder), _users(spark, folder))
+
+
+def observation_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return social.observation_lag(tables.social_posts(spark, folder))
+
+
+def language_mix_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return social.language_mix_by_day(tables.social_posts(spark, folder))
+
+
+def hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return social.hashtag_counts(tables.social_posts(spark, folder))
+
+
+def mention_counts_by_line_day(spark: SparkSession, folder: str) -> DataFrame:
+    return social.mention_counts_by_line_day(tables.social_posts(spark, folder), tables.line_names(spark, folder))
+
+
+def top_mention_authors(spark: SparkSession, folder: str) -> DataFrame:
+    return social.top_mention_authors(
+        tables.social_posts(spark, folder), tables.line_names(spark, folder), _users(spark, folder)
+    )
+
+
+def mentions_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return social.mentions_vs_sales(
+        _sales(spark, folder), tables.social_posts(spark, folder), tables.line_names(spark, folder)
+    )
+
+
+def flatten_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.flatten_responses(tables.search_responses(spark, folder))
+
+
+def response_users(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.response_users(tables.search_responses(spark, folder))
+
+
+def response_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.response_audit(tables.search_responses(spark, folder))
+
+
+def responses_to_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.responses_to_mentions(tables.search_responses(spark, folder))
