@@ -180,3 +180,78 @@ def file_ingest_audit(sheet_rows: DataFrame, workbook_files: DataFrame) -> DataF
         "min_date",
         "max_date",
     )
+
+
+def _sql_integer(col: str) -> str:
+    t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    return (
+        f"CASE WHEN regexp_matches({t}, '^-?[0-9]+(\\.0*)?$') "
+        f"THEN TRY_CAST(regexp_extract({t}, '^(-?[0-9]+)', 1) AS BIGINT) END"
+    )
+
+
+# Reference SQL (DuckDB) for the in-scope rows with typed values and the
+# first failing column; the queries below select from it.
+CLASSIFIED_ROWS_SQL = f"""
+WITH files AS (
+    SELECT file_id, sheet_names[1] AS first_sheet, date_system
+    FROM workbook_files
+    WHERE regexp_matches(file_name, 'Base_[0-9]{{4}}\\.xlsx$')
+), scoped AS (
+    SELECT r.*, f.date_system,
+           row_number() OVER (PARTITION BY r.file_id, r.row_num) AS copy_no
+    FROM sheet_rows r JOIN files f ON r.file_id = f.file_id AND r.sheet = f.first_sheet
+), typed AS (
+    SELECT file_id, row_num, ID_MARCA, MARCA, ID_LINHA, LINHA, DATA_VENDA, QTD_VENDA,
+           {_sql_integer('ID_MARCA')} AS t_ID_MARCA,
+           MARCA AS t_MARCA,
+           {_sql_integer('ID_LINHA')} AS t_ID_LINHA,
+           LINHA AS t_LINHA,
+           CASE
+             WHEN regexp_matches(DATA_VENDA, '^[0-9]+(\\.[0-9]+)?$')
+                  AND TRY_CAST(regexp_extract(DATA_VENDA, '^([0-9]+)', 1) AS INTEGER) <= 2950000
+               THEN CAST((CASE WHEN date_system = 1904 THEN DATE '1904-01-01' ELSE DATE '1899-12-30' END)
+                         + TRY_CAST(regexp_extract(DATA_VENDA, '^([0-9]+)', 1) AS INTEGER) AS DATE)
+             WHEN regexp_matches(DATA_VENDA, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+               THEN CAST(try_strptime(DATA_VENDA, '%Y-%m-%d') AS DATE)
+           END AS t_DATA_VENDA,
+           {_sql_integer('QTD_VENDA')} AS t_QTD_VENDA
+    FROM scoped WHERE copy_no = 1
+)
+SELECT *,
+       CASE WHEN t_ID_MARCA IS NULL THEN 'ID_MARCA'
+            WHEN t_MARCA IS NULL THEN 'MARCA'
+            WHEN t_ID_LINHA IS NULL THEN 'ID_LINHA'
+            WHEN t_LINHA IS NULL THEN 'LINHA'
+            WHEN t_DATA_VENDA IS NULL THEN 'DATA_VENDA'
+            WHEN t_QTD_VENDA IS NULL THEN 'QTD_VENDA'
+       END AS failed_column
+FROM typed
+"""
+
+# Reference SQL (DuckDB): typed sales rows with all six values valid.
+CONFORM_SALES_SQL = f"""
+SELECT file_id, row_num, t_ID_MARCA AS ID_MARCA, t_MARCA AS MARCA, t_ID_LINHA AS ID_LINHA,
+       t_LINHA AS LINHA, t_DATA_VENDA AS DATA_VENDA, t_QTD_VENDA AS QTD_VENDA
+FROM ({CLASSIFIED_ROWS_SQL}) c
+WHERE failed_column IS NULL
+"""
+
+# Reference SQL (DuckDB): rejected in-scope rows with the first failing column.
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT file_id, row_num, failed_column,
+       CASE failed_column WHEN 'ID_MARCA' THEN ID_MARCA WHEN 'MARCA' THEN MARCA
+            WHEN 'ID_LINHA' THEN ID_LINHA WHEN 'LINHA' THEN LINHA
+            WHEN 'DATA_VENDA' THEN DATA_VENDA ELSE QTD_VENDA END AS raw_value
+FROM ({CLASSIFIED_ROWS_SQL}) c
+WHERE failed_column IS NOT NULL
+"""
+
+# Reference SQL (DuckDB): null and invalid counts per required column.
+SALES_VIOLATIONS_SQL = f"""
+WITH c AS ({CLASSIFIED_ROWS_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE {col} IS NOT NULL AND t_{col} IS NULL) AS invalid_count FROM c"
+    for col in SALES_COLUMNS
+)

@@ -60,3 +60,28 @@ def latest_user_profiles(users: DataFrame) -> DataFrame:
     return latest.select(
         "user_id", "u.name", "u.username", "first_seen", F.col("u.observed_at").alias("last_seen")
     )
+
+
+# Reference SQL (DuckDB): one row per post, latest observation, with counts.
+DEDUPE_POSTS_SQL = """
+WITH ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY post_id) AS observations,
+           row_number() OVER (PARTITION BY post_id ORDER BY observed_at DESC) AS rn
+    FROM social_posts
+), times AS (
+    SELECT post_id, count(DISTINCT observed_at) AS distinct_observations FROM social_posts GROUP BY post_id
+)
+SELECT r.post_id, author_id, text, lang, created_at, edit_history_ids, observed_at,
+       observations, distinct_observations
+FROM ranked r JOIN times t ON r.post_id = t.post_id
+WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB): current profile per user.
+LATEST_USER_PROFILES_SQL = """
+SELECT user_id, name, username, first_seen, observed_at AS last_seen FROM (
+    SELECT *, min(observed_at) OVER (PARTITION BY user_id) AS first_seen,
+           row_number() OVER (PARTITION BY user_id ORDER BY observed_at DESC, username DESC) AS rn
+    FROM social_users
+) WHERE rn = 1
+"""

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from sales_signals.operators.conform import YEARLY_WORKBOOK
 
@@ -31,7 +32,7 @@ BLOB_SEGMENT = "/blob/main"
 DOWNLOAD_SUFFIX = "?raw=true"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _unescape(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else html.unescape(v))
 

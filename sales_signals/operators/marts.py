@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sales_signals.functions.cells import month_text, year_text
+from sales_signals.operators.conform import CONFORM_SALES_SQL
 
 # Mart name to its grouping keys.
 MART_KEYS = {
@@ -114,3 +115,21 @@ def mart_reconciliation(sales: DataFrame, marts: dict[str, DataFrame]) -> DataFr
         "raw_total",
         F.coalesce(F.col("mart_total") == F.col("raw_total"), F.lit(False)).alias("balanced"),
     )
+
+
+def _mart_sql(keys: list[str]) -> str:
+    k = ", ".join(keys)
+    return f"""
+SELECT {k}, CAST(sum(QTD_VENDA) AS BIGINT) AS QTD_VENDA
+FROM (SELECT strftime(DATA_VENDA, '%Y') AS ANO, strftime(DATA_VENDA, '%m') AS MES, MARCA, LINHA, QTD_VENDA
+      FROM ({CONFORM_SALES_SQL}) s) p
+GROUP BY {k}
+"""
+
+
+# Reference SQL (DuckDB) for each mart and the finest grain.
+SALES_BY_MONTH_SQL = _mart_sql(MART_KEYS["TABELA_1"])
+SALES_BY_BRAND_LINE_SQL = _mart_sql(MART_KEYS["TABELA_2"])
+SALES_BY_BRAND_MONTH_SQL = _mart_sql(MART_KEYS["TABELA_3"])
+SALES_BY_LINE_MONTH_SQL = _mart_sql(MART_KEYS["TABELA_4"])
+SALES_BY_BRAND_LINE_MONTH_SQL = _mart_sql(FINEST_KEYS)

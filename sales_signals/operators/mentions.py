@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sales_signals.functions.text import fold_text, folded_words, folded_words_of
-from sales_signals.operators.feed import latest_user_profiles
+from sales_signals.operators.feed import DEDUPE_POSTS_SQL, latest_user_profiles
 
 COMPANY_KEYWORD = "aromata"
 LANGUAGE = "pt"
@@ -174,3 +174,39 @@ def mention_authors(recent: DataFrame, users: DataFrame) -> DataFrame:
     return profiles.join(F.broadcast(counts), profiles["user_id"] == counts["author_id"], "inner").select(
         "user_id", "name", "username", "posts"
     )
+
+
+def matches_sql(lines_sql: str) -> str:
+    """DuckDB text of matching (LINHA, post) pairs for the lines of ``lines_sql``."""
+    return f"""
+    WITH posts AS ({DEDUPE_POSTS_SQL}),
+    cand AS (
+        SELECT post_id, author_id, text, created_at,
+               list_distinct(regexp_extract_all(strip_accents(lower(text)), '[\\pL\\pM\\pN]+')) AS words
+        FROM posts WHERE lang = '{LANGUAGE}' AND text IS NOT NULL
+    ),
+    lines AS (
+        SELECT DISTINCT LINHA,
+               regexp_extract_all(strip_accents(lower(LINHA)), '[\\pL\\pM\\pN]+') AS lw
+        FROM ({lines_sql}) l WHERE LINHA IS NOT NULL
+    )
+    SELECT l.LINHA, c.post_id, c.author_id, c.text, c.created_at
+    FROM cand c, lines l
+    WHERE list_contains(c.words, '{COMPANY_KEYWORD}') AND list_has_all(c.words, l.lw)
+    """
+
+
+# Reference SQL (DuckDB): posts matching the keyword and line PERFUMARIA.
+KEYWORD_MATCH_POSTS_SQL = f"""
+SELECT post_id, author_id, text, created_at
+FROM ({matches_sql("SELECT 'PERFUMARIA' AS LINHA")}) m
+"""
+
+# Reference SQL (DuckDB): the 50 newest of those matches.
+RECENT_MENTIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC, CAST(post_id AS DECIMAL(38,0)) DESC) AS INTEGER) AS rank,
+       post_id, author_id, text, created_at
+FROM ({KEYWORD_MATCH_POSTS_SQL}) m
+ORDER BY created_at DESC, CAST(post_id AS DECIMAL(38,0)) DESC
+LIMIT {RECENT_LIMIT}
+"""

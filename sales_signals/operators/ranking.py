@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sales_signals.operators.marts import SALES_BY_LINE_MONTH_SQL
+
 YEAR = "2019"
 MONTH = "12"
 
@@ -57,3 +59,27 @@ def best_line_per_month(line_month: DataFrame) -> DataFrame:
         "ANO", "MES", "LINHA", "QTD_VENDA",
         (F.col("QTD_VENDA") - F.col("second")).cast("bigint").alias("runner_up_gap"),
     )
+
+
+def _line_month_sql() -> str:
+    return SALES_BY_LINE_MONTH_SQL
+
+
+# Reference SQL (DuckDB): the largest line total of 2019-12.
+PERIOD_MAX_SQL = f"""
+SELECT CAST(max(QTD_VENDA) AS BIGINT) AS QTD_VENDA
+FROM ({_line_month_sql()}) m WHERE ANO = '{YEAR}' AND MES = '{MONTH}'
+"""
+
+# Reference SQL (DuckDB): line-month rows of any month equal to that maximum.
+ROWS_EQUAL_PERIOD_MAX_SQL = f"""
+SELECT LINHA, ANO, MES, QTD_VENDA FROM ({_line_month_sql()}) m
+WHERE QTD_VENDA = ({PERIOD_MAX_SQL})
+"""
+
+# Reference SQL (DuckDB): best line of 2019-12, ties to the smallest name.
+BEST_SELLING_LINE_SQL = f"""
+SELECT LINHA, QTD_VENDA FROM ({_line_month_sql()}) m
+WHERE ANO = '{YEAR}' AND MES = '{MONTH}'
+ORDER BY QTD_VENDA DESC, LINHA ASC LIMIT 1
+"""

@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 
 from sales_signals.functions.text import fold
 from sales_signals.functions.timecols import utc_date, utc_month, whole_seconds_between
-from sales_signals.operators.feed import dedupe_posts, latest_user_profiles
+from sales_signals.operators.feed import (
+    DEDUPE_POSTS_SQL,
+    LATEST_USER_PROFILES_SQL,
+    dedupe_posts,
+    latest_user_profiles,
+)
 from sales_signals.operators.graph import bipartite_components
 from sales_signals.operators.mentions import (
     COMPANY_KEYWORD,
     LANGUAGE,
+    matches_sql,
     decimal_id,
     match_lines,
     post_words,
@@ -218,3 +224,74 @@ def mentions_vs_sales(sales: DataFrame, posts: DataFrame, lines: DataFrame,
         F.rank().over(Window.orderBy(F.col("qty").desc())).cast("int").alias("sales_rank"),
         F.rank().over(Window.orderBy(F.col("mentions").desc())).cast("int").alias("mention_rank"),
     )
+
+
+_LINES_SQL = "SELECT LINHA FROM line_names"
+_UTC_DAY = "CAST(created_at AT TIME ZONE 'UTC' AS DATE)"
+
+# Reference SQL (DuckDB): handle history per account.
+USER_HANDLE_HISTORY_SQL = """
+SELECT user_id, username,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY min(observed_at), username) AS INTEGER) AS seq,
+       min(observed_at) AS first_seen, max(observed_at) AS last_seen
+FROM social_users WHERE username IS NOT NULL
+GROUP BY user_id, username
+"""
+
+# Reference SQL (DuckDB): posts with a null or never-observed author.
+ORPHAN_POSTS_SQL = f"""
+SELECT post_id, author_id,
+       CASE WHEN author_id IS NULL THEN 'null_author' ELSE 'unknown_author' END AS reason
+FROM ({DEDUPE_POSTS_SQL}) p
+WHERE author_id IS NULL OR author_id NOT IN (SELECT user_id FROM social_users)
+"""
+
+# Reference SQL (DuckDB): observation lag per UTC creation day.
+OBSERVATION_LAG_SQL = f"""
+WITH per_post AS (
+    SELECT post_id, min(observed_at) AS first_seen, arg_max(created_at, observed_at) AS created_at
+    FROM social_posts GROUP BY post_id
+), lagged AS (
+    SELECT {_UTC_DAY} AS day,
+           CAST(trunc((epoch_us(first_seen) - epoch_us(created_at)) / 1000000.0) AS BIGINT) AS lag_s
+    FROM per_post
+)
+SELECT day, count(*) AS posts, max(lag_s) AS max_lag_s, count(*) FILTER (WHERE lag_s > {LATE_AFTER_S}) AS late_posts
+FROM lagged GROUP BY day
+"""
+
+# Reference SQL (DuckDB): posts per UTC day and language with the day's share.
+LANGUAGE_MIX_BY_DAY_SQL = f"""
+WITH c AS (SELECT {_UTC_DAY} AS day, lang, count(*) AS posts FROM ({DEDUPE_POSTS_SQL}) p GROUP BY ALL)
+SELECT day, lang, posts, CAST(posts AS DOUBLE) / sum(posts) OVER (PARTITION BY day) AS share FROM c
+"""
+
+# Reference SQL (DuckDB): hashtags of Portuguese posts naming the company.
+HASHTAG_COUNTS_SQL = f"""
+WITH p AS (
+    SELECT post_id, strip_accents(lower(text)) AS t FROM ({DEDUPE_POSTS_SQL}) d
+    WHERE lang = '{LANGUAGE}' AND text IS NOT NULL
+      AND list_contains(regexp_extract_all(strip_accents(lower(text)), '[\\pL\\pM\\pN]+'), '{COMPANY_KEYWORD}')
+), tags AS (SELECT post_id, unnest(regexp_extract_all(t, '#([\\pL\\pM\\pN]+)', 1)) AS tag FROM p)
+SELECT tag, count(DISTINCT post_id) AS posts, count(*) AS uses FROM tags GROUP BY tag
+"""
+
+# Reference SQL (DuckDB): matching posts and authors per line and UTC day.
+MENTION_COUNTS_BY_LINE_DAY_SQL = f"""
+SELECT LINHA, {_UTC_DAY} AS day, count(*) AS posts, count(DISTINCT author_id) AS authors
+FROM ({matches_sql(_LINES_SQL)}) m GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): ten most frequent matching authors per line.
+TOP_MENTION_AUTHORS_SQL = f"""
+WITH per_author AS (
+    SELECT LINHA, author_id, count(*) AS posts FROM ({matches_sql(_LINES_SQL)}) m
+    WHERE author_id IS NOT NULL GROUP BY ALL
+), ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY LINHA ORDER BY posts DESC,
+           CAST(author_id AS DECIMAL(38,0)), author_id) AS INTEGER) AS rank FROM per_author
+)
+SELECT r.LINHA, r.rank, r.author_id, u.username, r.posts
+FROM ranked r LEFT JOIN ({LATEST_USER_PROFILES_SQL}) u ON u.user_id = r.author_id
+WHERE r.rank <= {TOP_AUTHORS}
+"""
