@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 import uuid
 
 from sales_signals.operators import (
+    approx,
     conform,
     feed,
     links,
@@ -362,3 +363,15 @@ def response_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def responses_to_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return responses.responses_to_mentions(tables.search_responses(spark, folder))
+
+
+def approx_distinct_authors_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_authors_by_line(tables.social_posts(spark, folder), tables.line_names(spark, folder))
+
+
+def approx_quantity_percentiles_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_quantity_percentiles_by_line(_sales(spark, folder))
+
+
+def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_hashtags(tables.social_posts(spark, folder))
