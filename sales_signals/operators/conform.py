@@ -96,14 +96,18 @@ def conformed_from_classified(classified: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_from_classified(classified: DataFrame) -> DataFrame:
-    raw_value = reduce(
+def failed_raw_value() -> Column:
+    """Raw text of the column named by ``failed_column``."""
+    return reduce(
         lambda acc, c: acc.when(F.col("failed_column") == c, F.col(c)),
         SALES_COLUMNS[1:],
         F.when(F.col("failed_column") == SALES_COLUMNS[0], F.col(SALES_COLUMNS[0])),
     )
+
+
+def quarantined_from_classified(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("failed_column").isNotNull()).select(
-        "file_id", "row_num", "failed_column", raw_value.alias("raw_value")
+        "file_id", "row_num", "failed_column", failed_raw_value().alias("raw_value")
     )
 
 

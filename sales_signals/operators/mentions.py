@@ -210,3 +210,31 @@ FROM ({KEYWORD_MATCH_POSTS_SQL}) m
 ORDER BY created_at DESC, CAST(post_id AS DECIMAL(38,0)) DESC
 LIMIT {RECENT_LIMIT}
 """
+
+
+def anchored_terms(terms: DataFrame, line_col: str = "LINHA", keyword: str = COMPANY_KEYWORD) -> DataFrame:
+    """Per line: one anchor word (its first word besides the keyword, or
+    the keyword itself when it has no other) and the remaining words."""
+    kw = fold_text(keyword)
+    other = F.array_remove("terms", kw)
+    return terms.select(
+        line_col,
+        F.coalesce(F.get(other, 0), F.lit(kw)).alias("anchor"),
+        F.coalesce(F.slice(other, 2, 1 << 20), F.array()).alias("rest"),
+    )
+
+
+def match_lines_by_anchor(posts: DataFrame, terms: DataFrame, line_col: str = "LINHA",
+                          keyword: str = COMPANY_KEYWORD, lang: str = LANGUAGE) -> DataFrame:
+    """Same pairs as :func:`match_lines`, without any aggregation.
+
+    Each candidate post is joined to the lines whose anchor word it holds
+    (an equi-join against the small line table), then the line's other
+    words are checked inside the row.  Having no stateful step, it runs
+    unchanged on a stream.
+    """
+    candidates = post_words(posts, keyword, lang)
+    lines = anchored_terms(terms, line_col, keyword)
+    pairs = candidates.select("*", F.explode("words").alias("anchor")).join(lines, "anchor")
+    held = F.forall("rest", lambda t: F.array_contains(F.col("words"), t))
+    return pairs.where(held).drop("anchor", "rest", "words")

@@ -26,6 +26,8 @@ from sales_signals.operators import (
     trends,
 )
 from sales_signals.plans import flow
+from sales_signals.plans.checkpoints import ensure_checkpoint_dir
+from sales_signals.streaming import jobs
 from sales_signals.sources import tables
 from sales_signals.sources.warehouse import Warehouse, warehouse_root
 
@@ -375,3 +377,78 @@ def approx_quantity_percentiles_by_line(spark: SparkSession, folder: str) -> Dat
 
 def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_hashtags(tables.social_posts(spark, folder))
+
+
+def _stream_setup(spark: SparkSession, job: str, warehouse: str | None) -> tuple[Warehouse, str]:
+    wh = _job_warehouse(spark, job, warehouse)
+    wh.create_layers()
+    checkpoint = f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{job}-{uuid.uuid4().hex[:12]}"
+    return wh, checkpoint
+
+
+def _finish(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_conform_sheet_rows(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Stream the workbook rows through conforming into the raw stream table."""
+    wh, checkpoint = _stream_setup(spark, "stream-conform", warehouse)
+    output = f"{wh.root}/RAW/BASE_STREAM"
+    rows = jobs.table_stream(spark, tables.table_path(folder, "sheet_rows"))
+    _finish(jobs.conform_sheet_rows_stream(rows, tables.workbook_files(spark, folder), output, checkpoint,
+                                           available_now=True))
+    return jobs.read_conformed(spark, output)
+
+
+def stream_line_month_totals(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    wh, checkpoint = _stream_setup(spark, "stream-line-month", warehouse)
+    rows = jobs.table_stream(spark, tables.table_path(folder, "sheet_rows"))
+    _finish(jobs.line_month_totals_stream(rows, tables.workbook_files(spark, folder), wh, checkpoint,
+                                          available_now=True))
+    return wh.read(flow.MART_TABLES["TABELA_4"])
+
+
+def stream_mention_counts_hourly(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    wh, checkpoint = _stream_setup(spark, "stream-hourly", warehouse)
+    posts = jobs.table_stream(spark, tables.table_path(folder, "social_posts"))
+    _finish(jobs.mention_counts_hourly_stream(posts, tables.line_names(spark, folder), wh, checkpoint,
+                                              available_now=True))
+    return wh.read(jobs.MENTIONS_HOURLY)
+
+
+def stream_mention_counts_watermarked(spark: SparkSession, folder: str, warehouse: str | None = None,
+                                      lateness: str = "1 day") -> DataFrame:
+    wh, checkpoint = _stream_setup(spark, "stream-watermarked", warehouse)
+    output = f"{wh.root}/CURATED/MENTIONS_HOURLY_FINAL"
+    posts = jobs.table_stream(spark, tables.table_path(folder, "social_posts"))
+    _finish(jobs.mention_counts_watermarked_stream(posts, tables.line_names(spark, folder), output, checkpoint,
+                                                   lateness=lateness, available_now=True))
+    return spark.read.parquet(output)
+
+
+def stream_archive_posts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    wh, checkpoint = _stream_setup(spark, "stream-archive", warehouse)
+    posts = jobs.table_stream(spark, tables.table_path(folder, "social_posts"))
+    _finish(jobs.archive_posts_stream(posts, wh, checkpoint, available_now=True))
+    return jobs.read_archive(wh)
+
+
+def stream_profile_upsert(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    wh, checkpoint = _stream_setup(spark, "stream-profiles", warehouse)
+    users = jobs.table_stream(spark, tables.table_path(folder, "social_users"))
+    _finish(jobs.profile_upsert_stream(users, wh, checkpoint, available_now=True))
+    return wh.read(jobs.PROFILES)
+
+
+def stream_rules_alerts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    wh, checkpoint = _stream_setup(spark, "stream-alerts", warehouse)
+    output = f"{wh.root}/CURATED/ALERTS"
+    rows = jobs.table_stream(spark, tables.table_path(folder, "sheet_rows"))
+    posts = jobs.table_stream(spark, tables.table_path(folder, "social_posts"))
+    _finish(jobs.rules_alerts_stream(
+        rows, tables.workbook_files(spark, folder), posts, tables.brand_names(spark, folder),
+        tables.line_names(spark, folder), output, checkpoint, available_now=True,
+    ))
+    return spark.read.parquet(output)

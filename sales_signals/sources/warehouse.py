@@ -3,8 +3,9 @@
 Tables live under ``<root>/<LAYER>/<TABLE>/``.  Every replace writes a new
 version folder ``v=<n>``; an append adds a segment ``seg=<m>`` inside the
 current version.  A version or segment becomes visible only when its
-``_COMMITTED`` marker exists, and the marker is written after Spark has
-committed all files, so readers never see a half-written table and a failed
+``_COMMITTED`` marker exists (optionally suffixed with a tag such as a
+streaming batch id, ``_COMMITTED.b17``), and the marker is written after
+Spark has committed all files, so readers never see a half-written table and a failed
 write leaves the previous state readable.  Folder listing and markers go
 through the Hadoop FileSystem API, so the same code works on HDFS, object
 stores and local disks.
@@ -76,10 +77,22 @@ class Warehouse:
         return sorted(out)
 
     def _committed(self, path: str) -> bool:
-        return self._exists(f"{path}/{MARKER}")
+        found = self._fs.globStatus(self._Path(f"{path}/{MARKER}*"))
+        return found is not None and len(found) > 0
 
-    def _mark(self, path: str) -> None:
-        self._fs.create(self._Path(f"{path}/{MARKER}"), False).close()
+    def _mark(self, path: str, tag: str | None = None) -> None:
+        name = MARKER if tag is None else f"{MARKER}.{tag}"
+        self._fs.create(self._Path(f"{path}/{name}"), False).close()
+
+    def has_tag(self, name: str, tag: str) -> bool:
+        """True when a committed version or segment of the table carries ``tag``
+        (used to skip a streaming batch that was already applied)."""
+        base = self.table_path(name)
+        for pattern in (f"{base}/v=*/{MARKER}.{tag}", f"{base}/v=*/seg=*/{MARKER}.{tag}"):
+            found = self._fs.globStatus(self._Path(pattern))
+            if found is not None and len(found) > 0:
+                return True
+        return False
 
     # -- layout --------------------------------------------------------
     def create_layers(self) -> None:
@@ -120,9 +133,12 @@ class Warehouse:
 
     # -- writes --------------------------------------------------------
     def write(self, df: DataFrame, name: str, mode: str = "replace",
-              schema: StructType | None = None, partition_by: list[str] | None = None) -> int:
+              schema: StructType | None = None, partition_by: list[str] | None = None,
+              tag: str | None = None) -> int:
         """Write ``df`` to table ``name``; returns the committed version.
 
+        A ``tag`` is recorded in the commit marker (see :meth:`has_tag`).
+
         With a ``schema`` the frame must hold its columns; they are cast to
         the declared types, and a null in a non-nullable column stops the
         write job before anything is committed.
@@ -156,9 +172,9 @@ class Warehouse:
             if seg == 0:
                 self._fs.delete(self._Path(vdir), True)
             raise
-        self._mark(target)
+        self._mark(target, tag)
         if seg == 0:
-            self._mark(vdir)
+            self._mark(vdir, tag)
         return version
 
 
