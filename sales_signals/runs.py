@@ -16,13 +16,16 @@ from sales_signals.operators import (
     approx,
     conform,
     feed,
+    forecast,
     links,
     marts,
     mentions,
+    privacy,
     quality,
     ranking,
     responses,
     social,
+    tagger,
     trends,
 )
 from sales_signals.plans import flow
@@ -452,3 +455,18 @@ def stream_rules_alerts(spark: SparkSession, folder: str, warehouse: str | None
         tables.line_names(spark, folder), output, checkpoint, available_now=True,
     ))
     return spark.read.parquet(output)
+
+
+def mask_user_fields(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Current profiles with pseudonymous ids and handles (key from the
+    argument or the session's ``spark.sales_signals.mask_key``)."""
+    profiles = feed.latest_user_profiles(_users(spark, folder))
+    return privacy.mask_profiles(profiles, privacy.masking_key(spark, key))
+
+
+def line_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.line_sales_forecast(_line_month(spark, folder))
+
+
+def post_line_tagger(spark: SparkSession, folder: str) -> DataFrame:
+    return tagger.post_line_tagger(tables.social_posts(spark, folder), tables.line_names(spark, folder))
