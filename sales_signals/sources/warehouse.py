@@ -128,8 +128,9 @@ class Warehouse:
         if v is None:
             raise FileNotFoundError(f"table {name} does not exist")
         paths = self._segments(name, v)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*paths)
+        reader = self.spark.read.option("basePath", f"{self.table_path(name)}/v={v}")
+        df = reader.parquet(*paths).drop("seg")
+        return df if schema is None else df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     # -- writes --------------------------------------------------------
     def write(self, df: DataFrame, name: str, mode: str = "replace",
