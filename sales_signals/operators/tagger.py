@@ -1,7 +1,16 @@
 """Guess the product line of company posts that name no line.
 
-A multinomial naive Bayes model is trained on the posts that do name a line
-(their words, the keyword removed) and applied to those that don't.
+Three steps, most certain first:
+
+1. ``joined_name``: a word equal to the line's words run together, as in a
+   hashtag (``#corpoebanho``);
+2. ``partial_name``: the line whose name words (three letters or more,
+   compared without a final "s") the post holds most of;
+3. ``word_model``: a multinomial naive Bayes model trained on the posts
+   that do name a line (their words, the keyword removed).
+
+All three are equi-joins on a word against small per-line tables followed
+by per-post aggregations.
 Training is two partial aggregations (word counts per line, posts per
 line).  Scoring joins each post's words to the word counts on the word, so
 a post is only scored against lines for which at least one of its words
@@ -69,12 +78,56 @@ def tag_posts(unlabelled: DataFrame, word_counts: DataFrame, lines: DataFrame,
     return best.select("post_id", "t.LINHA", F.col("t.score").alias("log_score"), "t.evidence_words")
 
 
+def _stem(word: F.Column) -> F.Column:
+    return F.regexp_replace(word, "s$", "")
+
+
+def name_forms(terms: DataFrame, keyword: str = COMPANY_KEYWORD) -> tuple[DataFrame, DataFrame]:
+    """Per line: its words run together (``joined``), and its name stems of
+    three letters or more (``stem``) with how many it has (``n_stems``)."""
+    kw = fold_text(keyword)
+    words = F.array_remove("terms", kw)
+    joined = terms.select("LINHA", F.array_join(words, "").alias("word"))
+    stems = terms.select("LINHA", F.explode(F.filter(words, lambda w: F.length(w) >= 3)).alias("w")).select(
+        "LINHA", _stem(F.col("w")).alias("stem")
+    ).distinct()
+    return joined, stems
+
+
+def tag_by_name(unlabelled: DataFrame, terms: DataFrame) -> DataFrame:
+    """Tags from the line name's forms: (post_id, LINHA, method, strength)."""
+    joined, stems = name_forms(terms)
+    words = unlabelled.select("post_id", F.explode("words").alias("word"))
+    by_joined = words.join(joined, "word").select(
+        "post_id", "LINHA", F.lit("joined_name").alias("method"), F.lit(1000.0).alias("strength")
+    )
+    by_stem = (
+        words.select("post_id", _stem(F.col("word")).alias("stem")).distinct()
+        .join(stems, "stem")
+        .groupBy("post_id", "LINHA")
+        .agg(F.count(F.lit(1)).cast("double").alias("strength"))
+        .select("post_id", "LINHA", F.lit("partial_name").alias("method"), "strength")
+    )
+    both = by_joined.unionByName(by_stem)
+    best = both.groupBy("post_id").agg(
+        F.max_by(F.struct("LINHA", "method", "strength"), F.struct("strength", F.col("LINHA"))).alias("t")
+    )
+    return best.select("post_id", "t.LINHA", "t.method", "t.strength")
+
+
 def post_line_tagger(posts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Company posts naming no line, each with its most likely line."""
+    """Company posts naming no line, each with its most likely line and how
+    it was found; posts without any evidence are left out."""
     deduped = dedupe_posts(posts)
     candidates = post_words(deduped)
-    matched = match_lines(deduped, search_terms(lines))
+    terms = search_terms(lines)
+    matched = match_lines(deduped, terms)
     labelled = matched.select("LINHA", "post_id").join(candidates.select("post_id", "words"), "post_id")
-    unlabelled = candidates.join(matched.select("post_id"), "post_id", "left_anti")
+    unlabelled = candidates.join(matched.select("post_id"), "post_id", "left_anti").select("post_id", "words")
+    named = tag_by_name(unlabelled, terms)
+    rest = unlabelled.join(named.select("post_id"), "post_id", "left_anti")
     word_counts, line_stats = train(labelled)
-    return tag_posts(unlabelled, word_counts, line_stats)
+    modelled = tag_posts(rest, word_counts, line_stats).select(
+        "post_id", "LINHA", F.lit("word_model").alias("method"), F.col("log_score").alias("strength")
+    )
+    return named.unionByName(modelled)
