@@ -69,7 +69,11 @@ def in_scope_rows(
     The file listing is small beside the cells, so the join is planned as a
     broadcast when adaptive execution measures it under the threshold, and as
     a shuffle join otherwise.  Copies are dropped after the join so the
-    de-duplicating shuffle only moves in-scope rows.
+    de-duplicating shuffle only moves in-scope rows.  Rows sharing file,
+    sheet and row number are exact copies, so de-duplicating whole rows
+    keeps one per (file_id, row_num); keyed on every column it plans as a
+    hash aggregation that folds copies map-side, where keeping one row per
+    key with string payloads would need a sort.
     """
     files = first_sheets(workbook_files, pattern)
     rows = sheet_rows.join(
@@ -77,7 +81,7 @@ def in_scope_rows(
         (sheet_rows["file_id"] == files["file_id"]) & (sheet_rows["sheet"] == files["first_sheet"]),
         "inner",
     ).select(sheet_rows["file_id"], "row_num", *SALES_COLUMNS, "date_system")
-    return rows.dropDuplicates(["file_id", "row_num"])
+    return rows.distinct()
 
 
 def classified_rows(
