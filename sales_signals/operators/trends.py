@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sales_signals.operators.marts import total_by, with_period
+from sales_signals.operators.conform import CONFORM_SALES_SQL
+from sales_signals.operators.marts import (
+    SALES_BY_BRAND_LINE_SQL,
+    SALES_BY_LINE_MONTH_SQL,
+    total_by,
+    with_period,
+)
 
 MONTHS = [f"{m:02d}" for m in range(1, 13)]
 
@@ -140,3 +146,82 @@ def quantity_histogram(sales: DataFrame) -> DataFrame:
         .groupBy("LINHA", "bucket")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("QTD_VENDA").cast("bigint").alias("qty"))
     )
+
+
+_LM = SALES_BY_LINE_MONTH_SQL
+_MI = "(CAST(ANO AS INTEGER) * 12 + CAST(MES AS INTEGER) - 1)"
+
+# Reference SQL (DuckDB): each line's share of its month.
+LINE_SHARE_OF_MONTH_SQL = f"""
+WITH lm AS ({_LM})
+SELECT LINHA, ANO, MES, QTD_VENDA,
+       CAST(sum(QTD_VENDA) OVER (PARTITION BY ANO, MES) AS BIGINT) AS month_total,
+       CASE WHEN sum(QTD_VENDA) OVER (PARTITION BY ANO, MES) = 0 THEN NULL
+            ELSE CAST(QTD_VENDA AS DOUBLE) / sum(QTD_VENDA) OVER (PARTITION BY ANO, MES) END AS share
+FROM lm
+"""
+
+# Reference SQL (DuckDB): change against the previous calendar month.
+LINE_MONTH_OVER_MONTH_SQL = f"""
+WITH lm AS (SELECT *, {_MI} AS mi FROM ({_LM}) x)
+SELECT a.LINHA, a.ANO, a.MES, a.QTD_VENDA, b.QTD_VENDA AS prev_qtd, a.QTD_VENDA - b.QTD_VENDA AS change
+FROM lm a LEFT JOIN lm b ON a.LINHA = b.LINHA AND b.mi = a.mi - 1
+"""
+
+# Reference SQL (DuckDB): brand totals against the previous year.
+BRAND_YEAR_OVER_YEAR_SQL = f"""
+WITH y AS (
+    SELECT MARCA, strftime(DATA_VENDA, '%Y') AS ANO, CAST(sum(QTD_VENDA) AS BIGINT) AS QTD_VENDA
+    FROM ({CONFORM_SALES_SQL}) s GROUP BY ALL
+)
+SELECT a.MARCA, a.ANO, a.QTD_VENDA, b.QTD_VENDA AS prev_year_qtd,
+       CASE WHEN b.QTD_VENDA IS NULL OR b.QTD_VENDA = 0 THEN NULL
+            ELSE CAST(a.QTD_VENDA - b.QTD_VENDA AS DOUBLE) / b.QTD_VENDA END AS growth
+FROM y a LEFT JOIN y b ON a.MARCA = b.MARCA AND CAST(b.ANO AS INTEGER) = CAST(a.ANO AS INTEGER) - 1
+"""
+
+# Reference SQL (DuckDB): totals over the month and the two before it.
+ROLLING_THREE_MONTH_LINE_SQL = f"""
+WITH lm AS (SELECT *, {_MI} AS mi FROM ({_LM}) x)
+SELECT a.LINHA, a.ANO, a.MES, CAST(sum(b.QTD_VENDA) AS BIGINT) AS rolling_qtd,
+       CAST(count(*) AS INTEGER) AS months_present
+FROM lm a JOIN lm b ON a.LINHA = b.LINHA AND b.mi BETWEEN a.mi - 2 AND a.mi
+GROUP BY a.LINHA, a.ANO, a.MES
+"""
+
+# Reference SQL (DuckDB): running total within each year.
+LINE_YEAR_TO_DATE_SQL = f"""
+SELECT LINHA, ANO, MES, QTD_VENDA,
+       CAST(sum(QTD_VENDA) OVER (PARTITION BY LINHA, ANO ORDER BY MES) AS BIGINT) AS ytd_qtd
+FROM ({_LM}) lm
+"""
+
+# Reference SQL (DuckDB): five largest brands per line.
+TOP_BRANDS_PER_LINE_SQL = f"""
+SELECT LINHA, rank, MARCA, QTD_VENDA FROM (
+    SELECT LINHA, MARCA, QTD_VENDA,
+           CAST(row_number() OVER (PARTITION BY LINHA ORDER BY QTD_VENDA DESC, MARCA) AS INTEGER) AS rank
+    FROM ({SALES_BY_BRAND_LINE_SQL}) bl
+) WHERE rank <= 5
+"""
+
+# Reference SQL (DuckDB): per sale date.
+DAILY_SALES_SQL = f"""
+SELECT DATA_VENDA, CAST(sum(QTD_VENDA) AS BIGINT) AS QTD_VENDA, count(*) AS sale_rows,
+       count(DISTINCT MARCA) AS brands
+FROM ({CONFORM_SALES_SQL}) s GROUP BY DATA_VENDA
+"""
+
+# Reference SQL (DuckDB): distinct brand texts and codes per line and month.
+DISTINCT_BRANDS_PER_LINE_MONTH_SQL = f"""
+SELECT LINHA, strftime(DATA_VENDA, '%Y') AS ANO, strftime(DATA_VENDA, '%m') AS MES,
+       count(DISTINCT MARCA) AS brands, count(DISTINCT ID_MARCA) AS brand_ids
+FROM ({CONFORM_SALES_SQL}) s GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): first and last month and active months per brand.
+BRAND_ACTIVITY_SPAN_SQL = f"""
+SELECT MARCA, min(strftime(DATA_VENDA, '%Y-%m')) AS first_month, max(strftime(DATA_VENDA, '%Y-%m')) AS last_month,
+       count(DISTINCT strftime(DATA_VENDA, '%Y-%m')) AS active_months, CAST(sum(QTD_VENDA) AS BIGINT) AS total_qtd
+FROM ({CONFORM_SALES_SQL}) s GROUP BY MARCA
+"""
