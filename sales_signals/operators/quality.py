@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sales_signals.functions.cells import trimmed
 from sales_signals.functions.text import fold
-from sales_signals.operators.conform import SALES_COLUMNS, first_sheets
+from sales_signals.operators.conform import CONFORM_SALES_SQL, SALES_COLUMNS, first_sheets
 
 # (kind, code column, name column) of the two catalogs.
 CATALOG_KINDS = [("brand", "ID_MARCA", "MARCA"), ("line", "ID_LINHA", "LINHA")]
@@ -146,3 +146,56 @@ def brand_id_components(sales: DataFrame) -> DataFrame:
         .agg(F.countDistinct("MARCA").alias("names"), F.countDistinct("ID_MARCA").alias("codes"))
     )
     return labels.join(names, "component").select("ID_MARCA", "component", "codes", "names")
+
+
+_SALES = CONFORM_SALES_SQL
+
+# Reference SQL (DuckDB): per file, sales dated outside the file's year.
+LATE_SALES_ROWS_SQL = f"""
+SELECT s.file_id, f.file_name, count(*) AS late_rows, CAST(sum(QTD_VENDA) AS BIGINT) AS late_qty,
+       min(DATA_VENDA) AS earliest_date
+FROM ({_SALES}) s JOIN workbook_files f ON s.file_id = f.file_id
+WHERE strftime(DATA_VENDA, '%Y') <> regexp_extract(f.file_name, '([0-9]{{4}})\\.xlsx$', 1)
+GROUP BY s.file_id, f.file_name
+"""
+
+# Reference SQL (DuckDB): code/name pairs where the code or the name is ambiguous.
+ID_NAME_CONFLICTS_SQL = f"""
+WITH pairs AS (
+    SELECT 'brand' AS kind, ID_MARCA AS id, MARCA AS name, count(*) AS rows FROM ({_SALES}) s GROUP BY ALL
+    UNION ALL
+    SELECT 'line', ID_LINHA, LINHA, count(*) FROM ({_SALES}) s GROUP BY ALL
+)
+SELECT kind, id, name, rows FROM (
+    SELECT *, count(*) OVER (PARTITION BY kind, id) AS names_per_id,
+              count(*) OVER (PARTITION BY kind, name) AS ids_per_name
+    FROM pairs
+) WHERE names_per_id > 1 OR ids_per_name > 1
+"""
+
+# Reference SQL (DuckDB): sales codes missing from the catalogs.
+UNKNOWN_CATALOG_IDS_SQL = f"""
+SELECT 'brand' AS kind, ID_MARCA AS id, count(*) AS rows, CAST(sum(QTD_VENDA) AS BIGINT) AS qty
+FROM ({_SALES}) s WHERE ID_MARCA NOT IN (SELECT ID_MARCA FROM brand_names) GROUP BY ALL
+UNION ALL
+SELECT 'line', ID_LINHA, count(*), CAST(sum(QTD_VENDA) AS BIGINT)
+FROM ({_SALES}) s WHERE ID_LINHA NOT IN (SELECT ID_LINHA FROM line_names) GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): stored names against catalog names.
+CATALOG_NAME_MISMATCH_SQL = f"""
+WITH pairs AS (
+    SELECT 'brand' AS kind, s.ID_MARCA AS id, s.MARCA AS name, b.MARCA AS catalog_name
+    FROM ({_SALES}) s JOIN brand_names b ON s.ID_MARCA = b.ID_MARCA
+    UNION ALL
+    SELECT 'line', s.ID_LINHA, s.LINHA, l.LINHA
+    FROM ({_SALES}) s JOIN line_names l ON s.ID_LINHA = l.ID_LINHA
+)
+SELECT kind, id, name,
+       CASE WHEN name = catalog_name THEN 'exact'
+            WHEN strip_accents(lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')))
+               = strip_accents(lower(regexp_replace(catalog_name, '^\\s+|\\s+$', '', 'g'))) THEN 'variant'
+            ELSE 'different' END AS status,
+       count(*) AS rows
+FROM pairs GROUP BY ALL
+"""

@@ -225,3 +225,21 @@ SELECT MARCA, min(strftime(DATA_VENDA, '%Y-%m')) AS first_month, max(strftime(DA
        count(DISTINCT strftime(DATA_VENDA, '%Y-%m')) AS active_months, CAST(sum(QTD_VENDA) AS BIGINT) AS total_qtd
 FROM ({CONFORM_SALES_SQL}) s GROUP BY MARCA
 """
+
+# Reference SQL (DuckDB): sale-row quantities per line in fixed buckets.
+QUANTITY_HISTOGRAM_SQL = f"""
+SELECT LINHA,
+       CASE WHEN QTD_VENDA <= 0 THEN '<=0' WHEN QTD_VENDA = 1 THEN '1' WHEN QTD_VENDA <= 5 THEN '2-5'
+            WHEN QTD_VENDA <= 10 THEN '6-10' WHEN QTD_VENDA <= 50 THEN '11-50' WHEN QTD_VENDA <= 100 THEN '51-100'
+            WHEN QTD_VENDA <= 1000 THEN '101-1000' ELSE '>1000' END AS bucket,
+       count(*) AS rows, CAST(sum(QTD_VENDA) AS BIGINT) AS qty
+FROM ({CONFORM_SALES_SQL}) s GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): average daily quantity per ISO weekday and line.
+WEEKDAY_SALES_PROFILE_SQL = f"""
+SELECT LINHA, CAST(isodow(DATA_VENDA) AS INTEGER) AS weekday, CAST(sum(QTD_VENDA) AS BIGINT) AS total_qtd,
+       count(DISTINCT DATA_VENDA) AS sale_days,
+       CAST(sum(QTD_VENDA) AS DOUBLE) / count(DISTINCT DATA_VENDA) AS avg_per_day
+FROM ({CONFORM_SALES_SQL}) s GROUP BY ALL
+"""
