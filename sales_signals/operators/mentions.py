@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sales_signals.functions.text import fold_text, folded_words, folded_words_of
-from sales_signals.operators.feed import DEDUPE_POSTS_SQL, latest_user_profiles
+from sales_signals.operators.feed import DEDUPE_POSTS_SQL, LATEST_USER_PROFILES_SQL, latest_user_profiles
 
 COMPANY_KEYWORD = "aromata"
 LANGUAGE = "pt"
@@ -238,3 +238,18 @@ def match_lines_by_anchor(posts: DataFrame, terms: DataFrame, line_col: str = "L
     pairs = candidates.select("*", F.explode("words").alias("anchor")).join(lines, "anchor")
     held = F.forall("rest", lambda t: F.array_contains(F.col("words"), t))
     return pairs.where(held).drop("anchor", "rest", "words")
+
+
+# Reference SQL (DuckDB): handle and text of the 50 newest PERFUMARIA matches.
+POSTS_WITH_AUTHORS_SQL = f"""
+SELECT r.post_id, u.username AS NOME, r.text AS TEXTO
+FROM ({RECENT_MENTIONS_SQL}) r JOIN ({LATEST_USER_PROFILES_SQL}) u ON u.user_id = r.author_id
+WHERE u.username IS NOT NULL AND r.text IS NOT NULL
+"""
+
+# Reference SQL (DuckDB): each author of those posts once, with profile.
+MENTION_AUTHORS_SQL = f"""
+SELECT u.user_id, u.name, u.username, count(*) AS posts
+FROM ({RECENT_MENTIONS_SQL}) r JOIN ({LATEST_USER_PROFILES_SQL}) u ON u.user_id = r.author_id
+GROUP BY ALL
+"""

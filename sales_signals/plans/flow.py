@@ -180,3 +180,20 @@ def run_flow(wh: Warehouse, pages: DataFrame, workbook_files: DataFrame, sheet_r
 
 def finished_stages(wh: Warehouse, run_id: str) -> list[str]:
     return [s for s in STAGES if wh._fs.exists(wh._Path(_stage_marker(wh, run_id, s)))]
+
+
+def _sales_to_mentions_sql() -> str:
+    best_line = f"SELECT LINHA FROM ({ranking.BEST_SELLING_LINE_SQL}) b"
+    return f"""
+    WITH recent AS (
+        SELECT * FROM ({mentions.matches_sql(best_line)}) m
+        ORDER BY created_at DESC, CAST(post_id AS DECIMAL(38,0)) DESC LIMIT {mentions.RECENT_LIMIT}
+    )
+    SELECT u.username AS NOME, r.text AS TEXTO
+    FROM recent r JOIN ({feed.LATEST_USER_PROFILES_SQL}) u ON u.user_id = r.author_id
+    WHERE u.username IS NOT NULL AND r.text IS NOT NULL
+    """
+
+
+# Reference SQL (DuckDB): CURATED.FINAL of the whole flow for 2019-12.
+SALES_TO_MENTIONS_SQL = _sales_to_mentions_sql()
