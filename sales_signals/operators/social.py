@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sales_signals.functions.text import fold
 from sales_signals.functions.timecols import utc_date, utc_month, whole_seconds_between
+from sales_signals.operators.conform import CONFORM_SALES_SQL
 from sales_signals.operators.feed import (
     DEDUPE_POSTS_SQL,
     LATEST_USER_PROFILES_SQL,
@@ -295,3 +296,21 @@ SELECT r.LINHA, r.rank, r.author_id, u.username, r.posts
 FROM ranked r LEFT JOIN ({LATEST_USER_PROFILES_SQL}) u ON u.user_id = r.author_id
 WHERE r.rank <= {TOP_AUTHORS}
 """
+
+# Reference SQL (DuckDB): 2019-12 sales and mentions per catalog line, ranked.
+MENTIONS_VS_SALES_SQL = f"""
+WITH q AS (
+    SELECT LINHA, sum(QTD_VENDA) AS qty FROM ({CONFORM_SALES_SQL}) s
+    WHERE strftime(DATA_VENDA, '%Y-%m') = '{YEAR}-{MONTH}' GROUP BY LINHA
+), mm AS (
+    SELECT LINHA, count(*) AS mentions FROM ({matches_sql(_LINES_SQL)}) m
+    WHERE strftime(created_at AT TIME ZONE 'UTC', '%Y-%m') = '{YEAR}-{MONTH}' GROUP BY LINHA
+), t AS (
+    SELECT c.LINHA, CAST(coalesce(q.qty, 0) AS BIGINT) AS qty, CAST(coalesce(mm.mentions, 0) AS BIGINT) AS mentions
+    FROM (SELECT DISTINCT LINHA FROM line_names) c
+    LEFT JOIN q ON q.LINHA = c.LINHA LEFT JOIN mm ON mm.LINHA = c.LINHA
+)
+SELECT LINHA, qty, mentions, CAST(rank() OVER (ORDER BY qty DESC) AS INTEGER) AS sales_rank,
+       CAST(rank() OVER (ORDER BY mentions DESC) AS INTEGER) AS mention_rank
+FROM t
+"""
