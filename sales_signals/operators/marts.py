@@ -133,3 +133,12 @@ SALES_BY_BRAND_LINE_SQL = _mart_sql(MART_KEYS["TABELA_2"])
 SALES_BY_BRAND_MONTH_SQL = _mart_sql(MART_KEYS["TABELA_3"])
 SALES_BY_LINE_MONTH_SQL = _mart_sql(MART_KEYS["TABELA_4"])
 SALES_BY_BRAND_LINE_MONTH_SQL = _mart_sql(FINEST_KEYS)
+
+# Reference SQL (DuckDB): all sixteen roll-ups of brand, line, year and month.
+SALES_GROUPING_SETS_SQL = f"""
+SELECT CAST(grouping(MARCA, LINHA, ANO, MES) AS INTEGER) AS grouping_level, MARCA, LINHA, ANO, MES,
+       CAST(sum(QTD_VENDA) AS BIGINT) AS QTD_VENDA
+FROM (SELECT MARCA, LINHA, strftime(DATA_VENDA, '%Y') AS ANO, strftime(DATA_VENDA, '%m') AS MES, QTD_VENDA
+      FROM ({CONFORM_SALES_SQL}) s) p
+GROUP BY CUBE (MARCA, LINHA, ANO, MES)
+"""

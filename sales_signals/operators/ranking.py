@@ -83,3 +83,14 @@ SELECT LINHA, QTD_VENDA FROM ({_line_month_sql()}) m
 WHERE ANO = '{YEAR}' AND MES = '{MONTH}'
 ORDER BY QTD_VENDA DESC, LINHA ASC LIMIT 1
 """
+
+# Reference SQL (DuckDB): best line of every month and its lead over the runner-up.
+BEST_LINE_PER_MONTH_SQL = f"""
+WITH r AS (
+    SELECT *, row_number() OVER (PARTITION BY ANO, MES ORDER BY QTD_VENDA DESC, LINHA) AS rn
+    FROM ({_line_month_sql()}) m
+)
+SELECT a.ANO, a.MES, a.LINHA, a.QTD_VENDA, a.QTD_VENDA - b.QTD_VENDA AS runner_up_gap
+FROM r a LEFT JOIN r b ON a.ANO = b.ANO AND a.MES = b.MES AND b.rn = 2
+WHERE a.rn = 1
+"""
