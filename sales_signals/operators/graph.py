@@ -1,11 +1,11 @@
-"""Connected components of a bipartite graph, computed with DataFrames.
-
-Nodes on the left carry orderable labels; every right node takes the
-smallest label among its left neighbours, then every left node the smallest
-label among its right neighbours, until no left label changes.  Each round
-is two small aggregations over the edge list; the edge list itself is
-reduced to distinct pairs first.  Lineage is cut every few rounds with a
-reliable checkpoint, so a lost executor recomputes at most a few rounds.
+"""Connected components of a graph, computed with DataFrames.
+
+The links are rewritten until every node points at the smallest node it is
+connected with.  Two rewrites alternate: each node hands the smallest of its
+neighbours to its larger neighbours, then to its smaller ones.  Both keep the
+components, and the number of rounds grows with the logarithm of the number
+of nodes, also for one long chain.  The links of each round are stored in the
+checkpoint folder, so a lost executor repeats one round at most.
 """
 
 from __future__ import annotations
@@ -13,10 +13,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sales_signals.plans.checkpoints import cut_lineage
+from sales_signals.plans.checkpoints import stored
+
+
+def _to_smallest(links: DataFrame) -> DataFrame:
+    """Link every ``b`` of a node ``a`` to the smallest node among ``a`` and its ``b``s."""
+    smallest = links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    return links.join(smallest, "a").select("a", "b", "low")
+
+
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``node`` and ``component``, the smallest node it is linked with by any chain, for each linked node.
 
-MAX_ROUNDS = 100
-CHECKPOINT_EVERY = 4
+    ``links`` holds one row per link; null ends are ignored.  A node linked
+    only with itself is its own component.
+    """
+    ends = links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a is not null and b is not null").distinct()
+    ends = stored(ends)
+    lone = ends.where("a = b").select("a").distinct()
+    edges, before = ends.where("a <> b"), None
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        outward = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        inward = _to_smallest(outward)
+        edges = stored(
+            inward.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .union(inward.select("a", F.col("low").alias("b"))).distinct()
+        )
+        # The sum tells sets of links apart; it is taken as a decimal, which can't overflow.
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == before:
+            break
+        before = now
+    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    found = labels.union(roots)
+    alone = lone.join(found, F.col("a") == F.col("node"), "left_anti")
+    return found.union(alone.select("a", "a"))
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -26,22 +59,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     Returns columns ``left`` and ``component``.
     """
     pairs = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    pairs = cut_lineage(pairs)
-    labels = pairs.select(left).distinct().withColumn("component", F.col(left))
-    for round_no in range(1, MAX_ROUNDS + 1):
-        right_labels = pairs.join(labels, left).groupBy(right).agg(F.min("component").alias("component"))
-        new_labels = pairs.join(right_labels, right).groupBy(left).agg(F.min("component").alias("component"))
-        if round_no % CHECKPOINT_EVERY == 0:
-            new_labels = cut_lineage(new_labels)
-        else:
-            new_labels = new_labels.persist()
-        changed = (
-            new_labels.join(labels.withColumnRenamed("component", "old"), left)
-            .where(F.col("component") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    return labels
+    # All left nodes of one right node are connected, so links to the smallest of them say the same.
+    smallest = pairs.groupBy(right).agg(F.min(left).alias("component"))
+    links = pairs.join(smallest, right).select(left, "component")
+    return connected_components(links, left, "component").withColumnRenamed("node", left)

@@ -1,5 +1,6 @@
 """Connected-component queries against union-find on the same rows."""
 
+import random
 import os
 
 import pytest
@@ -33,3 +34,16 @@ def test_chain_of_made_up_edits(spark):
         .selectExpr("post_id", "edit_history_ids", "CAST(created_at AS TIMESTAMP) AS created_at")
     got = {r.post_id: (r.latest_id, r.versions) for r in social.resolve_post_edits(posts).collect()}
     assert got == {"1": ("3", 3), "2": ("3", 3), "3": ("3", 3), "9": ("9", 1)}
+
+
+def test_long_chain_and_ties(spark):
+    from sales_signals.operators.graph import connected_components
+
+    # One chain of 1,000 nodes in shuffled order, one ring, one node linked to itself, and null ends.
+    order = list(range(1000))
+    random.Random(1).shuffle(order)
+    links = list(zip(order, order[1:])) + [(2000, 2001), (2001, 2002), (2002, 2000), (3000, 3000), (None, 5), (6, None), (2000, 2001)]
+    frame = spark.createDataFrame(links, "p long, q long")
+    got = {r.node: r.component for r in connected_components(frame, "p", "q").collect()}
+    assert got == {**dict.fromkeys(range(1000), 0), 2000: 2000, 2001: 2000, 2002: 2000, 3000: 3000}
+    assert connected_components(frame.limit(0), "p", "q").count() == 0
