@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sales_signals.plans.checkpoints import ensure_checkpoint_dir
-
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD_GAP = "[\\x20\\x09-\\x0D]+"
 
@@ -34,15 +30,3 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet below the shared checkpoint folder, and read back.
-
-    Later steps start from these files, so a lost executor repeats no work
-    that came before them.
-    """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

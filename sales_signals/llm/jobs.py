@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sales_signals.llm import substring_dedup
+from sales_signals.llm import line_dedup, substring_dedup
 from sales_signals.sources.tables import read_table
 
 
@@ -17,3 +17,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words removed from each document because a 20-word window covering them starts earlier."""
     found = substring_dedup.without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "cut.n_words", "cut.n_removed", "cut.kept_sha256")
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the runs of lines that stand earlier in the corpus, and how many lines went."""
+    return line_dedup.without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
