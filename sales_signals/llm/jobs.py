@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sales_signals.llm import line_dedup, substring_dedup
+from sales_signals.llm import line_dedup, near_dedup, substring_dedup
 from sales_signals.sources.tables import read_table
 
 
@@ -22,3 +22,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the runs of lines that stand earlier in the corpus, and how many lines went."""
     return line_dedup.without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to, named by its smallest id."""
+    return near_dedup.near_duplicate_classes(read_table(spark, folder, "documents").select("doc_id", "text"))
