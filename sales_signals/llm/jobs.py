@@ -7,12 +7,29 @@ table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sales_signals.llm import line_dedup, near_dedup, substring_dedup
+from sales_signals.llm import language_id, line_dedup, near_dedup, packing, substring_dedup, token_counts
 from sales_signals.sources.tables import read_table
 
 
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them; ``held_out`` marks the other third."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    dictionaries = language_id.language_dictionaries(docs.where(~held_out))
+    told = language_id.with_language(docs.select("doc_id", "text"), dictionaries)
+    return told.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.rejected")
+
+
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words removed from each document because a 20-word window covering them starts earlier."""
     found = substring_dedup.without_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -27,3 +44,13 @@ def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates that each document belongs to, named by its smallest id."""
     return near_dedup.near_duplicate_classes(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of training sequences of 4,096 tokens, each source in its share."""
+    return packing.pack(read_table(spark, folder, "documents"), tokenizer_path())
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many documents have each encoded length, and what every context limit would cut."""
+    return token_counts.length_histogram(read_table(spark, folder, "documents"), tokenizer_path())
