@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sales_signals.llm.token_ids import WordEncoder, id_type, read_tokenizer
+from sales_signals.llm.token_ids import WordEncoder, id_type, read_tokenizer, text_blocks
 from sales_signals.plans.checkpoints import stored
 
 SEQUENCE_TOKENS, TURN = 4096, 1024
@@ -68,17 +68,18 @@ def encoded(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before, task = WordEncoder(tokenizer), {}, TaskContext.get().partitionId()
-        end, size = np.array([SEPARATOR], encoder.dtype).tobytes(), int(encoder.dtype[-1])
+        end = np.array([SEPARATOR], encoder.dtype).tobytes()
         for batch in batches:
-            ids = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
-            sources, starts = batch.column("source"), []
-            for source, x in zip(sources.to_pylist(), ids):
-                starts.append(before.get(source, 0))
-                before[source] = starts[-1] + len(x) // size
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), sources, pa.array(ids, pa.binary()), pa.array([len(x) // size for x in ids], pa.int64()),
-                pa.array(starts, pa.int64()), pa.array([task] * len(ids), pa.int64()),
-            ], names=["doc_id", "source", "ids", "tokens", "before", "task"])
+            for rows in text_blocks(batch):
+                ids, bounds = encoder.encode(rows.column("text"))
+                tokens, starts = np.diff(bounds) + 1, []
+                for source, size in zip(rows.column("source").to_pylist(), tokens.tolist()):
+                    starts.append(before.get(source, 0))
+                    before[source] = starts[-1] + size
+                packed = [ids[a:b].tobytes() + end for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+                yield pa.RecordBatch.from_arrays([
+                    rows.column("doc_id"), rows.column("source"), pa.array(packed, pa.binary()), tokens, pa.array(starts, pa.int64()), np.full(len(rows), task, np.int64),
+                ], names=["doc_id", "source", "ids", "tokens", "before", "task"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
     return texts.mapInArrow(encode, "doc_id long, source string, ids binary, tokens long, before long, task long")

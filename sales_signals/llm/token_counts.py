@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sales_signals.llm.token_ids import WordEncoder, read_tokenizer
+from sales_signals.llm.token_ids import WordEncoder, read_tokenizer, text_blocks
 
 
 def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -33,9 +33,9 @@ def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer)
-        size = int(encoder.dtype[-1])
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([len(ids) // size for ids in encoder.encode(batch.column(0).to_pylist())], pa.int64())], names=["length"])
+            for rows in text_blocks(batch):
+                yield pa.RecordBatch.from_arrays([encoder.count(rows.column("text"))], names=["length"])
 
     counts = docs.select("text").mapInArrow(lengths, "length long").groupBy("length").agg(F.count(F.lit(1)).alias("n_docs"))
     # One row per distinct length reaches this window, not one per document.

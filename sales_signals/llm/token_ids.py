@@ -1,40 +1,82 @@
-"""Token ids of whole texts, each distinct word encoded once per task.
+"""Token ids of whole texts, each distinct word of a batch encoded once.
 
-For tokenizers whose tokens never span white space and whose normalizer looks
-at no neighbouring word, a text's ids are those of its words end to end.
+For tokenizers that ignore case and white space, and whose tokens hold either
+letters or punctuation, a text's ids are those of its words end to end, with
+letters and the punctuation after them taken as separate words.  An apostrophe
+stays with its letters, since endings such as "'s" are one token.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Distinct words remembered before the memory is emptied.
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words encoded as one line, lines encoded in one go, and words whose ids are put in place at a time.
+LINE_WORDS, LINES, PLACED_WORDS = 1000, 20, 1 << 19
 
 
 class WordEncoder:
-    """Encodes texts to packed little-endian ids; special tokens written out in a text are ordinary text."""
+    """Encodes texts; special tokens written out in a text are ordinary text, and a null text has no tokens."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.dtype = id_type(self.tokenizer.get_vocab_size())
-        self.known: dict[bytes, bytes] = {b"": b""}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Packed ids of each text; a null text has none."""
-        split = [(text or "").encode().split() for text in texts]
-        new = list({word for words in split for word in words} - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED_WORDS and len(self.known) > 1:
-            self.known = {b"": b""}
-            return self.encode(texts)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.dtype).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words end to end, and how many each word has."""
+        lengths, ids, sizes = pc.utf8_length(words).to_numpy(), [np.zeros(0, self.dtype)], np.zeros(len(words), np.int64)
+        for at in range(0, len(words), LINES * LINE_WORDS):
+            lines = range(at, min(at + LINES * LINE_WORDS, len(words)), LINE_WORDS)
+            texts = [" ".join(words[i : i + LINE_WORDS].to_pylist()) for i in lines]
+            for i, found in zip(lines, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
+                ends = np.cumsum(lengths[i : i + LINE_WORDS] + 1)
+                word = np.searchsorted(ends, np.fromiter((o[0] for o in found.offsets), np.int64, len(found)), "right")
+                sizes[i : i + LINE_WORDS] = np.bincount(word, minlength=len(ends))
+                ids.append(np.array(found.ids, self.dtype))
+        return np.concatenate(ids), sizes
+
+    def _words(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the distinct words end to end, the size of each, each word's number among them, and the texts' bounds."""
+        texts = pc.replace_substring_regex(texts.fill_null(""), r"([A-Za-z])([!-&(-/:-@\[-`{-~])", r"\1 \2")
+        if not pc.any(pc.match_substring_regex(texts, r"\p{M}")).as_py():  # a mark may join a capital otherwise than its small letter
+            texts = pc.ascii_lower(texts)
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        bounds = words.offsets.to_numpy()
+        return *self._encode_words(coded.dictionary), coded.indices.to_numpy(), bounds - bounds[0]
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and the bounds of each text's."""
+        ids, sizes, words, bounds = self._words(texts)
+        starts, ends = np.cumsum(sizes) - sizes, np.concatenate([[0], np.cumsum(sizes[words])])
+        placed = np.empty(ends[-1], self.dtype)
+        for at in range(0, len(words), PLACED_WORDS):
+            part = words[at : at + PLACED_WORDS]
+            first, end = ends[at], ends[at + len(part)]
+            placed[first:end] = ids[np.repeat(starts[part] - ends[at : at + len(part)], sizes[part]) + np.arange(first, end)]
+        return placed, ends[bounds]
+
+    def count(self, texts: pa.StringArray) -> np.ndarray:
+        """How many tokens each text has."""
+        _, sizes, words, bounds = self._words(texts)
+        return np.diff(np.concatenate([[0], np.cumsum(sizes[words])])[bounds])
+
+
+def text_blocks(batch: pa.RecordBatch, size: int = 1 << 25) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose ``text`` takes about ``size`` bytes together."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy().astype(np.int64))
+    at = 0
+    while at < len(batch):
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+        yield batch.slice(at, end - at)
+        at = end
 
 
 def id_type(vocabulary: int) -> str:

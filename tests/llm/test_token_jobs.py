@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from sales_signals.llm import packing, token_counts
 
-TEXTS = [None, "", " ", "Hello, world!  It's 42°C…", "İstanbul ΣΑΣ\x1c!\x85ok é", "<|endoftext|> <|startoftext|>x", "a" * 5000, "never-ending " * 9000, "日本語 テキスト\t\n\r\x0b\x0c x"]
+TEXTS = [None, "", " ", "Hello, world!  It's 42°C…", "İstanbul ΣΑΣ\x1c!\x85ok é", "<|endoftext|> <|startoftext|>x", "a" * 5000, "never-ending " * 9000, "H\u0331i E\u0301 A,B's isn't (x)[y]{z} \\q^_`'tis ROCK'N'ROLL 3.14", "日本語 テキスト\t\n\r\x0b\x0c x"]
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +26,7 @@ def whole(path):
 
 
 def documents(spark):
-    rows = [(i, TEXTS[i % len(TEXTS)], ["web", "web", "web", "books", None][i % 5]) for i in range(90)]
+    rows = [(i, TEXTS[i % len(TEXTS)], ["web", "web", "web", "books", None][i // 2 % 5]) for i in range(90)]
     return rows, spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
 
 
