@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_signals.llm import language_id, line_dedup, near_dedup, packing, substring_dedup, token_counts
+from sales_signals.llm import (
+    language_id,
+    line_dedup,
+    near_dedup,
+    nearest_neighbours,
+    packing,
+    piece_codec,
+    quality_classifier,
+    quality_rules,
+    substring_dedup,
+    token_counts,
+)
 from sales_signals.sources.tables import read_table
 
 
@@ -54,3 +65,28 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How many documents have each encoded length, and what every context limit would cut."""
     return token_counts.length_histogram(read_table(spark, folder, "documents"), tokenizer_path())
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each document's words, symbols and repeats, and whether the rules together keep it."""
+    return quality_rules.judge(read_table(spark, folder, "documents").select("doc_id", "text")).drop("votes")
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is good, learned from three quarters of the labels; ``held_out`` marks the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = quality_classifier.fit(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = quality_classifier.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def check_piece_codec(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of SentencePiece ids of each document, with digests of the ids and of the text decoded from them."""
+    return piece_codec.round_trips(read_table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
