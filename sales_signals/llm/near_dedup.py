@@ -15,10 +15,13 @@ is past every slot.
 Bands of the signature bring candidates together.  Documents with equal word
 sequences are represented by one of them.  In each band's bucket the document
 with the most neighbours is compared with all others, exactly, on their
-shingles; then further documents are, as long as a bucket holds members of
-different classes.  So no bucket is expanded into all its pairs when its
-documents are copies of each other.  Two documents at the threshold share no
-band, and so are missed, with a probability of 3 in 100,000.
+shingles.  Where a bucket still holds different classes, its members are put
+in a random order, another one in each band, and neighbours of different
+classes are compared; this is repeated for as long as it finds a link.  So
+the work grows with the members of a bucket, not with their pairs.  Two
+documents at the threshold share no band, and so are never compared, with a
+probability of 3 in 100,000; a document in a large bucket that resembles only
+a few of the others can need several rounds to meet one of them.
 
 Texts of one to four words are one shingle.  Documents without words (null,
 empty or blank) are a class each.  Rows without ``doc_id`` are in no class and
@@ -43,8 +46,8 @@ from sales_signals.plans.checkpoints import stored
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 20, 4
-#: Documents compared with their whole bucket in the first round, and how much this grows with each further round.
-CENTRES, CENTRES_GROWTH = 1, 4
+#: Members of a bucket that are put in order together; larger buckets are dealt out at random each round.
+ORDERED_MEMBERS = 1000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -143,29 +146,28 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     crowded = stored(banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
     members = stored(banded.join(crowded, "band"))
     neighbours = members.groupBy("doc_id").agg(F.sum("size").alias("neighbours"))
-    members = members.drop("size").join(neighbours, "doc_id").withColumn("class_id", F.col("doc_id"))
     texts = stored(docs.join(neighbours.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
-    links, classes, centres = None, None, CENTRES
+    centre = F.max_by("doc_id", F.struct("neighbours", F.negate("doc_id"))).alias("centre")
+    centres = stored(members.join(neighbours, "doc_id").groupBy("band").agg(centre))
+    pairs = members.join(centres, "band").where("doc_id <> centre").select("doc_id", "centre")
+    members = members.where("size > 2")  # both members of the others have met
+    links, classes, turn = None, None, 0
     while True:
-        # Buckets whose members are all of one class have nothing left to tell.
-        mixed = members.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high").select("band")
-        members = stored(members.join(mixed, "band", "left_semi"))
-        if members.isEmpty():
+        found = stored(_links(pairs.select(F.greatest(*pairs.columns).alias("doc_id"), F.least(*pairs.columns).alias("centre")).distinct(), texts, similarity))
+        if found.isEmpty():
             break
-        by_size = Window.partitionBy("band").orderBy(F.desc("neighbours"), "doc_id")
-        chosen = stored(members.withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= centres).select("band", F.col("doc_id").alias("centre"), F.col("class_id").alias("centre_class")))
-        pairs = members.join(chosen, "band").where("class_id <> centre_class").select(
-            F.greatest("doc_id", "centre").alias("doc_id"), F.least("doc_id", "centre").alias("centre"),
-        ).distinct()
-        found = stored(_links(pairs, texts, similarity))
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            classes = connected_components(links, "doc_id", "centre").select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
-        members = members.join(chosen.select("band", F.col("centre").alias("doc_id")), ["band", "doc_id"], "left_anti")
-        if classes is not None:
-            members = members.drop("class_id").join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-        centres *= CENTRES_GROWTH
+        links = found if links is None else links.union(found)
+        classes = stored(connected_components(links, "doc_id", "centre").select(F.col("node").alias("doc_id"), F.col("component").alias("class_id")))
+        turn += 1
+        classed = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+        mixed = classed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high").select("band")
+        dealt = F.pmod(F.xxhash64("doc_id", "band", F.lit(turn)), F.ceil(F.col("size") / ORDERED_MEMBERS))
+        order = Window.partitionBy("band", "part").orderBy(F.xxhash64("band", "doc_id", F.lit(-turn)), "doc_id")
+        following = classed.join(mixed, "band", "left_semi").withColumn("part", dealt).select(
+            "doc_id", "class_id", F.lead("doc_id").over(order).alias("centre"), F.lead("class_id").over(order).alias("centre_class"),
+        )
+        pairs = following.where("class_id <> centre_class").select("doc_id", "centre")
 
     copies = worded.join(firsts, ["sum_1", "sum_2"]).select("doc_id", "first_id")
     if classes is not None:
