@@ -19,8 +19,8 @@ ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Day zero of the two spreadsheet date systems.
 EPOCH_1900 = "1899-12-30"
 EPOCH_1904 = "1904-01-01"
-# Largest serial that still lands before year 10000 in either system.
-MAX_DAY_SERIAL = 2_950_000
+# Last day that a DATE holds.
+LAST_DATE = "9999-12-31"
 
 
 def trimmed(col: Column) -> Column:
@@ -54,11 +54,9 @@ def parse_sale_date(col: Column, date_system: Column) -> Column:
     epoch = F.when(date_system == 1904, F.lit(EPOCH_1904).cast("date")).otherwise(
         F.lit(EPOCH_1900).cast("date")
     )
+    last_day = F.date_diff(F.lit(LAST_DATE).cast("date"), epoch)
     return (
-        F.when(
-            col.rlike(DAY_SERIAL_TEXT) & (whole_days <= MAX_DAY_SERIAL),
-            F.date_add(epoch, whole_days),
-        )
+        F.when(col.rlike(DAY_SERIAL_TEXT) & (whole_days <= last_day), F.date_add(epoch, whole_days))
         .when(col.rlike(ISO_DATE_TEXT), F.try_to_date(col, "yyyy-MM-dd"))
     )
 

@@ -5,8 +5,9 @@ in *folded* form: canonical decomposition, combining marks dropped, lower
 case.  Spark has no Unicode normalization function, so folding is done with
 built-ins: ``translate`` maps every precomposed character to its base
 character (the table is derived from the Unicode database at import time),
-``regexp_replace`` drops combining marks, and ``lower`` folds case.  All of it
-stays in the JVM and in generated code.
+``regexp_replace`` drops combining marks, and ``lower`` folds case.  Hangul
+syllables, which decompose into several letters, are spelled out by their
+position in the alphabet, in texts that hold any.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def _decomposition_table() -> tuple[str, str]:
     character, paired with that character; characters that fold to nothing
     come last, without a partner, so ``translate`` deletes them."""
     sources, targets, deleted = [], [], []
-    for cp in range(0x80, 0x10000):
+    for cp in range(0x80, 0x110000):
         ch = chr(cp)
         if 0xD800 <= cp <= 0xDFFF:
             continue
@@ -45,9 +46,30 @@ def _decomposition_table() -> tuple[str, str]:
 _FOLD_FROM, _FOLD_TO = _decomposition_table()
 
 
+# Hangul syllables run from the first to the last code point below, by initial, vowel and final letter.
+HANGUL_FIRST, HANGUL_LAST, VOWELS, FINALS = 0xAC00, 0xD7A3, 21, 28
+
+
+def _spell_hangul(col: Column) -> Column:
+    """Hangul syllables as the letters of their canonical decomposition."""
+    letters = lambda first, count: F.array(*[F.lit(chr(first + i)) for i in range(count)])
+    initials, vowels = letters(0x1100, 19), letters(0x1161, VOWELS)
+    finals = F.concat(F.array(F.lit("")), letters(0x11A8, FINALS - 1))
+
+    def spelled(char: Column) -> Column:
+        at = F.ascii(char) - HANGUL_FIRST
+        parts = F.concat(
+            F.get(initials, F.floor(at / (VOWELS * FINALS)).cast("int")), F.get(vowels, F.floor(at % (VOWELS * FINALS) / FINALS).cast("int")), F.get(finals, at % FINALS),
+        )
+        return F.when((at >= 0) & (at <= HANGUL_LAST - HANGUL_FIRST), parts).otherwise(char)
+
+    found = col.rlike(f"[{chr(HANGUL_FIRST)}-{chr(HANGUL_LAST)}]")
+    return F.when(found, F.array_join(F.transform(F.split(col, ""), spelled), "")).otherwise(col)
+
+
 def fold(col: Column) -> Column:
     """Decompose, drop combining marks and lower-case."""
-    return F.lower(F.regexp_replace(F.translate(col, _FOLD_FROM, _FOLD_TO), MARKS_PATTERN, ""))
+    return F.lower(F.regexp_replace(_spell_hangul(F.translate(col, _FOLD_FROM, _FOLD_TO)), MARKS_PATTERN, ""))
 
 
 def fold_text(text: str) -> str:

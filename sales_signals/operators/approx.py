@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from sales_signals.functions.text import fold
 from sales_signals.functions.timecols import utc_month
-from sales_signals.operators.feed import dedupe_posts
-from sales_signals.operators.mentions import post_words
+from sales_signals.operators.mentions import company_feed, post_words
 from sales_signals.operators.social import HASHTAG, line_matches
 
 # Relative standard deviation of the distinct-count sketch.
@@ -87,7 +86,7 @@ def approx_top_hashtags(posts: DataFrame, support: float = HEAVY_SUPPORT, error:
     kw = {} if keyword is None else {"keyword": keyword}
     if lang is not None:
         kw["lang"] = lang
-    candidates = post_words(dedupe_posts(posts), **kw).select(
+    candidates = post_words(company_feed(posts, **kw), **kw).select(
         F.array_distinct(F.regexp_extract_all(fold(F.col("text")), F.lit(HASHTAG), 1)).alias("tags")
     )
     summaries = candidates.mapInPandas(_summaries(error), "tag string, count long, posts long")

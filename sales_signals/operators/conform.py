@@ -217,7 +217,8 @@ WITH files AS (
            LINHA AS t_LINHA,
            CASE
              WHEN regexp_matches(DATA_VENDA, '^[0-9]+(\\.[0-9]+)?$')
-                  AND TRY_CAST(regexp_extract(DATA_VENDA, '^([0-9]+)', 1) AS INTEGER) <= 2950000
+                  AND TRY_CAST(regexp_extract(DATA_VENDA, '^([0-9]+)', 1) AS INTEGER)
+                      <= DATE '9999-12-31' - (CASE WHEN date_system = 1904 THEN DATE '1904-01-01' ELSE DATE '1899-12-30' END)
                THEN CAST((CASE WHEN date_system = 1904 THEN DATE '1904-01-01' ELSE DATE '1899-12-30' END)
                          + TRY_CAST(regexp_extract(DATA_VENDA, '^([0-9]+)', 1) AS INTEGER) AS DATE)
              WHEN regexp_matches(DATA_VENDA, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')

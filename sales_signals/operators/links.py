@@ -1,16 +1,17 @@
 """Links on listing pages, and how they map to stored workbook files.
 
 Anchors are found with JVM regular expressions: comments and script
-elements are cut out first, then each ``<a ...>`` start tag is split into
+elements are cut out first, in one pass, then each ``<a ...>`` start tag is split into
 its attributes, so an ``href`` inside another attribute's quoted value or a
-``data-href`` attribute is never taken for the link.  Only the few values
-that hold a character reference (``&amp;`` and the like) go through a
-vectorized Python helper to be decoded.
+``data-href`` attribute is never taken for the link.  Character references
+(``&amp;`` and the like) are decoded by a vectorized Python helper.
 """
 
 from __future__ import annotations
 
 import html
+import re
+from html.entities import html5
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,35 +21,49 @@ from pyspark.sql.types import StringType
 
 from sales_signals.operators.conform import YEARLY_WORKBOOK
 
-# Comments and script elements; an unclosed one runs to the end of the page.
-COMMENT = r"(?s)<!--.*?(-->|\z)"
-SCRIPT = r"(?is)<script\b[^>]*>.*?(</script\s*>|\z)"
+# Comments and script elements, whichever starts first; an unclosed one runs to the end of the page.
+HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>.*?(?:</script\s*>|\z)"
 # An anchor start tag: "<a" then attributes, whose values may be quoted.
-ANCHOR_TAG = r"""(?i)<a(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>"""
+# Possessive, so that a very long tag or an unclosed quote needs no backtracking.
+ANCHOR_TAG = r"""(?i)<a(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 # One attribute: name, then optionally "=" and a double-, single- or unquoted value.
 ATTRIBUTE = r"""([^\s"'<>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?"""
-# Path segment removed from a link to get the stored file's path.
-BLOB_SEGMENT = "/blob/main"
+# Up to the first path segment that a link has and the stored file's path lacks.
+BLOB_SEGMENT = r"(?s)^(.*?)/blob/main(?=/|\z)"
 DOWNLOAD_SUFFIX = "?raw=true"
 
 
+# A character reference in an attribute: a number, or a name with all letters and digits that follow.
+REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([A-Za-z][A-Za-z0-9]*;?)(=?))")
+
+
+def _decoded(found: re.Match) -> str:
+    """What a reference stands for; a name without a semicolon before "=" is the query part of an address."""
+    name, equals = found[1], found[2] or ""
+    if name is None:
+        return html.unescape(found[0])
+    if name not in html5 or (equals and name[-1] != ";"):
+        return found[0]
+    return html5[name] + equals
+
+
 @pandas_udf(StringType())
 def _unescape(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if v is None else html.unescape(v))
+    return values.map(lambda v: None if v is None else REFERENCE.sub(_decoded, v))
 
 
 def _unquote(value: F.Column) -> F.Column:
-    return F.regexp_replace(value, r"""^(["'])(.*)\1$""", "$2")
+    return F.regexp_replace(value, r"""(?s)^(["'])(.*)\1\z""", "$2")
 
 
 def anchor_hrefs(html_col: F.Column) -> F.Column:
     """Array of the raw href values of the anchors of a page, in order;
     an anchor without href gives null."""
-    body = F.regexp_replace(F.regexp_replace(html_col, COMMENT, ""), SCRIPT, "")
+    body = F.regexp_replace(html_col, HIDDEN, "")
     tags = F.regexp_extract_all(body, F.lit(ANCHOR_TAG), 0)
 
     def href_of(tag: F.Column) -> F.Column:
-        attrs = F.substring(tag, 3, 1 << 30)
+        attrs = F.substr(tag, F.lit(3))
         names = F.regexp_extract_all(attrs, F.lit(ATTRIBUTE), 1)
         values = F.regexp_extract_all(attrs, F.lit(ATTRIBUTE), 2)
         # The first attribute named href (any case) wins, as in HTML.
@@ -60,11 +75,16 @@ def anchor_hrefs(html_col: F.Column) -> F.Column:
 
 def extract_links(pages: DataFrame) -> DataFrame:
     """One row per anchor with an href, per page row, numbered in page order."""
-    hrefs = pages.select("page_id", F.filter(anchor_hrefs(F.col("html")), lambda h: h.isNotNull()).alias("h"))
-    rows = hrefs.select("page_id", F.posexplode("h").alias("pos", "raw"))
+    return _links(pages)
+
+
+def _links(pages: DataFrame, *carried: F.Column) -> DataFrame:
+    hrefs = pages.select("page_id", *carried, F.filter(anchor_hrefs(F.col("html")), lambda h: h.isNotNull()).alias("h"))
+    kept = hrefs.columns[1:-1]
+    rows = hrefs.select("page_id", *kept, F.posexplode("h").alias("pos", "raw"))
     decoded = F.when(F.col("raw").contains("&"), _unescape(F.col("raw"))).otherwise(F.col("raw"))
     return rows.select(
-        "page_id", (F.col("pos") + 1).cast("int").alias("position"), decoded.alias("href")
+        "page_id", (F.col("pos") + 1).cast("int").alias("position"), decoded.alias("href"), *kept
     )
 
 
@@ -75,9 +95,8 @@ def site_root(url: F.Column) -> F.Column:
 
 def workbook_links(pages: DataFrame, pattern: str = YEARLY_WORKBOOK) -> DataFrame:
     """Links naming a yearly workbook, with file name and download address."""
-    links = extract_links(pages).where(F.col("href").rlike(pattern))
-    urls = pages.select("page_id", site_root(F.col("url")).alias("root"))
-    return links.join(urls, "page_id").select(
+    links = _links(pages, site_root(F.col("url")).alias("root")).where(F.col("href").rlike(pattern))
+    return links.select(
         "page_id",
         "position",
         "href",
@@ -88,11 +107,7 @@ def workbook_links(pages: DataFrame, pattern: str = YEARLY_WORKBOOK) -> DataFram
 
 def stored_path(href: F.Column) -> F.Column:
     """The href with its first ``/blob/main`` removed."""
-    at = F.instr(href, BLOB_SEGMENT)
-    return F.when(
-        at > 0,
-        F.concat(F.substring(href, 1, at - 1), F.substring(href, at + len(BLOB_SEGMENT), 1 << 30)),
-    ).otherwise(href)
+    return F.regexp_replace(href, BLOB_SEGMENT, "$1")
 
 
 def link_file_reconciliation(pages: DataFrame, workbook_files: DataFrame,

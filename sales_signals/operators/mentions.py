@@ -2,11 +2,10 @@
 
 A post mentions a line when it is in the chosen language and its folded
 words contain the company keyword and every folded word of the line name.
-Matching is an equi-join of post words against line terms followed by a
-count per (post, line); no pairs of posts and lines are enumerated.  The
-term table holds one row per line word and is broadcast when adaptive
-execution measures it small, else shuffled (skewed term partitions, such as
-the keyword itself, are split by the skew-join handling).
+Matching is an equi-join of post words against one anchor word of each line;
+the line's other words are then checked within the row.  Posts are filtered
+before copies of them are dropped, so the language filter reaches the scan
+and only company posts are shuffled.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sales_signals.functions.text import fold_text, folded_words, folded_words_of
-from sales_signals.operators.feed import DEDUPE_POSTS_SQL, LATEST_USER_PROFILES_SQL, latest_user_profiles
+from sales_signals.operators.feed import DEDUPE_POSTS_SQL, LATEST_USER_PROFILES_SQL, dedupe_posts, latest_user_profiles
 
 COMPANY_KEYWORD = "aromata"
 LANGUAGE = "pt"
@@ -48,34 +47,13 @@ def post_words(posts: DataFrame, keyword: str = COMPANY_KEYWORD, lang: str = LAN
     )
 
 
-def match_lines(posts: DataFrame, terms: DataFrame, line_col: str = "LINHA",
-                keyword: str = COMPANY_KEYWORD, lang: str = LANGUAGE) -> DataFrame:
-    """(line, post) pairs where the post holds every term of the line.
+def company_feed(posts: DataFrame, keyword: str = COMPANY_KEYWORD, lang: str = LANGUAGE) -> DataFrame:
+    """Posts of the raw feed that name the keyword, one row per id.
 
-    ``posts`` must be de-duplicated by post_id; ``terms`` is the output of
-    :func:`search_terms`.  Returns the post columns plus ``line_col``.
+    Copies of a post have the same text and language, so it makes no
+    difference to the result that they are filtered first.
     """
-    kw = fold_text(keyword)
-    candidates = post_words(posts, keyword, lang)
-    # Every candidate holds the keyword, so only the line's other words are
-    # joined; joining on the keyword would pair each post with every line.
-    line_terms = terms.select(
-        line_col, F.array_remove("terms", kw).alias("other_terms")
-    ).withColumn("n_terms", F.size("other_terms"))
-    word_rows = candidates.select("post_id", F.explode("words").alias("term"))
-    term_rows = line_terms.select(line_col, "n_terms", F.explode("other_terms").alias("term"))
-    hits = (
-        word_rows.join(term_rows, "term")
-        .groupBy(line_col, "post_id")
-        .agg(F.count(F.lit(1)).alias("hits"), F.first("n_terms").alias("n_terms"))
-        .where(F.col("hits") == F.col("n_terms"))
-        .select(line_col, "post_id")
-    )
-    matched = hits.join(candidates.drop("words"), "post_id")
-    # A line with no word besides the keyword is matched by every candidate.
-    keyword_only = line_terms.where(F.col("n_terms") == 0).select(line_col, F.lit(0).alias("_k"))
-    every = candidates.drop("words").withColumn("_k", F.lit(0)).join(keyword_only, "_k").drop("_k")
-    return matched.unionByName(every)
+    return dedupe_posts(post_words(posts, keyword, lang).drop("words"))
 
 
 def keyword_match_posts(posts: DataFrame, line: str, keyword: str = COMPANY_KEYWORD,
@@ -83,7 +61,7 @@ def keyword_match_posts(posts: DataFrame, line: str, keyword: str = COMPANY_KEYW
     """Posts naming the keyword and every word of one line (a parameter).
 
     With a single line the terms are known on the driver, so the test is a
-    plain filter that runs inside the scan's generated code.
+    plain filter without a join.
     """
     kw = fold_text(keyword)
     needed = [kw] + [w for w in folded_words_of(line) if w != kw]
@@ -220,13 +198,16 @@ def anchored_terms(terms: DataFrame, line_col: str = "LINHA", keyword: str = COM
     return terms.select(
         line_col,
         F.coalesce(F.get(other, 0), F.lit(kw)).alias("anchor"),
-        F.coalesce(F.slice(other, 2, 1 << 20), F.array()).alias("rest"),
+        F.when(F.size(other) > 1, F.slice(other, F.lit(2), F.size(other))).otherwise(F.array()).alias("rest"),
     )
 
 
-def match_lines_by_anchor(posts: DataFrame, terms: DataFrame, line_col: str = "LINHA",
+def match_lines(posts: DataFrame, terms: DataFrame, line_col: str = "LINHA",
                           keyword: str = COMPANY_KEYWORD, lang: str = LANGUAGE) -> DataFrame:
-    """Same pairs as :func:`match_lines`, without any aggregation.
+    """(line, post) pairs where the post holds every term of the line.
+
+    ``terms`` is the output of :func:`search_terms`; the pairs have the post
+    columns plus ``line_col``.
 
     Each candidate post is joined to the lines whose anchor word it holds
     (an equi-join against the small line table), then the line's other

@@ -25,6 +25,7 @@ from sales_signals.operators.mentions import (
     LANGUAGE,
     matches_sql,
     decimal_id,
+    company_feed,
     match_lines,
     post_words,
     search_terms,
@@ -146,7 +147,7 @@ def language_mix_by_day(posts: DataFrame) -> DataFrame:
 
 def company_hashtags(posts: DataFrame, keyword: str = COMPANY_KEYWORD, lang: str = LANGUAGE) -> DataFrame:
     """(post_id, tag) for every hashtag use in posts naming the keyword."""
-    candidates = post_words(dedupe_posts(posts), keyword, lang)
+    candidates = post_words(company_feed(posts, keyword, lang), keyword, lang)
     return candidates.select(
         "post_id", F.explode(F.regexp_extract_all(fold(F.col("text")), F.lit(HASHTAG), 1)).alias("tag")
     )
@@ -164,7 +165,7 @@ def hashtag_counts(posts: DataFrame) -> DataFrame:
 
 def line_matches(posts: DataFrame, lines: DataFrame) -> DataFrame:
     """Matching (line, post) pairs over the de-duplicated feed."""
-    return match_lines(dedupe_posts(posts), search_terms(lines))
+    return match_lines(company_feed(posts), search_terms(lines))
 
 
 def mention_counts_by_line_day(posts: DataFrame, lines: DataFrame) -> DataFrame:

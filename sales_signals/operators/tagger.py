@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sales_signals.functions.text import fold_text
-from sales_signals.operators.feed import dedupe_posts
-from sales_signals.operators.mentions import COMPANY_KEYWORD, match_lines, post_words, search_terms
+from sales_signals.operators.mentions import COMPANY_KEYWORD, company_feed, match_lines, post_words, search_terms
 
 
 def train(labelled: DataFrame, keyword: str = COMPANY_KEYWORD) -> tuple[DataFrame, DataFrame]:
@@ -118,7 +117,7 @@ def tag_by_name(unlabelled: DataFrame, terms: DataFrame) -> DataFrame:
 def post_line_tagger(posts: DataFrame, lines: DataFrame) -> DataFrame:
     """Company posts naming no line, each with its most likely line and how
     it was found; posts without any evidence are left out."""
-    deduped = dedupe_posts(posts)
+    deduped = company_feed(posts)
     candidates = post_words(deduped)
     terms = search_terms(lines)
     matched = match_lines(deduped, terms)

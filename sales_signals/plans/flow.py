@@ -133,8 +133,8 @@ def curate_mentions(wh: Warehouse, posts: DataFrame, users: DataFrame,
     newest matching posts; an empty month gives an empty typed table.
     None when ``TABELA_4`` does not exist.
 
-    The best line is a single value, fetched to the driver so the post
-    filter is a plain predicate over the scan.
+    The best line is a single value, fetched to the driver so the posts are
+    filtered without a join.
     """
     if not wh.exists(MART_TABLES["TABELA_4"]):
         return None
@@ -142,7 +142,7 @@ def curate_mentions(wh: Warehouse, posts: DataFrame, users: DataFrame,
     if best is None:
         final = wh.spark.createDataFrame([], FINAL_SCHEMA)
     else:
-        matches = mentions.keyword_match_posts(feed.dedupe_posts(posts), best["LINHA"])
+        matches = mentions.keyword_match_posts(mentions.company_feed(posts), best["LINHA"])
         recent = mentions.recent_mentions(matches)
         final = mentions.posts_with_authors(recent, users).select("NOME", "TEXTO")
     return wh.write(final, CURATED_FINAL, schema=FINAL_SCHEMA)

@@ -121,7 +121,7 @@ def search_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyword_match_posts(spark: SparkSession, folder: str, line: str = "PERFUMARIA") -> DataFrame:
-    return mentions.keyword_match_posts(_posts(spark, folder), line).select(
+    return mentions.keyword_match_posts(mentions.company_feed(tables.social_posts(spark, folder)), line).select(
         "post_id", "author_id", "text", "created_at"
     )
 
@@ -140,7 +140,7 @@ def mention_authors(spark: SparkSession, folder: str, line: str = "PERFUMARIA")
 
 def recent_mentions_per_line(spark: SparkSession, folder: str) -> DataFrame:
     terms = mentions.search_terms(_sales(spark, folder))
-    matched = mentions.match_lines(_posts(spark, folder), terms)
+    matched = mentions.match_lines(mentions.company_feed(tables.social_posts(spark, folder)), terms)
     return mentions.recent_mentions_per_line(matched)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from sales_signals.functions.timecols import utc_date, utc_hour_start
 from sales_signals.operators import conform, marts
 from sales_signals.operators.feed import merge_profiles
-from sales_signals.operators.mentions import match_lines_by_anchor, post_words, search_terms
+from sales_signals.operators.mentions import match_lines, post_words, search_terms
 from sales_signals.plans.flow import MART_TABLES, mart_schema
 from sales_signals.sources.warehouse import Warehouse
 
@@ -136,7 +136,7 @@ def mention_counts_hourly_stream(posts: DataFrame, lines: DataFrame, wh: Warehou
     windows updated by a batch are merged into the stored table by key.
     """
     unique = posts.dropDuplicates(["post_id"])
-    matched = match_lines_by_anchor(unique, search_terms(lines))
+    matched = match_lines(unique, search_terms(lines))
     counts = matched.groupBy("LINHA", utc_hour_start(F.col("created_at")).alias("window_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("posts")
     )
@@ -162,7 +162,7 @@ def mention_counts_watermarked_stream(posts: DataFrame, lines: DataFrame, output
     end, and posts arriving later than that are dropped.  State stays
     bounded by the lateness."""
     unique = posts.withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["post_id"])
-    matched = match_lines_by_anchor(unique, search_terms(lines))
+    matched = match_lines(unique, search_terms(lines))
     counts = matched.groupBy("LINHA", F.window("created_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).cast("bigint").alias("posts")
     ).select("LINHA", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "posts")
