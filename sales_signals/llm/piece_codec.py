@@ -151,7 +151,12 @@ _WORD = re.compile(f"{SPACE}{{16}}(?={SPACE})|{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 def split_words(text: str | None) -> list[str]:
     """The parts of a text that are encoded by themselves; none for an empty one."""
-    return _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+    if not text:
+        return []
+    words = text.split(" ")
+    if "" not in words and SPACE not in text:  # single spaces only, so each word has one
+        return [SPACE + word for word in words]
+    return _WORD.findall(SPACE + text.replace(" ", SPACE))
 
 
 def round_trips(docs: DataFrame, model_path: str) -> DataFrame:
