@@ -2,7 +2,7 @@
 
 The feed repeats posts (seen again later, exact copies) and users are
 observed many times.  These functions reduce each to one current row per id
-with a single hash aggregation (``max_by`` is a partial aggregate, so copies
+with a single aggregation (``max_by`` is a partial aggregate, so copies
 collapse map-side before the shuffle).
 """
 
