@@ -71,7 +71,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs of lines that stand earlier: ``doc_id``, first ``line``, its ``end``, and ``source_id`` of the earlier place."""
     lines = stored(docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.transform(_lines(F.col("text")), lambda x: F.xxhash64(x)).alias("lines"),
-    ).where(F.size("lines") > WINDOW).distinct())
+    ).distinct()).where(F.size("lines") > WINDOW)
     prints = lines.mapInArrow(_fingerprints, "print long, doc_id long, line int")
     first = stored(
         prints.groupBy("print").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("places"))
