@@ -15,13 +15,13 @@ is past every slot.
 Bands of the signature bring candidates together.  Documents with equal word
 sequences are represented by one of them.  In each band's bucket the document
 with the most neighbours is compared with all others, exactly, on their
-shingles.  Where a bucket still holds different classes, its members are put
-in a random order, another one in each band, and neighbours of different
-classes are compared; this is repeated for as long as it finds a link.  So
-the work grows with the members of a bucket, not with their pairs.  Two
-documents at the threshold share no band, and so are never compared, with a
-probability of 3 in 100,000; a document in a large bucket that resembles only
-a few of the others can need several rounds to meet one of them.
+shingles.  Members that do not resemble it then meet two more members of the
+bucket, and one of those that agree with them in the next band too.  So the
+work grows with the members of a bucket, not with their pairs, and buckets of
+up to three members are compared in full.  Two documents at the threshold
+share no band, and so are never compared, with a probability of 3 in 100,000;
+in larger buckets, a document that resembles none of those it meets in any
+band stays apart.
 
 Texts of one to four words are one shingle.  Documents without words (null,
 empty or blank) are a class each.  Rows without ``doc_id`` are in no class and
@@ -36,7 +36,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from sales_signals.llm.frames import unused_name, word_hashes
 from sales_signals.llm.sequences import blocks, mix, rolling_hash
@@ -46,8 +45,6 @@ from sales_signals.plans.checkpoints import stored
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 20, 4
-#: Members of a bucket that are put in order together; larger buckets are dealt out at random each round.
-ORDERED_MEMBERS = 1000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -134,6 +131,35 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return found.where(F.col("similarity") >= similarity - 1e-12).select("doc_id", "centre")
 
 
+def _members(firsts: DataFrame) -> DataFrame:
+    """Each document of each bucket of two or more, with the bucket's ``centre``, its member with the most neighbours.
+
+    ``fine`` is equal for members that also agree in the next band.
+    """
+    following = F.concat(F.slice("bands", 2, BANDS - 1), F.slice("bands", 1, 1))
+    banded = firsts.select(F.col("first_id").alias("doc_id"), F.inline(F.arrays_zip(F.col("bands").alias("band"), following.alias("fine"))))
+    crowded = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(banded.join(crowded, "band"))
+    neighbours = members.groupBy("doc_id").agg(F.sum("size").alias("neighbours"))
+    centre = F.max_by("doc_id", F.struct("neighbours", F.negate("doc_id"))).alias("centre")
+    return stored(members.join(members.join(neighbours, "doc_id").groupBy("band").agg(centre), "band"))
+
+
+def _second_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs to compare in buckets where some members do not resemble the centre."""
+    near = F.col("linked").isNotNull() | (F.col("doc_id") == F.col("centre"))
+    flagged = stored(members.join(links.withColumn("linked", F.lit(True)), ["doc_id", "centre"], "left").withColumn("near", near))
+    member, order = F.struct("doc_id", "near"), F.struct(F.xxhash64("band", "doc_id"), "doc_id")
+    two = F.array(F.max_by(member, order), F.min_by(member, order)).alias("others")
+    by_band = flagged.groupBy("band").agg(two, F.bool_and("near").alias("alike")).where("not alike").drop("alike")
+    by_fine = flagged.groupBy("band", "fine").agg(F.array(F.max_by(member, order)).alias("others"), F.bool_and("near").alias("alike")).where("not alike").drop("alike")
+    columns = ["doc_id", "centre", "near", F.explode("others").alias("other")]
+    met = flagged.join(by_band, "band").select(columns).union(flagged.join(by_fine, ["band", "fine"]).select(columns))
+    # The centre has met everyone, and two that resemble it are in one class.
+    new = met.where("doc_id <> other.doc_id and doc_id <> centre and other.doc_id <> centre and not (near and other.near)")
+    return new.select(F.greatest("doc_id", "other.doc_id").alias("doc_id"), F.least("doc_id", "other.doc_id").alias("centre")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among its near duplicates, once for every document."""
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -141,39 +167,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         docs.select("doc_id", word_hashes(F.col("text")).alias("words")).mapInArrow(_sign, "doc_id long, sum_1 long, sum_2 long, bands array<long>")
     )
     worded = signed.where(F.size("bands") > 0)
-    firsts = stored(worded.groupBy("sum_1", "sum_2").agg(F.min("doc_id").alias("first_id")))
-    banded = worded.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band")).distinct()
-    crowded = stored(banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
-    members = stored(banded.join(crowded, "band"))
-    neighbours = members.groupBy("doc_id").agg(F.sum("size").alias("neighbours"))
-    texts = stored(docs.join(neighbours.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-
-    centre = F.max_by("doc_id", F.struct("neighbours", F.negate("doc_id"))).alias("centre")
-    centres = stored(members.join(neighbours, "doc_id").groupBy("band").agg(centre))
-    pairs = members.join(centres, "band").where("doc_id <> centre").select("doc_id", "centre")
-    members = members.where("size > 2")  # both members of the others have met
-    links, classes, turn = None, None, 0
-    while True:
-        found = stored(_links(pairs.select(F.greatest(*pairs.columns).alias("doc_id"), F.least(*pairs.columns).alias("centre")).distinct(), texts, similarity))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        classes = stored(connected_components(links, "doc_id", "centre").select(F.col("node").alias("doc_id"), F.col("component").alias("class_id")))
-        turn += 1
-        classed = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-        mixed = classed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high").select("band")
-        dealt = F.pmod(F.xxhash64("doc_id", "band", F.lit(turn)), F.ceil(F.col("size") / ORDERED_MEMBERS))
-        order = Window.partitionBy("band", "part").orderBy(F.xxhash64("band", "doc_id", F.lit(-turn)), "doc_id")
-        following = classed.join(mixed, "band", "left_semi").withColumn("part", dealt).select(
-            "doc_id", "class_id", F.lead("doc_id").over(order).alias("centre"), F.lead("class_id").over(order).alias("centre_class"),
-        )
-        pairs = following.where("class_id <> centre_class").select("doc_id", "centre")
-
-    copies = worded.join(firsts, ["sum_1", "sum_2"]).select("doc_id", "first_id")
-    if classes is not None:
-        copies = copies.join(classes.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select("doc_id", F.coalesce("class_id", "first_id").alias("class_id"))
+    # Equal texts have equal bands.
+    firsts = stored(worded.groupBy("sum_1", "sum_2").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")))
+    members = _members(firsts)
+    texts = stored(docs.join(members.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    links = stored(_links(members.where("doc_id <> centre").select("doc_id", "centre").distinct(), texts, similarity))
+    links = links.union(_links(_second_pairs(members, links), texts, similarity))
+    classes = connected_components(links, "doc_id", "centre").select(F.col("node").alias("first_id"), F.col("component").alias("class_id"))
+
+    named = firsts.join(classes, "first_id", "left").select("sum_1", "sum_2", F.coalesce("class_id", "first_id").alias("class_id"))
+    copies = worded.join(named, ["sum_1", "sum_2"]).select("doc_id", "class_id")
     blank = signed.where(F.size("bands") == 0).select("doc_id", F.col("doc_id").alias("class_id"))
-    return copies.toDF("doc_id", "class_id").union(blank).distinct()
+    return copies.union(blank).distinct()
 
 
 def one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
