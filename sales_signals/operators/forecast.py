@@ -4,8 +4,10 @@ The forecast is seasonal with a trend correction: the same month a year
 earlier, scaled by how the last three months compare with the same three
 months a year before.  Lines without that history fall back to the mean
 of their last three months.  Each line's history is summarized with
-conditional sums in one aggregation over the (small) mart; the target
-month is one row computed from the data and broadcast.
+conditional sums in one aggregation over the (small) mart.  The target is the
+month after the latest one in which at least half as many lines sold as in the
+busiest month, so a few sales with a wrong, late date do not move it.  It is
+one row computed from the data and broadcast.
 """
 
 from __future__ import annotations
@@ -19,10 +21,12 @@ def month_index(year: F.Column, month: F.Column) -> F.Column:
 
 
 def line_sales_forecast(line_month: DataFrame) -> DataFrame:
-    """One row per line: the month after the latest month with sales,
-    the forecast quantity and the method used."""
+    """One row per line that sold in the three months before the target month:
+    that month, the forecast quantity and the method used."""
     mart = line_month.select("LINHA", month_index(F.col("ANO"), F.col("MES")).alias("m"), "QTD_VENDA")
-    target = mart.agg((F.max("m") + 1).alias("t"), F.lit(1).alias("one"))
+    months = mart.groupBy("m").agg(F.countDistinct("LINHA").alias("lines"))
+    busiest = months.agg(F.max("lines").alias("most"))
+    target = months.join(F.broadcast(busiest), F.col("lines") * 2 >= F.col("most")).agg((F.max("m") + 1).alias("t"), F.lit(1).alias("one"))
     # ``target`` is a single row, so broadcasting it is bounded.
     rows = mart.withColumn("one", F.lit(1)).join(F.broadcast(target), "one")
     t, m, q = F.col("t"), F.col("m"), F.col("QTD_VENDA")

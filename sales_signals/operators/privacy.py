@@ -4,7 +4,8 @@ Identifiers become keyed SHA-256 pseudonyms (stable, so joins across
 shared tables still work, but not reversible without the key), display
 names keep only their first letter, observation times are cut to the day,
 and @handles inside shared texts are replaced by pseudonyms.  All of it is
-built-in column expressions.
+built-in column expressions.  The key travels as a one-row table joined to
+the rows, so it stands in no query plan, ``explain`` output or event log.
 """
 
 from __future__ import annotations
@@ -14,7 +15,10 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KEY_SETTING = "spark.sales_signals.mask_key"
+from sales_signals.functions.timecols import utc_date
+
+#: Spark hides the values of settings whose names hold "secret".
+KEY_SETTING = "spark.sales_signals.mask_secret"
 HANDLE_IN_TEXT = r"@([A-Za-z0-9_]+)"
 
 
@@ -35,10 +39,15 @@ def masking_key(spark: SparkSession, key: str | None = None) -> str:
     raise ValueError(f"pass a key or set {KEY_SETTING}")
 
 
-def pseudonym(col: Column, key: str, prefix: str = "u_") -> Column:
+def _with_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with the key in the column ``mask_secret``."""
+    return df.crossJoin(F.broadcast(df.sparkSession.createDataFrame([(key,)], "mask_secret string")))
+
+
+def pseudonym(col: Column, key: Column, prefix: str = "u_") -> Column:
     """Keyed, stable pseudonym of a value (null stays null)."""
-    digest = F.sha2(F.concat(F.lit(key), F.lit("\u0000"), col.cast("string")), 256)
-    return F.when(col.isNotNull(), F.concat(F.lit(prefix), F.substring(digest, 1, 16)))
+    digest = F.sha2(F.concat(key, F.lit("\u0000"), col.cast("string")), 256)
+    return F.when(col.isNotNull(), F.concat(F.lit(prefix), digest))
 
 
 def initial_only(col: Column) -> Column:
@@ -48,16 +57,17 @@ def initial_only(col: Column) -> Column:
 def mask_profiles(profiles: DataFrame, key: str) -> DataFrame:
     """Profiles (user_id, name, username, first_seen, last_seen) with
     pseudonymous ids and handles, initials for names and days for times."""
-    return profiles.select(
-        pseudonym(F.col("user_id"), key, "id_").alias("user_key"),
+    secret = F.col("mask_secret")
+    return _with_key(profiles, key).select(
+        pseudonym(F.col("user_id"), secret, "id_").alias("user_key"),
         initial_only(F.col("name")).alias("name"),
-        pseudonym(F.lower(F.col("username")), key, "h_").alias("username"),
-        F.to_date("first_seen").alias("first_seen_day"),
-        F.to_date("last_seen").alias("last_seen_day"),
+        pseudonym(F.lower(F.col("username")), secret, "h_").alias("username"),
+        utc_date(F.col("first_seen")).alias("first_seen_day"),
+        utc_date(F.col("last_seen")).alias("last_seen_day"),
     )
 
 
-def mask_handles_in_text(text: Column, key: str) -> Column:
+def mask_handles_in_text(text: Column, key: Column) -> Column:
     """Replace every @handle in a text by its pseudonym."""
     return F.transform(
         F.split(text, r"(?=@)"),
@@ -74,7 +84,8 @@ def mask_handles_in_text(text: Column, key: str) -> Column:
 
 def mask_final(final: DataFrame, key: str) -> DataFrame:
     """CURATED.FINAL (NOME, TEXTO) with pseudonymous handles everywhere."""
-    return final.select(
-        pseudonym(F.lower(F.col("NOME")), key, "h_").alias("NOME"),
-        F.array_join(mask_handles_in_text(F.col("TEXTO"), key), "").alias("TEXTO"),
+    secret = F.col("mask_secret")
+    return _with_key(final, key).select(
+        pseudonym(F.lower(F.col("NOME")), secret, "h_").alias("NOME"),
+        F.array_join(mask_handles_in_text(F.col("TEXTO"), secret), "").alias("TEXTO"),
     )

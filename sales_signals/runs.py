@@ -88,16 +88,16 @@ def _line_month(spark: SparkSession, folder: str) -> DataFrame:
     return marts.sales_by_line_month(_sales(spark, folder))
 
 
-def period_max(spark: SparkSession, folder: str) -> DataFrame:
-    return ranking.period_max(_line_month(spark, folder))
+def period_max(spark: SparkSession, folder: str, year: str = ranking.YEAR, month: str = ranking.MONTH) -> DataFrame:
+    return ranking.period_max(_line_month(spark, folder), year, month)
 
 
-def rows_equal_period_max(spark: SparkSession, folder: str) -> DataFrame:
-    return ranking.rows_equal_period_max(_line_month(spark, folder))
+def rows_equal_period_max(spark: SparkSession, folder: str, year: str = ranking.YEAR, month: str = ranking.MONTH) -> DataFrame:
+    return ranking.rows_equal_period_max(_line_month(spark, folder), year, month)
 
 
-def best_selling_line(spark: SparkSession, folder: str) -> DataFrame:
-    return ranking.best_selling_line(_line_month(spark, folder))
+def best_selling_line(spark: SparkSession, folder: str, year: str = ranking.YEAR, month: str = ranking.MONTH) -> DataFrame:
+    return ranking.best_selling_line(_line_month(spark, folder), year, month)
 
 
 def best_line_per_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,8 +126,9 @@ def keyword_match_posts(spark: SparkSession, folder: str, line: str = "PERFUMARI
     )
 
 
-def recent_mentions(spark: SparkSession, folder: str, line: str = "PERFUMARIA") -> DataFrame:
-    return mentions.recent_mentions(keyword_match_posts(spark, folder, line))
+def recent_mentions(spark: SparkSession, folder: str, line: str = "PERFUMARIA", limit: int = mentions.RECENT_LIMIT,
+                    since=None, until=None) -> DataFrame:
+    return mentions.recent_mentions(keyword_match_posts(spark, folder, line), limit, since, until)
 
 
 def posts_with_authors(spark: SparkSession, folder: str, line: str = "PERFUMARIA") -> DataFrame:
@@ -348,9 +349,9 @@ def top_mention_authors(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def mentions_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
+def mentions_vs_sales(spark: SparkSession, folder: str, year: str = ranking.YEAR, month: str = ranking.MONTH) -> DataFrame:
     return social.mentions_vs_sales(
-        _sales(spark, folder), tables.social_posts(spark, folder), tables.line_names(spark, folder)
+        _sales(spark, folder), tables.social_posts(spark, folder), tables.line_names(spark, folder), year, month
     )
 
 
@@ -459,7 +460,7 @@ def stream_rules_alerts(spark: SparkSession, folder: str, warehouse: str | None
 
 def mask_user_fields(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """Current profiles with pseudonymous ids and handles (key from the
-    argument or the session's ``spark.sales_signals.mask_key``)."""
+    argument or the session's ``spark.sales_signals.mask_secret``)."""
     profiles = feed.latest_user_profiles(_users(spark, folder))
     return privacy.mask_profiles(profiles, privacy.masking_key(spark, key))
 

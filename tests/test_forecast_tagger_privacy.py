@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sales_signals import runs
 from sales_signals.operators import conform, feed, forecast, marts, privacy, tagger
 from sales_signals.operators.mentions import match_lines, post_words, search_terms
 from sales_signals.sources import tables
@@ -37,6 +38,14 @@ def test_forecast_matches_pandas(spark, folder):
         assert abs(got[k] - expected[k]) <= 1
 
 
+def test_forecast_ignores_stray_late_dates(spark):
+    # Made-up mart: three lines sell every month of 2019, one sale is dated 2099.
+    rows = [(line, "2019", f"{m:02d}", 10 * m) for line in ("A", "B", "C") for m in range(1, 13)]
+    mart = spark.createDataFrame([*rows, ("A", "2099", "01", 1)], "LINHA string, ANO string, MES string, QTD_VENDA long")
+    got = {tuple(r) for r in forecast.line_sales_forecast(mart).collect()}
+    assert got == {(line, "2020", "01", 110, "recent_mean") for line in ("A", "B", "C")}
+
+
 def test_tagger_on_partly_named_held_out_posts(spark, folder):
     posts = feed.dedupe_posts(tables.social_posts(spark, folder))
     lines = tables.line_names(spark, folder)
@@ -90,3 +99,19 @@ def test_masking_is_stable_and_hides_values(spark):
     assert f.NOME == m.username
     assert "@" + m.username in f.TEXTO and "joao" not in f.TEXTO and f.TEXTO.endswith("!")
     assert privacy.mask_final(final, "k2").first().NOME != f.NOME
+
+
+def test_masking_key_stays_out_of_plans(spark):
+    # A made-up key and curated row.
+    final = spark.createDataFrame([("maria_s", "oi @Maria_S")], "NOME string, TEXTO string")
+    masked = privacy.mask_final(final, "made-up-key-4711")
+    assert "4711" not in masked._jdf.queryExecution().toString()
+    assert len(masked.first().NOME) == len("h_") + 64
+
+
+def test_jobs_take_a_month_and_a_period(spark, folder):
+    totals = {(r.LINHA, r.ANO, r.MES): r.QTD_VENDA for r in runs.sales_by_line_month(spark, folder).collect()}
+    best = max(q for (_, year, month), q in totals.items() if (year, month) == ("2018", "05"))
+    assert runs.period_max(spark, folder, "2018", "05").first().QTD_VENDA == best
+    newest = runs.recent_mentions(spark, folder, limit=5).collect()
+    assert [r["rank"] for r in newest] == [1, 2, 3, 4, 5]
