@@ -16,12 +16,18 @@ Bands of the signature bring candidates together.  Documents with equal word
 sequences are represented by one of them.  In each band's bucket the document
 with the most neighbours is compared with all others, exactly, on their
 shingles.  Members that do not resemble it then meet two more members of the
-bucket, and one of those that agree with them in the next band too.  So the
-work grows with the members of a bucket, not with their pairs, and buckets of
-up to three members are compared in full.  Two documents at the threshold
-share no band, and so are never compared, with a probability of 3 in 100,000;
-in larger buckets, a document that resembles none of those it meets in any
-band stays apart.
+bucket, and one of those that agree with them in the next band too.  So most
+classes are found with work that grows with the members of a bucket, not with
+their pairs.
+
+Buckets that still hold several classes, such as texts on a common template,
+are searched without gaps.  Each text's shingles are put in order, rare ones
+first.  Two texts that are similar enough must share one of their first
+shingles: all others together are too few for the threshold.  What the whole
+template shares comes last and brings nobody together.  Every pair of
+different classes that shares such a shingle is compared.  So two documents
+at the threshold are missed only if they share no band, with a probability of
+3 in 100,000.
 
 Texts of one to four words are one shingle.  Documents without words (null,
 empty or blank) are a class each.  Rows without ``doc_id`` are in no class and
@@ -45,6 +51,8 @@ from sales_signals.plans.checkpoints import stored
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 20, 4
+#: Shingles are counted for this many hash values; clashes cost time, never a pair.
+COUNTERS = 1 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -160,6 +168,82 @@ def _second_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
     return new.select(F.greatest("doc_id", "other.doc_id").alias("doc_id"), F.least("doc_id", "other.doc_id").alias("centre")).distinct()
 
 
+def _numbered(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every shingle, where repeats within a row have hashes of their own."""
+    row, item = shingles(words, bounds)
+    order = np.lexsort((item, row))
+    row, item = row[order], item[order]
+    first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (item[1:] != item[:-1]))[: len(row)])
+    repeat = np.arange(len(row)) - np.repeat(first, np.diff(np.append(first, len(row))))
+    return row, mix(item + _STEP * repeat.astype(np.uint64))
+
+
+def _counter(item: np.ndarray) -> np.ndarray:
+    return (item % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for _, words, bounds in blocks(batch, "words"):
+            counts += np.bincount(_counter(_numbered(words, bounds)[1]), minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
+
+
+def first_shingles(words: np.ndarray, bounds: np.ndarray, counts: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
+    """The rarest shingles of each row: its number, their hashes, places and number in all, and whether they are leading.
+
+    Of two similar rows, the first shingle they share is among these in both,
+    and leading in the one with fewer shingles.
+    """
+    row, item = _numbered(words, bounds)
+    order = np.lexsort((item, counts[_counter(item)], row))
+    row, item = row[order], item[order]
+    sizes = np.bincount(row, minlength=len(bounds) - 1)
+    place, size = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row], sizes[row]
+    at = np.flatnonzero(place <= size - np.ceil(similarity * size - 1e-6))
+    leading = place <= size - np.ceil(2 * similarity / (1 + similarity) * size - 1e-6)
+    return row[at], item[at], place[at], size[at], leading[at]
+
+
+def _remaining_pairs(members: DataFrame, classes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs from different classes that can be similar enough, among the members of buckets that hold several classes."""
+    named = members.join(classes, "doc_id", "left").select("band", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    # Buckets of up to three members have been compared in full.
+    mixed = named.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("size > 3 and low <> high")
+    searched = named.join(mixed.select("band"), "band", "left_semi").select("doc_id", "class_id").distinct()
+    hashed = stored(texts.join(searched, "doc_id").select("doc_id", "class_id", word_hashes(F.col("text")).alias("words")))
+    table = hashed.select("words").mapInArrow(_count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[table["counter"].to_numpy()] = table["n"].to_numpy()
+    shared = members.sparkSession.sparkContext.broadcast(counts)
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, words, bounds in blocks(batch, "words"):
+                row, item, place, size, leading = first_shingles(words, bounds, shared.value, similarity)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(item.view(np.int64)), rows.column("doc_id").take(pa.array(row)), rows.column("class_id").take(pa.array(row)),
+                    pa.array(place), pa.array(size), pa.array(leading),
+                ], names=["item", "doc_id", "class_id", "place", "size", "leading"])
+
+    found = stored(hashed.mapInArrow(firsts, "item long, doc_id long, class_id long, place long, size long, leading boolean"))
+    # In each pair one is not of the class that most texts with the shingle belong to.
+    by_class = found.groupBy("item", "class_id").agg(F.count(F.lit(1)).alias("n"))
+    main = by_class.groupBy("item").agg(F.max(F.struct("n", "class_id")).alias("most"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    met = stored(found.join(main.select("item", F.col("most.class_id").alias("main")), "item"))
+    a, b = met.where("class_id <> main").alias("a"), met.alias("b")
+    can_reach = (F.least(F.expr("a.size - a.place"), F.expr("b.size - b.place")) * (1 + similarity)) >= similarity * F.expr("a.size + b.size") - 1e-6
+    leads = F.expr("(a.leading and a.size <= b.size) or (b.leading and b.size <= a.size)")
+    pairs = a.join(b, (F.col("a.item") == F.col("b.item")) & (F.col("a.class_id") != F.col("b.class_id")) & leads & can_reach)
+    return pairs.select(F.greatest("a.doc_id", "b.doc_id").alias("doc_id"), F.least("a.doc_id", "b.doc_id").alias("centre")).distinct()
+
+
+def _classes(links: DataFrame) -> DataFrame:
+    return connected_components(links, "doc_id", "centre").select(F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id among its near duplicates, once for every document."""
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -172,8 +256,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     members = _members(firsts)
     texts = stored(docs.join(members.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     links = stored(_links(members.where("doc_id <> centre").select("doc_id", "centre").distinct(), texts, similarity))
-    links = links.union(_links(_second_pairs(members, links), texts, similarity))
-    classes = connected_components(links, "doc_id", "centre").select(F.col("node").alias("first_id"), F.col("component").alias("class_id"))
+    links = stored(links.union(_links(_second_pairs(members, links), texts, similarity)))
+    rest = stored(_links(_remaining_pairs(members, _classes(links), texts, similarity), texts, similarity))
+    classes = _classes(links.union(rest)).withColumnRenamed("doc_id", "first_id")
 
     named = firsts.join(classes, "first_id", "left").select("sum_1", "sum_2", F.coalesce("class_id", "first_id").alias("class_id"))
     copies = worded.join(named, ["sum_1", "sum_2"]).select("doc_id", "class_id")

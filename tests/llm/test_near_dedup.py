@@ -51,6 +51,22 @@ def test_equals_all_pairs(spark):
     assert kept == set(got.values())
 
 
+def test_pairs_on_a_common_template(spark):
+    # Made-up forms: all share most of their words, and every second one has a partner that shares more.
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(170)]
+    own = lambda k, n: [f"own{k} {i}" for i in range(n)]
+    docs = []
+    for k in range(150):
+        both = own(f"pair{k}", 8)
+        docs += [(2 * k, " ".join(template + both + own(2 * k, 10))), (2 * k + 1, " ".join(template + both + own(2 * k + 1, 10)))]
+    rng.shuffle(docs)
+    direct = classes_directly(docs)
+    assert len(set(direct.values())) == 150
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(frame).collect()} == direct
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     items = rng.integers(1, 2**62, 60).astype(np.uint64)
