@@ -1,16 +1,17 @@
 """Delete runs of lines that already stand earlier in the corpus.
 
-Lines are those with a visible character, compared whole and unchanged.
-Winnowing picks the fingerprints: of every ``WINDOW`` consecutive pairs of
-lines, the pair with the smallest hash.  So each run of ``WINDOW + 1`` lines
-holds one, and any run of that length that occurs twice has the same one in
-both places.  Each fingerprint is joined to the first position that has it
-(smallest ``doc_id``, then the first line), and the match is extended line by
-line both ways.  The later run is deleted; the first occurrence of a line is
-never deleted, as each deleted line has an equal one before it.
-
-Shorter runs stay, unless they touch such a fingerprint; so does a single
-line shared by many documents in different surroundings.
+Lines are those with a visible character, compared whole and unchanged.  A run
+counts if it has ``RUN_WORDS`` words or ``RUN_LINES`` lines, so one long
+paragraph is enough, and short stock lines stay.
+
+From each line, the shortest run that counts is taken forwards and backwards.
+These runs together cover every line of any longer run, and depend on nothing
+but their own lines, so they are the same wherever the text is repeated.  Each
+is deleted unless it stands at its first position (smallest ``doc_id``, then
+the first line).  So every repeated run that counts is deleted in full, also
+where its parts stand first in different documents.  The first occurrence of a
+line is never deleted, as each deleted line has an equal one before it.
+
 Null and blank texts have no lines and stay as they are.  Rows without
 ``doc_id`` are passed through.  Wholly repeated rows are one document.
 """
@@ -26,12 +27,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sales_signals.llm.frames import unused_name
-from sales_signals.llm.sequences import blocks, mix, rolling_hash, sliding_min
+from sales_signals.llm.frames import unused_name, words
+from sales_signals.llm.sequences import blocks, mix, rolling_hash
 from sales_signals.plans.checkpoints import stored
 
-#: Consecutive pairs of lines of which one is always picked as a fingerprint.
-WINDOW = 3
+#: A repeated run is deleted if it has this many words or this many lines.
+RUN_WORDS, RUN_LINES = 50, 4
 
 #: What makes a line count: a character other than ASCII white space.
 _VISIBLE = re.compile(r"[^\x20\x09-\x0D]")
@@ -41,64 +42,46 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.regexp_like(line, F.lit(_VISIBLE.pattern)))
 
 
+def shortest_runs(sizes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First line and end of the shortest runs that count, from every line forwards and backwards within its document."""
+    before = np.concatenate([[0], np.cumsum(sizes)])
+    at, row = np.arange(len(sizes)), np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    end = np.minimum(at + RUN_LINES, np.searchsorted(before, before[at] + RUN_WORDS))
+    start = np.maximum(at + 1 - RUN_LINES, np.searchsorted(before, before[at + 1] - RUN_WORDS, "right") - 1)
+    ahead, back = end <= bounds[1:][row], start >= bounds[:-1][row]
+    runs = np.unique(np.concatenate([at[ahead] * (RUN_LINES + 1) + (end - at)[ahead], start[back] * (RUN_LINES + 1) + (at + 1 - start)[back]]))
+    return runs // (RUN_LINES + 1), runs // (RUN_LINES + 1) + runs % (RUN_LINES + 1)
+
+
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The smallest pair hash of every window of pairs within a document, once for each place."""
+    """A hash of each of the shortest runs that count, once for each place."""
     for batch in batches:
         for rows, lines, bounds in blocks(batch, "lines"):
-            pairs = mix(rolling_hash(lines, 2))
-            row = np.repeat(np.arange(len(rows)), np.diff(bounds))[: len(pairs)]
-            least = sliding_min(pairs, WINDOW)
-            whole = np.arange(len(least)) + WINDOW + 1 <= bounds[1:][row[: len(least)]]
-            best = np.zeros(len(pairs), bool)
-            for ahead in range(WINDOW):
-                best[ahead : ahead + len(least)] |= whole & (pairs[ahead : ahead + len(least)] == least)
-            at = np.flatnonzero(best)
+            (_, sizes, _), = blocks(rows, "sizes", 1 << 62)
+            start, end = shortest_runs(sizes.astype(np.int64), bounds)
+            prints = np.zeros(len(start), np.uint64)
+            for length in range(1, RUN_LINES + 1):
+                same = end - start == length
+                prints[same] = mix(rolling_hash(lines, length)[start[same]] + np.uint64(length))
+            row = np.searchsorted(bounds, start, "right") - 1
             yield pa.RecordBatch.from_arrays([
-                pairs[at].view(np.int64), rows.column("doc_id").to_numpy()[row[at]], (at - bounds[row[at]]).astype(np.int32),
-            ], names=["print", "doc_id", "line"])
-
-
-def _extend(lines: np.ndarray, line: int, earlier: np.ndarray, at: int) -> tuple[int, int]:
-    """First line and end of the longest run of equal lines through a matching place."""
-    back = min(line, at)
-    before = lines[line - back : line][::-1] != earlier[at - back : at][::-1]
-    ahead = min(len(lines) - line, len(earlier) - at)
-    after = lines[line : line + ahead] != earlier[at : at + ahead]
-    return line - (int(before.argmax()) if before.any() else back), line + (int(after.argmax()) if after.any() else ahead)
+                pa.array(prints.view(np.int64)), rows.column("doc_id").take(pa.array(row)),
+                pa.array((start - bounds[row]).astype(np.int32)), pa.array((end - bounds[row]).astype(np.int32)),
+            ], names=["print", "doc_id", "line", "end"])
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Runs of lines that stand earlier: ``doc_id``, first ``line``, its ``end``, and ``source_id`` of the earlier place."""
-    lines = stored(docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.transform(_lines(F.col("text")), lambda x: F.xxhash64(x)).alias("lines"),
-    ).distinct()).where(F.size("lines") > WINDOW)
-    prints = lines.mapInArrow(_fingerprints, "print long, doc_id long, line int")
-    first = stored(
+    """Runs of lines that stand earlier: ``doc_id``, first ``line``, its ``end``, and ``source_id`` of the first place."""
+    lines = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), _lines(F.col("text")).alias("lines"))
+    hashed = lines.select(
+        "doc_id", F.transform("lines", lambda x: F.xxhash64(x)).alias("lines"), F.transform("lines", lambda x: F.size(words(x)).cast("long")).alias("sizes"),
+    ).where(F.size("lines") > 0).distinct()
+    prints = stored(hashed.mapInArrow(_fingerprints, "print long, doc_id long, line int, end int"))
+    first = (
         prints.groupBy("print").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("places"))
         .where("places > 1").select("print", F.col("first.doc_id").alias("source_id"), F.col("first.line").alias("source_line"))
     )
-    # One place is enough for all fingerprints of a document that lie at the same distance from the same source.
-    places = (
-        prints.join(first, "print").where("doc_id <> source_id or line <> source_line")
-        .groupBy("doc_id", "source_id", (F.col("line") - F.col("source_line")).alias("shift")).agg(F.collect_set("line").alias("places"))
-    )
-    matched = places.join(lines, "doc_id").join(
-        lines.select(F.col("doc_id").alias("source_id"), F.col("lines").alias("source_lines")), "source_id",
-    )
-
-    @F.pandas_udf("array<struct<line int, end int>>")
-    def extended(places: pd.Series, shift: pd.Series, own: pd.Series, source: pd.Series) -> pd.Series:
-        def runs(lines_at, moved, a, b):
-            found, end = [], 0
-            for line in sorted(lines_at):
-                if line >= end:
-                    start, end = _extend(a, line, b, line - moved)
-                    found.append({"line": start, "end": end})
-            return found
-
-        return pd.Series([runs(*x) for x in zip(places, shift, own, source)], dtype=object)
-
-    return matched.select("doc_id", "source_id", F.inline(extended("places", "shift", "lines", "source_lines")))
+    return prints.join(first, "print").where("doc_id <> source_id or line <> source_line").select("doc_id", "line", "end", "source_id")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Deleted lines against what winnowing guarantees, and small texts worked out by hand."""
+"""Deleted lines against all runs compared directly, and small texts worked out by hand."""
 
 import random
 
@@ -40,6 +40,28 @@ def test_guarantees_on_random_documents(spark):
         seen.update(lines)
 
 
+def test_equals_all_runs(spark):
+    # Made-up lines of 1 to 60 words; documents repeat parts of one another, so that runs start first in different places.
+    rng = random.Random(4)
+    pool = [" ".join(f"w{k}" for _ in range(rng.choice([1, 3, 20, 30, 60]))) for k in range(40)]
+    docs = []
+    for _ in range(150):
+        at, other = rng.randrange(36), rng.randrange(36)
+        docs.append(pool[at : at + rng.randrange(1, 9)] + pool[other : other + rng.randrange(4)])
+    got, seen = cleaned(spark, [(i, "\n".join(x)) for i, x in enumerate(docs)]), set()
+    for i, lines in enumerate(docs):
+        gone = set()
+        for end in range(1, len(lines) + 1):
+            for start in range(end):
+                run = tuple(lines[start:end])
+                if len(run) >= 4 or len(" ".join(run).split()) >= 50:
+                    if run in seen:
+                        gone.update(range(start, end))
+                    seen.add(run)
+        assert got[i].text == "\n".join(x for k, x in enumerate(lines) if k not in gone)
+        assert got[i].n_removed == len(gone)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     text = "a\nb\nc\nd\ne"
     frame = spark.createDataFrame([(1, text, "x"), (1, text, "x"), (None, text, None), (2, text, "y")], "doc_id long, text string, RUNS string")
