@@ -1,12 +1,13 @@
 """Score documents for quality with word vectors and a small network.
 
 Words get vectors by random indexing: each word has a fixed sparse random
-vector, and its word vector is the sum of those of the words found next to it.
+vector, and its word vector is the sum of those of the words found next to it
+in all documents, labelled or not.
 A document is described by the mean and the spread of its words' vectors.  Two
 numpy layers turn this into a score, and a temperature fitted on documents the
 layers have not seen makes the scores match the shares of good documents.
 
-The model is fitted on at most ``SAMPLE_DOCUMENTS`` labelled documents, chosen
+The network is fitted on at most ``SAMPLE_DOCUMENTS`` labelled documents, chosen
 by a hash of their id; every document is scored on its whole text.  Null and
 blank texts are scored like any other, as texts without known words.
 """
@@ -44,22 +45,47 @@ class QualityModel:
         return 1 / (1 + np.exp(-_forward(self.layers, pooled)[1] / self.temperature))
 
 
-def word_vectors(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Random-indexing vectors of the words of a corpus, of length one; words it lacks have a zero vector."""
+def _random_vectors() -> np.ndarray:
     rng = np.random.default_rng(11)
     index = np.zeros((WORDS, DIMENSIONS), np.float32)
     np.put_along_axis(index, rng.random((WORDS, DIMENSIONS)).argsort(axis=1)[:, :ENTRIES], rng.choice([-1.0, 1.0], (WORDS, ENTRIES)), axis=1)
-    word = (words % np.uint64(WORDS)).astype(np.int64)
+    return index
+
+
+def neighbour_sums(index: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash values of the words found, and for each the sum of the random vectors of the words up to two places away."""
+    slots, word = np.unique((words % np.uint64(WORDS)).astype(np.int64), return_inverse=True)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    vectors = np.zeros((WORDS, DIMENSIONS))
+    together = [text[k:] == text[:-k] for k in (1, 2)]
+    sums = np.zeros((len(slots), DIMENSIONS), np.int64)
     for d in range(DIMENSIONS):
-        own = index[word, d]
+        own = index[slots, d][word]
         near = np.zeros(len(word))
-        for k in (1, 2):
-            together = text[k:] == text[:-k]
-            near[k:] += own[:-k] * together
-            near[:-k] += own[k:] * together
-        vectors[:, d] = np.bincount(word, near, WORDS)
+        for k, same in zip((1, 2), together):
+            near[k:] += own[:-k] * same
+            near[:-k] += own[k:] * same
+        sums[:, d] = np.bincount(word, near, len(slots))
+    return slots, sums
+
+
+def word_vectors(docs: DataFrame) -> np.ndarray:
+    """Random-indexing vectors of the words of all documents, of length one; words they lack have a zero vector."""
+    index = docs.sparkSession.sparkContext.broadcast(_random_vectors())
+    names = [f"d{d}" for d in range(DIMENSIONS)]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((WORDS, DIMENSIONS), np.int64)
+        for batch in batches:
+            for _, words, bounds in blocks(batch, "words"):
+                slots, sums = neighbour_sums(index.value, words, bounds)
+                total[slots] += sums
+        used = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, d]) for d in range(DIMENSIONS))], names=["slot", *names])
+
+    parts = docs.select(word_hashes(F.col("text")).alias("words")).mapInArrow(summed, ", ".join(f"{name} long" for name in ["slot", *names]))
+    table = parts.groupBy("slot").agg(*(F.sum(name).alias(name) for name in names)).toArrow()  # at most WORDS rows
+    vectors = np.zeros((WORDS, DIMENSIONS))
+    vectors[table["slot"].to_numpy()] = np.stack([table[name].to_numpy() for name in names], axis=1)
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]).astype(np.float32)
 
 
@@ -111,7 +137,7 @@ def _temperature(odds: np.ndarray, label: np.ndarray) -> float:
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality") -> QualityModel:
-    """Learn from documents with a ``label`` of 0 or 1; a fifth of them only set the temperature."""
+    """Learn word vectors from all documents, and the network from those with a ``label`` of 0 or 1; a fifth of these only set the temperature."""
     wanted = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("double").alias("label"))
     # The ids are chosen first, so that only their texts are brought together.
     chosen = wanted.join(docs.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
@@ -121,7 +147,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality") -> QualityMo
         raise ValueError("no document has a label to learn from")
     (rows, words, bounds), = blocks(table.to_batches()[0], "words", 1 << 62)
     target = rows.column("label").to_numpy()
-    vectors = word_vectors(words, bounds)
+    vectors = word_vectors(docs)
     pooled = pool(vectors, words, bounds)
     mean, spread = pooled.mean(axis=0), pooled.std(axis=0) + 1e-6
     pooled, unseen = (pooled - mean) / spread, np.arange(len(target)) % 5 == 4

@@ -17,6 +17,16 @@ def test_held_out_labels(spark, data_dir):
     assert abs(sum(s for s, _ in held) - sum(q for _, q in held)) < 0.04 * len(held)
 
 
+def test_words_of_unlabelled_documents_have_vectors(spark):
+    # Made-up texts; "decent" stands only in unlabelled ones, between the same words as "good".
+    rows = [(i, "some good plain words here" if i % 2 else "bad ### ***") for i in range(40)] + [(i, "some decent plain words here") for i in range(40, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    model = quality_classifier.fit(docs, spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int"))
+    hashes = spark.sql("select xxhash64('good') good, xxhash64('decent') decent").first()
+    good, decent = (model.vectors[h % quality_classifier.WORDS] for h in hashes)
+    assert good @ decent > 0.99
+
+
 def test_odd_rows(spark):
     rows = [(i, "good plain words here " * (i % 5 + 1) if i % 2 else "bad ### *** " * (i % 5 + 1)) for i in range(60)] + [(60, None), (61, ""), (None, "good plain"), (1, "good plain words here ")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as score", "1 as words")
