@@ -28,8 +28,10 @@ from sales_signals.llm.frames import unused_name
 SAMPLE_DOCUMENTS, DICTIONARY_BYTES = 100, 1 << 17
 #: Bytes compressed at once.
 BLOCK_BYTES = 1 << 13
-#: A language is rejected if the next best needs less than this many bytes more.
-LEAST_MARGIN = 1
+#: A language is rejected if the next best needs less than this part more bytes.
+#: Of documents the dictionaries have not seen, 99% have a margin above 0.08;
+#: 95% of those whose language has no dictionary stay below 0.05.
+LEAST_MARGIN = 0.05
 LEVEL = 6
 UNKNOWN = "und"
 
@@ -85,7 +87,7 @@ def with_language(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
             sizes = [sum(len(coder.compress(part)) for part in parts) for coder in coders]
             best = min(range(len(names)), key=sizes.__getitem__)
             margin = min((s for i, s in enumerate(sizes) if i != best), default=2 * sizes[best]) - sizes[best]
-            return names[best], margin / (margin + sizes[best] / 8), margin < LEAST_MARGIN
+            return names[best], margin / (margin + sizes[best] / 8), margin < LEAST_MARGIN * sizes[best]
 
         for batch in texts:
             yield pd.DataFrame([judge(text) for text in batch], columns=["lang", "score", "rejected"])

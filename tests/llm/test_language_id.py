@@ -1,6 +1,7 @@
 """Language identification on documents it has not learned from."""
 
 import os
+import random
 
 from sales_signals.llm import jobs, language_id
 
@@ -15,6 +16,21 @@ def test_held_out_accuracy(spark, data_dir):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_unlearned_languages_and_junk_go(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.1", "documents.parquet")).select("doc_id", "text", "lang")
+    held_out = docs.where("crc32(cast(doc_id as string)) % 3 = 1")
+    dictionaries = language_id.language_dictionaries(docs.where("crc32(cast(doc_id as string)) % 3 <> 1"))
+    share = lambda told: told.selectExpr("avg(int(language.rejected))").first()[0]
+    assert share(language_id.with_language(held_out, dictionaries)) < 0.02
+    for lang in dictionaries:
+        others = {k: v for k, v in dictionaries.items() if k != lang}
+        assert share(language_id.with_language(held_out.where(held_out.lang == lang), others)) > 0.9
+    # Made-up words of random letters.
+    rng = random.Random(6)
+    junk = [(" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(2, 10))) for _ in range(n)),) for n in (100, 1000) for _ in range(100)]
+    assert share(language_id.with_language(spark.createDataFrame(junk, "text string"), dictionaries)) > 0.99
+
+
 def test_odd_texts_and_clashing_columns(spark):
     english, french = "the cat and the dog were with them " * 9, "le chat et les chiens sont dans une maison " * 9
     learned = spark.createDataFrame([(1, english, "en"), (2, french, "fr"), (3, None, "de"), (4, "!!", "xx"), (None, "y", "en"), (5, "z", None)], "doc_id long, text string, lang string")
