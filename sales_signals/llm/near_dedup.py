@@ -31,7 +31,8 @@ at the threshold are missed only if they share no band, with a probability of
 
 Texts of one to four words are one shingle.  Documents without words (null,
 empty or blank) are a class each.  Rows without ``doc_id`` are in no class and
-are never dropped.  Wholly repeated rows are one document.
+are never dropped.  Rows with the same ``doc_id`` and text are one document, of
+which one row is kept.
 """
 
 from __future__ import annotations
@@ -267,7 +268,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
 
 def one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents without those that have a near duplicate with a smaller ``doc_id`` in their class."""
+    """One row of each document that has no near duplicate with a smaller ``doc_id`` in its class."""
     dropped = unused_name(docs, "dropped")
     later = near_duplicate_classes(docs, similarity).where("doc_id <> class_id").select(F.col("doc_id").alias(dropped))
-    return docs.join(later, F.col("doc_id") == F.col(dropped), "left_anti")
+    left = docs.join(later, F.col("doc_id") == F.col(dropped), "left_anti")
+    # Only rows whose id occurs again are compared by their texts.
+    again = docs.groupBy(F.col("doc_id").alias(dropped)).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(dropped)
+    same = F.col("doc_id") == F.col(dropped)
+    return left.join(again, same, "left_anti").union(left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))

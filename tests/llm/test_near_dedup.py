@@ -84,5 +84,5 @@ def test_odd_rows_and_clashing_columns(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, dropped string, class_id int")
     got = near_dedup.one_of_each(frame)
     assert got.columns == frame.columns
-    assert sorted((r.doc_id or 0) for r in got.collect()) == [0, 1, 1]
+    assert sorted((r.doc_id or 0) for r in got.collect()) == [0, 1]
     assert near_dedup.one_of_each(frame.limit(0)).count() == 0
