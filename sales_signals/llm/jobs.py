@@ -21,6 +21,7 @@ from sales_signals.llm import (
     piece_codec,
     quality_classifier,
     quality_rules,
+    sharding,
     substring_dedup,
     token_counts,
 )
@@ -90,3 +91,13 @@ def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
     return nearest_neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def deal_into_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and the slot of each document, with shards of nearly equal bytes and equal texts in one shard."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("same_text")
+    )
+    dealt = sharding.with_shards(docs, F.col("size"), F.col("same_text"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "place.shard", "place.slot", F.lit(None).cast("int").alias("grown_shard"))
