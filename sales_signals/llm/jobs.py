@@ -23,6 +23,7 @@ from sales_signals.llm import (
     quality_rules,
     sharding,
     substring_dedup,
+    token_alignment,
     token_counts,
 )
 from sales_signals.sources.tables import read_table
@@ -101,3 +102,9 @@ def deal_into_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
     dealt = sharding.with_shards(docs, F.col("size"), F.col("same_text"))
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "place.shard", "place.slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its links are in the corpus."""
+    vocabularies = token_alignment.Vocabularies.read(tokenizer_path("byte_bpe_50k.tiktoken"), tokenizer_path("piece_bpe_32k.model"))
+    return token_alignment.link_report(read_table(spark, folder, "documents"), vocabularies)
