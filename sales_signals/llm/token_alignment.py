@@ -164,7 +164,7 @@ def _ranges(text: str) -> Iterator[tuple[str, int, int]]:
         if np.searchsorted(gaps, cuts[-1], "right") < np.searchsorted(gaps, cut):  # without a gap, the range goes on
             cuts.append(cut)
     for low, high in zip(cuts, [*cuts[1:], len(data) + 1]):
-        before = int(np.searchsorted(gaps, low, "right")) - 1
+        before = int(np.searchsorted(gaps, low)) - 1
         after = int(np.searchsorted(gaps, high))
         start = int(gaps[before]) + 1 if before >= 0 else 0
         end = int(gaps[after]) if after < len(gaps) else len(data)
