@@ -6,17 +6,17 @@ dictionary in turn: the fewest bytes name its language, since its words and
 endings are found in that dictionary.  Long texts are compressed in blocks, so
 that the dictionary counts throughout the text and not only at its start.
 
-Only letters count; case is ignored, and so are further uses of a word, since
-they would compress to nothing in any language.  A text that is null or has no letter is
-``und``.  Ties go to the language whose name sorts first.
+Only letters count, and their case is ignored.  A text that is null or has no
+letter is ``und``.  Ties go to the language whose name sorts first.  A text of
+a few words may take the same bytes with every dictionary; it is rejected.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +29,32 @@ SAMPLE_DOCUMENTS, DICTIONARY_BYTES = 100, 1 << 17
 #: Bytes compressed at once.
 BLOCK_BYTES = 1 << 13
 #: A language is rejected if the next best needs less than this part more bytes.
-#: Of documents the dictionaries have not seen, 99% have a margin above 0.08;
-#: 95% of those whose language has no dictionary stay below 0.05.
+#: Of 3,358 documents the dictionaries had not seen, 99% had a margin above 0.08;
+#: 97% of those whose language had no dictionary stayed below 0.05.
 LEAST_MARGIN = 0.05
 LEVEL = 6
 UNKNOWN = "und"
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 def _letters(text: str | None) -> bytes:
-    return " ".join(dict.fromkeys(_LETTERS.findall((text or "").lower()))).encode()
+    return " ".join(_LETTERS.findall((text or "").lower())).encode()
+
+
+def _coders(dictionaries: list[bytes]) -> list[zstandard.ZstdCompressor]:
+    coders = []
+    for text in dictionaries:
+        content = zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        content.precompute_compress(level=LEVEL)
+        coders.append(zstandard.ZstdCompressor(dict_data=content, write_content_size=False, write_dict_id=False))
+    return coders
+
+
+def _sizes(letters: bytes, coders: list[zstandard.ZstdCompressor]) -> list[int]:
+    """Compressed size of a text with each dictionary."""
+    parts = [letters[i : i + BLOCK_BYTES] for i in range(0, len(letters), BLOCK_BYTES)]
+    return [sum(len(coder.compress(part)) for part in parts) for coder in coders]
 
 
 def language_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
@@ -73,18 +88,13 @@ def with_language(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
 
     @F.pandas_udf("lang string, score double, rejected boolean")
     def classify(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        coders = []
-        for name in names:
-            content = zstandard.ZstdCompressionDict(dictionaries[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            content.precompute_compress(level=LEVEL)
-            coders.append(zstandard.ZstdCompressor(dict_data=content, write_content_size=False, write_dict_id=False))
+        coders = _coders([dictionaries[name] for name in names])
 
         def judge(text):
             letters = _letters(text)
             if not letters or not coders:
                 return UNKNOWN, 0.0, True
-            parts = [letters[i : i + BLOCK_BYTES] for i in range(0, len(letters), BLOCK_BYTES)]
-            sizes = [sum(len(coder.compress(part)) for part in parts) for coder in coders]
+            sizes = _sizes(letters, coders)
             best = min(range(len(names)), key=sizes.__getitem__)
             margin = min((s for i, s in enumerate(sizes) if i != best), default=2 * sizes[best]) - sizes[best]
             return names[best], margin / (margin + sizes[best] / 8), margin < LEAST_MARGIN * sizes[best]
@@ -92,4 +102,5 @@ def with_language(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
         for batch in texts:
             yield pd.DataFrame([judge(text) for text in batch], columns=["lang", "score", "rejected"])
 
-    return docs.withColumn(unused_name(docs, "language"), classify("text"))
+    # A filter on the result must not be moved below the function, which would then run twice.
+    return docs.withColumn(unused_name(docs, "language"), classify.asNondeterministic()("text"))

@@ -108,5 +108,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
         return pd.DataFrame([kept(*x) for x in zip(text, found)], columns=["text", "n_removed"])
 
-    joined = docs.join(found, F.col("doc_id") == F.col(f"{runs}_of"), "left").withColumn(runs, cut("text", runs))
+    # A filter on the result must not be moved below the function, which would then run twice.
+    joined = docs.join(found, F.col("doc_id") == F.col(f"{runs}_of"), "left").withColumn(runs, cut.asNondeterministic()("text", runs))
     return joined.select(*[F.col(f"{runs}.text").alias(c) if c == "text" else c for c in docs.columns], F.col(f"{runs}.n_removed").alias(removed))

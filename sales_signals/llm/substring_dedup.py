@@ -188,4 +188,5 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     found = repeated_runs(docs, window).select(F.col("doc_id").alias(f"{runs}_of"), F.col("runs").alias(runs))
     joined = docs.join(found, F.col("doc_id") == F.col(f"{runs}_of"), "left")
-    return joined.withColumn(cut, cut_text("text", runs)).select(*docs.columns, cut)
+    # A filter on the result must not be moved below the function, which would then run twice.
+    return joined.withColumn(cut, cut_text.asNondeterministic()("text", runs)).select(*docs.columns, cut)

@@ -36,11 +36,18 @@ def test_odd_texts_and_clashing_columns(spark):
     learned = spark.createDataFrame([(1, english, "en"), (2, french, "fr"), (3, None, "de"), (4, "!!", "xx"), (None, "y", "en"), (5, "z", None)], "doc_id long, text string, lang string")
     dictionaries = language_id.language_dictionaries(learned)
     assert set(dictionaries) == {"en", "fr"}
-    rows = [(1, None), (2, ""), (3, "123 !?"), (4, "THE DOG and the cat"), (5, "les chiens et le chat " * 30_000), (None, "les chiens sont dans une maison")]
+    rows = [(1, None), (2, ""), (3, "123 !?"), (4, "THE DOG and the cat were with them"), (6, "of it"), (7, "½ ² Ⅷ"), (5, "les chiens et le chat " * 30_000), (None, "les chiens sont dans une maison")]
     frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as Language")
     told = language_id.with_language(frame, dictionaries)
     assert told.columns == ["doc_id", "text", "Language", "language_"]
     got = {r.doc_id: r.language_ for r in told.collect()}
-    assert [got[i].lang for i in (1, 2, 3, 4, 5, None)] == ["und", "und", "und", "en", "fr", "fr"]
-    assert [got[i].rejected for i in (1, 2, 3, 4, 5)] == [True, True, True, False, False]
+    assert [got[i].lang for i in (1, 2, 3, 4, 5, 7, None)] == ["und", "und", "und", "en", "fr", "und", "fr"]
+    # Two short words take the same bytes with both dictionaries.
+    assert [got[i].rejected for i in (1, 2, 3, 4, 5, 6, 7)] == [True, True, True, False, False, True, True]
     assert {r.language_.lang for r in language_id.with_language(frame, {}).collect()} == {"und"}
+
+
+def test_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    assert language_id.language_dictionaries(docs) == {}
+    assert language_id.with_language(docs, {"en": b"the "}).collect() == []
