@@ -63,13 +63,15 @@ def _spell_hangul(col: Column) -> Column:
         )
         return F.when((at >= 0) & (at <= HANGUL_LAST - HANGUL_FIRST), parts).otherwise(char)
 
-    found = col.rlike(f"[{chr(HANGUL_FIRST)}-{chr(HANGUL_LAST)}]")
-    return F.when(found, F.array_join(F.transform(F.split(col, ""), spelled), "")).otherwise(col)
+    return F.array_join(F.transform(F.split(col, ""), spelled), "")
 
 
 def fold(col: Column) -> Column:
     """Decompose, drop combining marks and lower-case."""
-    return F.lower(F.regexp_replace(_spell_hangul(F.translate(col, _FOLD_FROM, _FOLD_TO)), MARKS_PATTERN, ""))
+    bare = F.translate(col, _FOLD_FROM, _FOLD_TO)
+    # Only one branch is computed for a text.
+    spelled = F.when(col.rlike(f"[{chr(HANGUL_FIRST)}-{chr(HANGUL_LAST)}]"), _spell_hangul(bare)).otherwise(bare)
+    return F.lower(F.regexp_replace(spelled, MARKS_PATTERN, ""))
 
 
 def fold_text(text: str) -> str:

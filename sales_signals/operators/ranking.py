@@ -94,3 +94,14 @@ SELECT a.ANO, a.MES, a.LINHA, a.QTD_VENDA, a.QTD_VENDA - b.QTD_VENDA AS runner_u
 FROM r a LEFT JOIN r b ON a.ANO = b.ANO AND a.MES = b.MES AND b.rn = 2
 WHERE a.rn = 1
 """
+
+# SQL over the stored marts: the lines of every month whose total equals the best of one month.
+LINES_AT_PERIOD_MAX = f"""
+SELECT mart.LINHA
+FROM STANDARDIZED.TABELA_4 AS mart
+JOIN (SELECT max(QTD_VENDA) AS most FROM STANDARDIZED.TABELA_4 WHERE ANO = '{YEAR}' AND MES = '{MONTH}') AS best
+  ON mart.QTD_VENDA = best.most
+"""
+
+# Reference SQL (DuckDB) for the answer to that query over the stored marts.
+STORED_LINES_AT_PERIOD_MAX_SQL = f"SELECT LINHA FROM ({ROWS_EQUAL_PERIOD_MAX_SQL}) r"

@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from sales_signals.operators import conform, feed, links, marts, mentions, ranking
-from sales_signals.sources.warehouse import Warehouse
+from sales_signals.sources.warehouse import REQUIRED, Warehouse
 
 RAW_BASE = "RAW.BASE"
 RAW_QUARANTINE = "RAW.QUARANTINE"
@@ -104,6 +105,29 @@ def ingest_to_raw(wh: Warehouse, pages: DataFrame, workbook_files: DataFrame,
     return IngestResult(version, rejected, missing)
 
 
+def set_up_tables(wh: Warehouse, declared: dict[str, StructType] | None = None) -> DataFrame:
+    """Create declared tables that are missing, without rows, and describe all of them as stored.
+
+    One row for each column: ``table_name``, ``position`` from 1,
+    ``column_name``, ``data_type``, whether a value is ``required``, and the
+    table's number of ``rows``.  Tables that exist keep their rows.
+    """
+    wh.create_layers()
+    described = []
+    for name, schema in (declared or {RAW_BASE: RAW_BASE_SCHEMA, CURATED_FINAL: FINAL_SCHEMA}).items():
+        wh.create_table(name, schema)
+        table = wh.read(name)
+        columns = [
+            F.struct(
+                F.lit(name).alias("table_name"), F.lit(i).alias("position"), F.lit(column.name).alias("column_name"),
+                F.lit(column.dataType.simpleString().upper()).alias("data_type"), F.lit(column.metadata.get(REQUIRED, False)).alias("required"),
+            )
+            for i, column in enumerate(table.schema, 1)
+        ]
+        described.append(table.agg(F.count("*").alias("rows")).select(F.explode(F.array(*columns)).alias("column"), "rows").select("column.*", "rows"))
+    return reduce(DataFrame.unionByName, described)
+
+
 def build_sales_marts(wh: Warehouse) -> dict[str, int] | None:
     """Replace the four marts from ``RAW.BASE``; None (and nothing touched)
     when ``RAW.BASE`` does not exist.

@@ -8,10 +8,11 @@ themselves only see DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from sales_signals.operators import (
     approx,
     conform,
@@ -28,10 +29,11 @@ from sales_signals.operators import (
     tagger,
     trends,
 )
-from sales_signals.plans import flow
+from sales_signals.plans import flow, incremental, workbook_load
 from sales_signals.plans.checkpoints import ensure_checkpoint_dir
 from sales_signals.streaming import jobs
 from sales_signals.sources import tables
+from sales_signals.sources.stored_sql import query_tables
 from sales_signals.sources.warehouse import Warehouse, warehouse_root
 
 
@@ -252,6 +254,45 @@ def ingest_workbooks_to_raw(spark: SparkSession, folder: str, warehouse: str | N
     return wh.read(flow.RAW_BASE)
 
 
+def scan_workbooks(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load the yearly workbook files themselves into RAW.BASE; returns the loaded rows with their workbook."""
+    wh = _job_warehouse(spark, "workbooks", warehouse)
+    return workbook_load.load_workbooks(wh, tables.read_table(spark, folder, "raw_workbooks"))
+
+
+def _stored_marts(spark: SparkSession, folder: str, job: str, warehouse: str | None) -> Warehouse:
+    """A warehouse holding the conformed sales and the four marts."""
+    wh = _job_warehouse(spark, job, warehouse)
+    wh.create_layers()
+    wh.write(_sales(spark, folder).select(*conform.SALES_COLUMNS), flow.RAW_BASE, schema=flow.RAW_BASE_SCHEMA)
+    flow.build_sales_marts(wh)
+    return wh
+
+
+def query_stored_tables(spark: SparkSession, folder: str, warehouse: str | None = None,
+                        statement: str = ranking.LINES_AT_PERIOD_MAX, max_results: int | None = None) -> DataFrame:
+    """Store the sales and their marts, and answer a SQL query that names them."""
+    return query_tables(_stored_marts(spark, folder, "query", warehouse), statement, max_results)
+
+
+def create_empty_table(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Set up the declared tables beside a loaded RAW.BASE and describe them as stored."""
+    wh = _job_warehouse(spark, "setup", warehouse)
+    wh.create_layers()
+    if not wh.exists(flow.RAW_BASE):
+        wh.write(_sales(spark, folder).select(*conform.SALES_COLUMNS), flow.RAW_BASE, schema=flow.RAW_BASE_SCHEMA)
+    return flow.set_up_tables(wh)
+
+
+def incremental_sales_refresh(spark: SparkSession, folder: str, warehouse: str | None = None,
+                              cutoff: str = "2020-01-01T00:00:00Z") -> DataFrame:
+    """Load the files modified before ``cutoff``, then whatever is new or changed; returns what the second load did."""
+    wh = _job_warehouse(spark, "refresh", warehouse)
+    rows, files = tables.sheet_rows(spark, folder), tables.workbook_files(spark, folder)
+    incremental.refresh_sales(wh, rows, files.where(F.col("modified_at") < F.lit(cutoff).cast("timestamp")))
+    return incremental.refresh_sales(wh, rows, files)
+
+
 def load_table_replace(spark: SparkSession, folder: str, warehouse: str | None = None,
                        mode: str = "replace") -> DataFrame:
     """Write the conformed sales twice to RAW.BASE in ``mode`` and read it back."""
@@ -266,11 +307,7 @@ def load_table_replace(spark: SparkSession, folder: str, warehouse: str | None =
 def build_sales_marts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Store the conformed sales as RAW.BASE, run the mart job and return
     the four stored marts stacked."""
-    wh = _job_warehouse(spark, "marts", warehouse)
-    wh.create_layers()
-    wh.write(_sales(spark, folder).select(*conform.SALES_COLUMNS), flow.RAW_BASE,
-             schema=flow.RAW_BASE_SCHEMA)
-    flow.build_sales_marts(wh)
+    wh = _stored_marts(spark, folder, "marts", warehouse)
     return marts.stacked_marts(flow.read_marts(wh))
 
 

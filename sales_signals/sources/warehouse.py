@@ -18,16 +18,17 @@ assumed.
 from __future__ import annotations
 
 import tempfile
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType
 
 LAYERS = ("RAW", "STANDARDIZED", "CURATED")
 WAREHOUSE_SETTING = "spark.sales_signals.warehouse"
 MARKER = "_COMMITTED"
 MODES = ("replace", "append", "fail")
+#: Column metadata, kept in the Parquet files, that tells whether a value is required.
+REQUIRED = "required"
 
 
 class TableExistsError(RuntimeError):
@@ -132,7 +133,35 @@ class Warehouse:
         df = reader.parquet(*paths).drop("seg")
         return df if schema is None else df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
+    def tables(self) -> list[str]:
+        """Names of all stored tables, such as ``RAW.BASE``."""
+        found = []
+        for layer in LAYERS:
+            for entry in self._fs.globStatus(self._Path(f"{self.root}/{layer}/*")) or []:
+                name = f"{layer}.{entry.getPath().getName()}"
+                if self.exists(name):
+                    found.append(name)
+        return sorted(found)
+
     # -- writes --------------------------------------------------------
+    def create_table(self, name: str, schema: StructType) -> bool:
+        """Store an empty table with the declared columns; False, changing nothing, if it exists."""
+        if self.exists(name):
+            return False
+        self.write(self.spark.createDataFrame([], schema), name, mode="fail", schema=schema)
+        return True
+
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: str) -> None:
+        """Replace the partitions of which ``df`` has rows, in place; all others keep their files.
+
+        The table must have been written whole with that partition column.
+        Spark puts the new files in place when all are written, so a failed
+        job leaves the table as it was.
+        """
+        version = self._current_version(name)
+        (segment,) = self._segments(name, version)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(segment)
+
     def write(self, df: DataFrame, name: str, mode: str = "replace",
               schema: StructType | None = None, partition_by: list[str] | None = None,
               tag: str | None = None) -> int:
@@ -179,20 +208,30 @@ class Warehouse:
         return version
 
 
-def conform_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the schema's columns, cast to its types; nulls in
-    non-nullable columns raise inside the job."""
+def _typed(column: Column, given: DataType, declared: DataType) -> Column:
+    """A value in its declared type; a whole number that has a fraction or is too large stops the job."""
+    if not isinstance(declared, IntegralType) or isinstance(given, IntegralType) and given.jsonValue() == declared.jsonValue():
+        return column.cast(declared)
+    exact = column.try_cast("decimal(38, 15)") if isinstance(given, (FractionalType, StringType)) else column
+    whole = exact.try_cast(declared)
+    lost = column.isNotNull() & (whole.isNull() | (whole != exact))
+    return F.when(lost, F.raise_error(F.concat(F.lit("not a whole number of the declared type: "), column.cast("string")))).otherwise(whole)
+
+
+def conform_to_schema(df: DataFrame, schema: StructType, *extra: str) -> DataFrame:
+    """Select the schema's columns, in its types, and any ``extra`` ones.
+
+    Nulls in required columns, and numbers that a whole-number column can't
+    hold, raise inside the job.
+    """
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"missing required columns: {missing}")
     cols = []
     for f in schema.fields:
-        c = F.col(f.name).cast(f.dataType)
+        c = _typed(F.col(f.name), df.schema[f.name].dataType, f.dataType)
         if not f.nullable:
             c = F.when(c.isNull(), F.raise_error(F.lit(f"null in required column {f.name}"))).otherwise(c)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+        # Parquet columns are read back as nullable, so the declaration says itself which are required.
+        cols.append(c.alias(f.name, metadata={REQUIRED: not f.nullable}))
+    return df.select(*cols, *extra)
