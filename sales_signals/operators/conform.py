@@ -73,7 +73,8 @@ def in_scope_rows(
     sheet and row number are exact copies, so de-duplicating whole rows
     keeps one per (file_id, row_num); keyed on every column it plans as a
     hash aggregation that folds copies map-side, where keeping one row per
-    key with string payloads would need a sort.
+    key with string payloads would need a sort.  On a stream only the keys
+    are remembered.
     """
     files = first_sheets(workbook_files, pattern)
     rows = sheet_rows.join(
@@ -81,7 +82,7 @@ def in_scope_rows(
         (sheet_rows["file_id"] == files["file_id"]) & (sheet_rows["sheet"] == files["first_sheet"]),
         "inner",
     ).select(sheet_rows["file_id"], "row_num", *SALES_COLUMNS, "date_system")
-    return rows.distinct()
+    return rows.dropDuplicates(["file_id", "row_num"]) if rows.isStreaming else rows.distinct()
 
 
 def classified_rows(

@@ -62,12 +62,11 @@ def latest_user_profiles(users: DataFrame) -> DataFrame:
     )
 
 
-def merge_profiles(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Combine two profile tables (user_id, name, username, first_seen,
-    last_seen) into one.  The combination is associative, commutative and
+def merge_profiles(profiles: DataFrame) -> DataFrame:
+    """Combine profiles (user_id, name, username, first_seen, last_seen) into
+    one for each account.  The combination is associative, commutative and
     idempotent, so batches may be merged in any order, or twice."""
-    both = current.unionByName(updates)
-    merged = both.groupBy("user_id").agg(
+    merged = profiles.groupBy("user_id").agg(
         F.max_by(F.struct("name", "username"), F.struct("last_seen", "username")).alias("u"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sales_signals.functions.cells import month_text, year_text
 from sales_signals.operators.conform import CONFORM_SALES_SQL
 from sales_signals.operators.marts import (
     SALES_BY_BRAND_LINE_SQL,
@@ -44,6 +45,28 @@ def line_month_over_month(line_month: DataFrame) -> DataFrame:
     )
 
 
+def trend_alerts(line_month: DataFrame, drop_percent: int = 30) -> DataFrame:
+    """Lines whose monthly sales stopped or fell sharply against the month before.
+
+    A month is judged if the calendar month before it has a total above 0 and
+    some line has sales in it or later; without a row of its own it counts as
+    0.  Rule ``stopped``: 0 or less is left; ``drop``: at least
+    ``drop_percent`` of the month before are gone.
+    """
+    months = line_month.withColumn("idx", month_index())
+    latest = F.broadcast(months.agg(F.max("idx").alias("latest")))  # one row
+    after = F.lead(F.struct("idx", "QTD_VENDA")).over(Window.partitionBy("LINHA").orderBy("idx"))
+    total = F.when(F.col("after.idx") == F.col("idx") + 1, F.col("after.QTD_VENDA")).otherwise(F.lit(0).cast("bigint"))
+    month = F.add_months(F.make_date(F.col("ANO").cast("int"), F.col("MES").cast("int"), F.lit(1)), 1)
+    judged = months.withColumn("after", after).join(latest, F.col("idx") < F.col("latest")).where("QTD_VENDA > 0").select(
+        "LINHA", year_text(month).alias("ANO"), month_text(month).alias("MES"), total.alias("QTD_VENDA"), F.col("QTD_VENDA").alias("prev_qtd")
+    )
+    wide = lambda name: F.col(name).cast("decimal(38, 0)")
+    fallen = (wide("prev_qtd") - wide("QTD_VENDA")) * 100 >= wide("prev_qtd") * drop_percent
+    rule = F.when(F.col("QTD_VENDA") <= 0, "stopped").when(fallen, "drop")
+    return judged.select("LINHA", "ANO", "MES", rule.alias("rule"), "QTD_VENDA", "prev_qtd").where("rule is not null")
+
+
 def brand_year_over_year(sales: DataFrame) -> DataFrame:
     yearly = total_by(with_period(sales).select("MARCA", "ANO", "QTD_VENDA"), ["MARCA", "ANO"])
     cur = yearly.withColumn("y", F.col("ANO").cast("int"))

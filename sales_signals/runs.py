@@ -30,7 +30,7 @@ from sales_signals.operators import (
     trends,
 )
 from sales_signals.plans import flow, incremental, workbook_load
-from sales_signals.plans.checkpoints import ensure_checkpoint_dir
+from sales_signals.plans.upsert import PROFILES, upsert_profiles
 from sales_signals.streaming import jobs
 from sales_signals.sources import tables
 from sales_signals.sources.stored_sql import query_tables
@@ -114,8 +114,12 @@ def dedupe_posts(spark: SparkSession, folder: str) -> DataFrame:
     return _posts(spark, folder)
 
 
-def latest_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.latest_user_profiles(tables.social_users(spark, folder))
+def latest_user_profiles(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Merge the observations into the stored profiles and return those."""
+    wh = _job_warehouse(spark, "profiles", warehouse)
+    wh.create_layers()
+    upsert_profiles(wh, tables.social_users(spark, folder))
+    return wh.read(PROFILES).drop("bucket")
 
 
 def search_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,10 +425,10 @@ def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream_setup(spark: SparkSession, job: str, warehouse: str | None) -> tuple[Warehouse, str]:
+    """The job's warehouse, and its checkpoint there: another run on the same warehouse goes on where this one ends."""
     wh = _job_warehouse(spark, job, warehouse)
     wh.create_layers()
-    checkpoint = f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{job}-{uuid.uuid4().hex[:12]}"
-    return wh, checkpoint
+    return wh, f"{wh.root}/_streams/{job}"
 
 
 def _finish(query) -> None:
@@ -434,13 +438,20 @@ def _finish(query) -> None:
 
 
 def stream_conform_sheet_rows(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Stream the workbook rows through conforming into the raw stream table."""
+    """Stream the workbook rows through conforming into RAW.BASE."""
     wh, checkpoint = _stream_setup(spark, "stream-conform", warehouse)
-    output = f"{wh.root}/RAW/BASE_STREAM"
     rows = jobs.table_stream(spark, tables.table_path(folder, "sheet_rows"))
-    _finish(jobs.conform_sheet_rows_stream(rows, tables.workbook_files(spark, folder), output, checkpoint,
+    _finish(jobs.conform_sheet_rows_stream(rows, tables.workbook_files(spark, folder), wh, checkpoint,
                                            available_now=True))
-    return jobs.read_conformed(spark, output)
+    return jobs.read_conformed(wh)
+
+
+def sales_trend_alerts(spark: SparkSession, folder: str, warehouse: str | None = None, drop_percent: int = 30) -> DataFrame:
+    """Stream the workbook rows and return the alerts that stand at the end."""
+    wh, checkpoint = _stream_setup(spark, "trend-alerts", warehouse)
+    rows = jobs.table_stream(spark, tables.table_path(folder, "sheet_rows"))
+    _finish(jobs.trend_alerts_stream(rows, tables.workbook_files(spark, folder), wh, checkpoint, drop_percent, available_now=True))
+    return wh.read(jobs.TREND_ALERTS)
 
 
 def stream_line_month_totals(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -473,14 +484,14 @@ def stream_archive_posts(spark: SparkSession, folder: str, warehouse: str | None
     wh, checkpoint = _stream_setup(spark, "stream-archive", warehouse)
     posts = jobs.table_stream(spark, tables.table_path(folder, "social_posts"))
     _finish(jobs.archive_posts_stream(posts, wh, checkpoint, available_now=True))
-    return jobs.read_archive(wh)
+    return wh.read(jobs.POST_ARCHIVE)
 
 
 def stream_profile_upsert(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     wh, checkpoint = _stream_setup(spark, "stream-profiles", warehouse)
     users = jobs.table_stream(spark, tables.table_path(folder, "social_users"))
     _finish(jobs.profile_upsert_stream(users, wh, checkpoint, available_now=True))
-    return wh.read(jobs.PROFILES)
+    return wh.read(PROFILES).drop("bucket")
 
 
 def stream_rules_alerts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

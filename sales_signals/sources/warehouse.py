@@ -129,7 +129,8 @@ class Warehouse:
         if v is None:
             raise FileNotFoundError(f"table {name} does not exist")
         paths = self._segments(name, v)
-        reader = self.spark.read.option("basePath", f"{self.table_path(name)}/v={v}")
+        # Segments may have been appended with further columns.
+        reader = self.spark.read.options(basePath=f"{self.table_path(name)}/v={v}", mergeSchema=len(paths) > 1)
         df = reader.parquet(*paths).drop("seg")
         return df if schema is None else df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 

@@ -7,9 +7,10 @@ a restarted query resumes where it stopped:
 
 * append-only outputs use the Parquet file sink, whose commit log makes
   every batch land exactly once;
-* tables that are updated in place are rewritten per batch through
-  ``foreachBatch`` into the warehouse, with the batch id recorded in the
-  commit marker so a replayed batch is recognized and skipped.
+* tables that are updated in place are written per batch through
+  ``foreachBatch`` into the warehouse; either the batch id is recorded in the
+  commit marker, so a replayed batch is recognized and skipped, or the merge
+  gives the same result when repeated.
 
 Duplicates arriving in different batches are removed with streaming
 ``dropDuplicates`` (state in the checkpoint; the RocksDB state store keeps
@@ -24,15 +25,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from sales_signals.functions.timecols import utc_date, utc_hour_start
-from sales_signals.operators import conform, marts
-from sales_signals.operators.feed import merge_profiles
-from sales_signals.operators.mentions import match_lines, post_words, search_terms
-from sales_signals.plans.flow import MART_TABLES, mart_schema
-from sales_signals.sources.warehouse import Warehouse
+from sales_signals.operators import conform, marts, trends
+from sales_signals.operators.mentions import LANGUAGE, match_lines, post_words, search_terms
+from sales_signals.plans.checkpoints import stored
+from sales_signals.plans.flow import MART_TABLES, RAW_BASE, RAW_BASE_SCHEMA, RAW_QUARANTINE, mart_schema
+from sales_signals.plans.upsert import upsert, upsert_profiles
+from sales_signals.sources.warehouse import Warehouse, conform_to_schema
 
 MENTIONS_HOURLY = "CURATED.MENTIONS_HOURLY"
 POST_ARCHIVE = "RAW.POST_ARCHIVE"
-PROFILES = "CURATED.PROFILES"
+TREND_ALERTS = "CURATED.TREND_ALERTS"
 # Quantities above this on one sale row raise an alert.
 LARGE_QUANTITY = 10_000
 
@@ -41,13 +43,6 @@ HOURLY_SCHEMA = StructType([
     StructField("window_start", TimestampType(), False),
     StructField("posts", LongType(), False),
 ])
-PROFILE_SCHEMA = StructType([
-    StructField("user_id", StringType(), False),
-    StructField("name", StringType(), True),
-    StructField("username", StringType(), True),
-    StructField("first_seen", TimestampType(), False),
-    StructField("last_seen", TimestampType(), False),
-])
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -78,33 +73,49 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 # -- workbook rows ---------------------------------------------------------
 
-def conform_sheet_rows_stream(rows: DataFrame, workbook_files: DataFrame, output: str,
+def conform_sheet_rows_stream(rows: DataFrame, workbook_files: DataFrame, wh: Warehouse,
                               checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Conform streamed workbook rows and append them to ``output``.
+    """Conform streamed workbook rows and append the valid ones to ``RAW.BASE``.
 
-    Valid rows land under ``status=valid``, rejected ones under
-    ``status=rejected`` with their failing column; a copy of a
-    (file_id, row_num) seen in an earlier batch is dropped.
+    Rejected rows are appended to ``RAW.QUARANTINE`` with their failing
+    column; a copy of a (file_id, row_num) seen in an earlier batch is
+    dropped.
     """
     classified = conform.classified_rows(rows, workbook_files)
-    ok = F.col("failed_column").isNull()
-    out = classified.select(
-        "file_id",
-        "row_num",
-        *[F.when(ok, F.col(f"{c}__typed")).alias(c) for c in conform.SALES_COLUMNS],
-        F.when(ok, "valid").otherwise("rejected").alias("status"),
-        "failed_column",
-        conform.failed_raw_value().alias("raw_value"),
-    )
-    writer = out.writeStream.format("parquet").partitionBy("status").outputMode("append")
-    return _run(writer.option("path", output), checkpoint, available_now)
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        tag = f"conform-{batch_id}"
+        batch = stored(batch)  # its rows are taken from the stream once
+        if not wh.has_tag(RAW_QUARANTINE, tag):
+            wh.write(conform.quarantined_from_classified(batch), RAW_QUARANTINE, mode="append", tag=tag)
+        if not wh.has_tag(RAW_BASE, tag):
+            valid = conform_to_schema(conform.conformed_from_classified(batch), RAW_BASE_SCHEMA, "file_id", "row_num")
+            wh.write(valid, RAW_BASE, mode="append", tag=tag)
 
-def read_conformed(spark: SparkSession, output: str) -> DataFrame:
-    """Valid rows appended by :func:`conform_sheet_rows_stream`."""
-    return spark.read.parquet(output).where(F.col("status") == "valid").select(
-        "file_id", "row_num", *conform.SALES_COLUMNS
-    )
+    wh.create_layers()
+    return _run(classified.writeStream.outputMode("append").foreachBatch(append), checkpoint, available_now)
+
+
+def read_conformed(wh: Warehouse) -> DataFrame:
+    """Rows that :func:`conform_sheet_rows_stream` appended, with their file and row number."""
+    return wh.read(RAW_BASE).where("file_id is not null").select("file_id", "row_num", *conform.SALES_COLUMNS)
+
+
+def trend_alerts_stream(rows: DataFrame, workbook_files: DataFrame, wh: Warehouse, checkpoint: str,
+                        drop_percent: int = 30, available_now: bool = False) -> StreamingQuery:
+    """Keep ``CURATED.TREND_ALERTS`` current as workbook rows stream in.
+
+    Each batch judges the running totals anew, so an alert that later rows
+    undo is withdrawn.
+    """
+    sales = conform.conformed_from_classified(conform.classified_rows(rows, workbook_files))
+    totals = marts.sales_by_line_month(sales)
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        wh.write(trends.trend_alerts(stored(batch), drop_percent), TREND_ALERTS)
+
+    wh.create_layers()
+    return _run(totals.writeStream.outputMode("complete").foreachBatch(judge), checkpoint, available_now)
 
 
 def line_month_totals_stream(rows: DataFrame, workbook_files: DataFrame, wh: Warehouse,
@@ -135,7 +146,7 @@ def mention_counts_hourly_stream(posts: DataFrame, lines: DataFrame, wh: Warehou
     Post ids are de-duplicated in state, matching is stateless, and the
     windows updated by a batch are merged into the stored table by key.
     """
-    unique = posts.dropDuplicates(["post_id"])
+    unique = posts.where((F.col("lang") == LANGUAGE) & F.col("text").isNotNull()).dropDuplicates(["post_id"])
     matched = match_lines(unique, search_terms(lines))
     counts = matched.groupBy("LINHA", utc_hour_start(F.col("created_at")).alias("window_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("posts")
@@ -172,36 +183,21 @@ def mention_counts_watermarked_stream(posts: DataFrame, lines: DataFrame, output
 
 def archive_posts_stream(posts: DataFrame, wh: Warehouse, checkpoint: str,
                          available_now: bool = False) -> StreamingQuery:
-    """Archive the feed by creation day, one row per post id.
+    """Archive the feed by creation day, one row per post id with its smallest observed_at.
 
-    Streaming state keeps per post its content and smallest observed_at; a
-    batch appends, partitioned by day, only the posts that are new or whose
-    first_seen moved earlier.  :func:`read_archive` keeps the earliest row
-    per post, so the archive reads as one row per id.
+    A batch rewrites only the days of its posts, so nothing is remembered
+    between batches.
     """
-    state = posts.groupBy("post_id").agg(
-        F.any_value(F.struct("author_id", "text", "lang", "created_at")).alias("p"),
-        F.min("observed_at").alias("first_seen"),
-    ).select("post_id", "p.*", "first_seen", utc_date(F.col("p.created_at")).alias("day"))
+    def one_per_post(rows: DataFrame) -> DataFrame:
+        kept = rows.groupBy("post_id").agg(F.min_by(F.struct("author_id", "text", "lang", "created_at", "first_seen", "day"), "first_seen").alias("p"))
+        return kept.select("post_id", "p.*")
 
-    def append(updated: DataFrame, batch_id: int) -> None:
-        tag = f"b{batch_id}"
-        if wh.has_tag(POST_ARCHIVE, tag):
-            return
-        if wh.exists(POST_ARCHIVE):
-            known = wh.read(POST_ARCHIVE).select("post_id", "day", "first_seen")
-            updated = updated.join(known, ["post_id", "day", "first_seen"], "left_anti")
-        wh.write(updated, POST_ARCHIVE, mode="append", partition_by=["day"], tag=tag)
+    def archive(batch: DataFrame, batch_id: int) -> None:
+        upsert(wh, POST_ARCHIVE, batch, "day", one_per_post)
 
     wh.create_layers()
-    return _run(state.writeStream.outputMode("update").foreachBatch(append), checkpoint, available_now)
-
-
-def read_archive(wh: Warehouse) -> DataFrame:
-    rows = wh.read(POST_ARCHIVE)
-    latest = rows.groupBy("post_id").agg(F.min_by(F.struct(*[c for c in rows.columns if c != "post_id"]),
-                                                   F.col("first_seen")).alias("r"))
-    return latest.select("post_id", "r.author_id", "r.text", "r.lang", "r.created_at", "r.first_seen", "r.day")
+    rows = posts.select("post_id", "author_id", "text", "lang", "created_at", F.col("observed_at").alias("first_seen"), utc_date(F.col("created_at")).alias("day"))
+    return _run(rows.writeStream.foreachBatch(archive), checkpoint, available_now)
 
 
 # -- user observations -----------------------------------------------------
@@ -213,21 +209,8 @@ def profile_upsert_stream(users: DataFrame, wh: Warehouse, checkpoint: str,
     The merge keeps the newest observation's name and handle and widens
     first/last seen; it is idempotent, so a replayed batch changes nothing.
     """
-    batch_profiles = users.select(
-        "user_id", "name", "username", F.col("observed_at").alias("first_seen"),
-        F.col("observed_at").alias("last_seen"),
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        tag = f"b{batch_id}"
-        if wh.has_tag(PROFILES, tag):
-            return
-        current = wh.read(PROFILES) if wh.exists(PROFILES) else batch.limit(0)
-        merged = merge_profiles(current, batch)
-        wh.write(merged, PROFILES, schema=PROFILE_SCHEMA, tag=tag)
-
     wh.create_layers()
-    return _run(batch_profiles.writeStream.foreachBatch(upsert), checkpoint, available_now)
+    return _run(users.writeStream.foreachBatch(lambda batch, batch_id: upsert_profiles(wh, batch)), checkpoint, available_now)
 
 
 # -- alerts ----------------------------------------------------------------
@@ -274,7 +257,7 @@ def rules_alerts_stream(rows: DataFrame, workbook_files: DataFrame, posts: DataF
         F.explode(F.filter(sale_rules, lambda a: a.isNotNull())).alias("a"),
     ).select(F.lit("sales").alias("source"), "a.rule", "key", "event_time", "a.detail")
 
-    company = post_words(posts.dropDuplicates(["post_id", "observed_at"]))
+    company = post_words(posts).dropDuplicates(["post_id"])
     post_rules = F.array(
         alert(F.col("author_id").isNull(), "null_author", F.lit(None)),
         alert(F.col("observed_at") < F.col("created_at"), "observed_before_created", F.col("observed_at")),
