@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sales_signals.functions.text import fold_text
+from sales_signals.functions.text import fold_text, folded_words
 from sales_signals.operators.mentions import COMPANY_KEYWORD, company_feed, match_lines, post_words, search_terms
 
 
@@ -130,3 +130,44 @@ def post_line_tagger(posts: DataFrame, lines: DataFrame) -> DataFrame:
         "post_id", "LINHA", F.lit("word_model").alias("method"), F.col("log_score").alias("strength")
     )
     return named.unionByName(modelled)
+
+
+def naming_posts(posts: DataFrame, lines: DataFrame) -> DataFrame:
+    """(post_id, LINHA) for each line of which a post holds every word; ``posts`` has ``post_id`` and ``words``."""
+    names = lines.select("LINHA", folded_words(F.col("LINHA")).alias("name")).where(F.size("name") > 0).withColumn("word", F.get("name", F.lit(0)))
+    held = posts.select("*", F.explode("words").alias("word")).join(names, "word")
+    return held.where(F.forall("name", lambda word: F.array_contains("words", word))).select("post_id", "LINHA")
+
+
+def majority(labels: F.Column) -> F.Column:
+    """The value that more than half of the non-null entries have, else null."""
+    given = F.filter(labels, lambda label: label.isNotNull())
+    votes = lambda label: F.size(F.filter(given, lambda other: other == label))
+    return F.get(F.filter(F.array_distinct(given), lambda label: votes(label) * 2 > F.size(given)), F.lit(0))
+
+
+def tags_against_labels(posts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Tags of posts that name no line, beside the line most of their human readers chose.
+
+    ``posts`` holds ``post_id``, ``text`` and ``labels``, a list of what each
+    reader chose.  The word model learns from the posts that name a line and
+    never sees the labels.  A post without a known word gets the line named
+    most often.
+    """
+    worded = posts.where("text is not null").select("post_id", "labels", folded_words(F.col("text")).alias("words"))
+    named = naming_posts(worded, lines)
+    word_counts, line_stats = train(named.join(worded, "post_id"))
+    judged = worded.withColumn("label", majority(F.col("labels"))).where("label is not null").join(named, "post_id", "left_anti")
+    tags = tag_posts(judged, word_counts, line_stats).select("post_id", F.col("LINHA").alias("tag"))
+    # One row each: the usual line, and the first by name if no post names one.
+    usual = line_stats.agg(F.max_by("LINHA", F.struct("prior", "LINHA")).alias("usual"))
+    first = lines.agg(F.min("LINHA").alias("first"))
+    told = judged.join(tags, "post_id", "left").join(F.broadcast(usual.join(first)))
+    readers = F.size(F.filter("labels", lambda label: label.isNotNull())).cast("long")
+    tag = F.coalesce("tag", "usual", "first")
+    return told.select("post_id", "label", readers.alias("readers"), tag.alias("tag"), (tag == F.col("label")).alias("correct"))
+
+
+def correct_shares(tagged: DataFrame) -> DataFrame:
+    """Posts and the share of correct tags for each label, and overall where ``label`` is null."""
+    return tagged.rollup("label").agg(F.count("*").alias("posts"), F.avg(F.col("correct").cast("int")).alias("share"))

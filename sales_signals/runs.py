@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from sales_signals.operators import (
     approx,
+    catalogue,
     conform,
+    coverage,
     feed,
     forecast,
     links,
@@ -30,6 +32,7 @@ from sales_signals.operators import (
     trends,
 )
 from sales_signals.plans import flow, incremental, workbook_load
+from sales_signals.plans.checkpoints import stored
 from sales_signals.plans.upsert import PROFILES, upsert_profiles
 from sales_signals.streaming import jobs
 from sales_signals.sources import tables
@@ -408,6 +411,10 @@ def response_audit(spark: SparkSession, folder: str) -> DataFrame:
     return responses.response_audit(tables.search_responses(spark, folder))
 
 
+def search_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.search_coverage_audit(tables.search_responses(spark, folder), tables.social_posts(spark, folder))
+
+
 def responses_to_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return responses.responses_to_mentions(tables.search_responses(spark, folder))
 
@@ -519,3 +526,18 @@ def line_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_line_tagger(spark: SparkSession, folder: str) -> DataFrame:
     return tagger.post_line_tagger(tables.social_posts(spark, folder), tables.line_names(spark, folder))
+
+
+def post_line_tagger_labels(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Tags beside human labels; the shares of correct ones are stored as CURATED.TAGGER_SHARES."""
+    wh = _job_warehouse(spark, "tagger", warehouse)
+    tagged = stored(tagger.tags_against_labels(tables.read_table(spark, folder, "labelled_posts"), tables.line_names(spark, folder)))
+    wh.write(tagger.correct_shares(tagged), "CURATED.TAGGER_SHARES")
+    return tagged
+
+
+def profile_tables(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Describe every column of every input table, and store that as CURATED.CATALOGUE."""
+    wh = _job_warehouse(spark, "profile", warehouse)
+    wh.write(catalogue.profile_tables({name: tables.read_table(spark, folder, name) for name in tables.INPUT_TABLES}), "CURATED.CATALOGUE")
+    return wh.read("CURATED.CATALOGUE")

@@ -8,6 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+INPUT_TABLES = [
+    "brand_names", "line_names", "listing_pages", "workbook_files", "sheet_rows", "social_users", "social_posts",
+    "search_responses", "post_links", "labelled_posts", "raw_workbooks",
+]
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
