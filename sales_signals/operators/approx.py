@@ -2,11 +2,10 @@
 
 * distinct authors: HyperLogLog++ (``approx_count_distinct``) per group;
 * quantity percentiles: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy-hitter hashtags: Misra-Gries summaries built per Arrow batch on the
-  executors and added up with a partial aggregation.  Each summary
-  underestimates a count by at most (batch items)/(k+1); choosing k per
-  batch from its items per post keeps the total error under a fixed share
-  of the number of posts, and no estimate ever exceeds the true count.
+* heavy-hitter hashtags: each task counts its posts' tags and keeps lowering
+  the counts, so that rare tags are forgotten (lossy counting); the tasks'
+  counts are added up.  The total error stays under a fixed share of the
+  number of posts, and no estimate ever exceeds the true count.
 """
 
 from __future__ import annotations
@@ -18,10 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sales_signals.functions.text import fold
 from sales_signals.functions.timecols import utc_month
 from sales_signals.operators.mentions import company_feed, post_words
-from sales_signals.operators.social import HASHTAG, line_matches
+from sales_signals.operators.social import folded_hashtags, line_matches
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -48,32 +46,28 @@ def approx_quantity_percentiles_by_line(sales: DataFrame) -> DataFrame:
     )
 
 
-def misra_gries(tags: pd.Series, posts: int, error: float) -> pd.DataFrame:
-    """Misra-Gries summary of one batch of per-post distinct tag lists.
+def heavy_tags(batches: Iterator[pd.Series], error: float) -> Iterator[tuple[pd.Series, int]]:
+    """Counts of the frequent tags of a task's posts, given as lists of distinct tags, and how many posts there were.
 
-    With m tag uses over ``posts`` posts and k = ceil(m / (error x posts))
-    counters, every count is underestimated by at most m/(k+1), which is
-    below ``error`` x posts.  Reducing exact batch counts by the (k+1)-th
-    largest count gives the same summary as streaming the batch.
+    After each batch all counts fall by ``error`` times its posts, and tags
+    without a count are forgotten.  So no count is more than ``error`` times
+    all posts too low, none is too high, and the tags remembered are bounded
+    by the tags of a post and the logarithm of the posts.
     """
-    counts = tags.explode().dropna().value_counts()
-    m = int(counts.sum())
-    if m == 0 or posts == 0:
-        return pd.DataFrame({"tag": pd.Series([], dtype="object"), "count": pd.Series([], dtype="int64")})
-    k = max(1, math.ceil(m / (error * posts)))
-    if len(counts) > k:
-        cut = int(counts.iloc[k])
-        counts = counts[counts > cut] - cut
-    return pd.DataFrame({"tag": counts.index.astype(object), "count": counts.values.astype("int64")})
+    counts, posts, taken = pd.Series(dtype="int64"), 0, 0
+    for tags in batches:
+        counts = counts.add(tags.explode().dropna().value_counts(), fill_value=0).astype("int64")
+        posts += len(tags)
+        due = math.floor(error * posts) - taken
+        taken += due
+        counts = counts[counts > due] - due
+    yield counts, posts
 
 
 def _summaries(error: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            summary = misra_gries(batch["tags"], len(batch), error)
-            summary["posts"] = 0
-            yield summary
-            yield pd.DataFrame({"tag": [None], "count": [0], "posts": [len(batch)]})
+        for counts, posts in heavy_tags((batch["tags"] for batch in batches), error):
+            yield pd.DataFrame({"tag": [*counts.index, None], "count": [*counts, 0], "posts": [0] * len(counts) + [posts]})
 
     return run
 
@@ -87,7 +81,7 @@ def approx_top_hashtags(posts: DataFrame, support: float = HEAVY_SUPPORT, error:
     if lang is not None:
         kw["lang"] = lang
     candidates = post_words(company_feed(posts, **kw), **kw).select(
-        F.array_distinct(F.regexp_extract_all(fold(F.col("text")), F.lit(HASHTAG), 1)).alias("tags")
+        F.array_distinct(folded_hashtags(F.col("text"))).alias("tags")
     )
     summaries = candidates.mapInPandas(_summaries(error), "tag string, count long, posts long")
     totals = summaries.groupBy("tag").agg(F.sum("count").alias("est"), F.sum("posts").alias("posts"))

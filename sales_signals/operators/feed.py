@@ -15,15 +15,16 @@ POST_COLUMNS = ["post_id", "author_id", "text", "lang", "created_at", "edit_hist
 USER_COLUMNS = ["user_id", "name", "username", "observed_at"]
 
 
-def dedupe_posts(posts: DataFrame) -> DataFrame:
+def dedupe_posts(posts: DataFrame, *extra: str) -> DataFrame:
     """One row per post_id: the copy with the latest observed_at, with how
-    many rows and how many distinct observation times the id had.
+    many rows and how many distinct observation times the id had.  Further
+    columns of that copy are kept if named in ``extra``.
 
     Two partial aggregations: first per (post_id, observed_at), which folds
     exact copies map-side, then per post_id.  A post observed millions of
     times still sends one partial row per task and key to the shuffle.
     """
-    cols = [c for c in POST_COLUMNS if c not in ("post_id", "observed_at")]
+    cols = [*(c for c in POST_COLUMNS if c not in ("post_id", "observed_at")), *extra]
     per_time = posts.groupBy("post_id", "observed_at").agg(
         F.any_value(F.struct(*cols)).alias("p"),
         F.count(F.lit(1)).alias("copies"),

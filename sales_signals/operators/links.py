@@ -23,11 +23,11 @@ from sales_signals.operators.conform import YEARLY_WORKBOOK
 
 # Comments and script elements, whichever starts first; an unclosed one runs to the end of the page.
 HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>.*?(?:</script\s*>|\z)"
-# An anchor start tag: "<a" then attributes, whose values may be quoted.
+# An anchor start tag: "<a" then attributes.  A quote only counts where a value begins.
 # Possessive, so that a very long tag or an unclosed quote needs no backtracking.
-ANCHOR_TAG = r"""(?i)<a(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+ANCHOR_TAG = r"""(?i)<a(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+|(?=>)))*+>"""
 # One attribute: name, then optionally "=" and a double-, single- or unquoted value.
-ATTRIBUTE = r"""([^\s"'<>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?"""
+ATTRIBUTE = r"""([^\s<>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?"""
 # Up to the first path segment that a link has and the stored file's path lacks.
 BLOB_SEGMENT = r"(?s)^(.*?)/blob/main(?=/|\z)"
 DOWNLOAD_SUFFIX = "?raw=true"

@@ -38,22 +38,23 @@ def search_terms(lines: DataFrame, keyword: str = COMPANY_KEYWORD, lang: str = L
 
 
 def post_words(posts: DataFrame, keyword: str = COMPANY_KEYWORD, lang: str = LANGUAGE) -> DataFrame:
-    """Candidate posts (language matches, keyword present) with folded words."""
-    kw = fold_text(keyword)
-    return (
-        posts.where((F.col("lang") == lang) & F.col("text").isNotNull())
-        .withColumn("words", folded_words(F.col("text")))
-        .where(F.array_contains("words", kw))
-    )
+    """Candidate posts (language matches, keyword present) with folded words.
+
+    Words that ``posts`` brings along are used as they are.
+    """
+    candidates = posts.where((F.col("lang") == lang) & F.col("text").isNotNull())
+    if "words" not in posts.columns:
+        candidates = candidates.withColumn("words", folded_words(F.col("text")))
+    return candidates.where(F.array_contains("words", fold_text(keyword)))
 
 
 def company_feed(posts: DataFrame, keyword: str = COMPANY_KEYWORD, lang: str = LANGUAGE) -> DataFrame:
-    """Posts of the raw feed that name the keyword, one row per id.
+    """Posts of the raw feed that name the keyword, one row per id, with their folded ``words``.
 
     Copies of a post have the same text and language, so it makes no
     difference to the result that they are filtered first.
     """
-    return dedupe_posts(post_words(posts, keyword, lang).drop("words"))
+    return dedupe_posts(post_words(posts, keyword, lang), "words")
 
 
 def keyword_match_posts(posts: DataFrame, line: str, keyword: str = COMPANY_KEYWORD,

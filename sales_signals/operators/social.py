@@ -145,12 +145,16 @@ def language_mix_by_day(posts: DataFrame) -> DataFrame:
     return counts.select("day", "lang", "posts", (F.col("posts") / day_total).cast("double").alias("share"))
 
 
+def folded_hashtags(text: F.Column) -> F.Column:
+    """Folded tags of a text in order; only the tags are folded, not the whole text."""
+    tags = F.array_join(F.regexp_extract_all(text, F.lit(HASHTAG), 1), " ")
+    return F.array_remove(F.split(fold(tags), " "), "")
+
+
 def company_hashtags(posts: DataFrame, keyword: str = COMPANY_KEYWORD, lang: str = LANGUAGE) -> DataFrame:
     """(post_id, tag) for every hashtag use in posts naming the keyword."""
     candidates = post_words(company_feed(posts, keyword, lang), keyword, lang)
-    return candidates.select(
-        "post_id", F.explode(F.regexp_extract_all(fold(F.col("text")), F.lit(HASHTAG), 1)).alias("tag")
-    )
+    return candidates.select("post_id", F.explode(folded_hashtags(F.col("text"))).alias("tag"))
 
 
 def hashtag_counts(posts: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from sales_signals.operators import conform, feed, links, marts, mentions, ranking
+from sales_signals.plans.checkpoints import stored
 from sales_signals.sources.warehouse import REQUIRED, Warehouse
 
 RAW_BASE = "RAW.BASE"
@@ -95,7 +96,7 @@ def ingest_to_raw(wh: Warehouse, pages: DataFrame, workbook_files: DataFrame,
     if readable.limit(1).count() == 0:
         raise NoWorkbookError("no linked workbook file is stored and readable")
     files = workbook_files.join(readable, "file_id", "left_semi")
-    classified = conform.classified_rows(sheet_rows, files, pattern=None)
+    classified = stored(conform.classified_rows(sheet_rows, files, pattern=None))  # read and conformed once
     wh.write(conform.quarantined_from_classified(classified), RAW_QUARANTINE)
     rejected = wh.read(RAW_QUARANTINE).count()
     if strict and rejected:

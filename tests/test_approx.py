@@ -1,7 +1,9 @@
 """Approximate queries checked against exact answers and their stated bounds."""
 
 import os
+import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,11 +66,10 @@ def test_heavy_hitters_bounds(spark, folder):
         assert exact[tag] - 0.001 * total <= est <= exact[tag]
 
 
-def test_misra_gries_small_counter_budget():
-    import pandas as pd
-
-    # Made-up tag lists: 'a' dominates, a long tail of singletons.
-    tags = pd.Series([["a", "b"]] * 50 + [[f"t{i}"] for i in range(500)])
-    summary = approx.misra_gries(tags, len(tags), error=0.01).set_index("tag")["count"]
-    assert summary["a"] <= 50 and summary["a"] >= 50 - 0.01 * len(tags)
-    assert len(summary) <= 100
+def test_heavy_tags_forget_rare_ones():
+    rng = random.Random(4)
+    batches = [pd.Series([[f"rare{rng.randrange(10**9)}", "often"] + ["half"] * (i % 2) for i in range(500)]) for _ in range(40)]
+    (counts, posts), = approx.heavy_tags(iter(batches), error=0.01)
+    assert posts == 20_000 and len(counts) <= 500 + 2
+    assert 20_000 - 200 <= counts["often"] <= 20_000 and 10_000 - 200 <= counts["half"] <= 10_000
+    assert [(len(c), n) for c, n in approx.heavy_tags(iter([]), error=0.01)] == [(0, 0)]

@@ -68,3 +68,10 @@ def test_workbook_links_and_reconciliation(spark):
         "/a/Old_Base_2016.xlsx": (1, False, None),
         "/a/Base_2017.xlsx": (0, True, True),
     }
+
+
+def test_quotes_within_unquoted_values(spark):
+    page = """<a href=it's.html>1</a><a title=5" href=b"c.html>2</a><A HREF = 'd>e.html'>3</A><a href=>4</a><a x='>' href="f'g">5</a><a href=h/i?j=k'l>6</a>"""
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    got = [r.href for r in links.extract_links(pages).orderBy("position").collect()]
+    assert got == ["it's.html", 'b"c.html', "d>e.html", "", "f'g", "h/i?j=k'l"]
