@@ -4,13 +4,19 @@ Lines are those with a visible character, compared whole and unchanged.  A run
 counts if it has ``RUN_WORDS`` words or ``RUN_LINES`` lines, so one long
 paragraph is enough, and short stock lines stay.
 
-From each line, the shortest run that counts is taken forwards and backwards.
-These runs together cover every line of any longer run, and depend on nothing
-but their own lines, so they are the same wherever the text is repeated.  Each
-is deleted unless it stands at its first position (smallest ``doc_id``, then
-the first line).  So every repeated run that counts is deleted in full, also
-where its parts stand first in different documents.  The first occurrence of a
-line is never deleted, as each deleted line has an equal one before it.
+Repeats are found by winnowing.  From each line, the shortest run that counts
+is taken forwards and backwards, and of its lines the one with the smallest
+hash becomes a fingerprint.  A run that is repeated has the same fingerprints
+in both places, while most lines of the corpus are none.  Each fingerprint
+that occurs elsewhere is set against its first position (smallest ``doc_id``,
+then the first line), and the match is extended both ways as far as the lines
+agree.  Where the first position stands in other surroundings, the match may
+end too soon; shortest runs there, with a shared fingerprint but in no match,
+are looked up by a hash of their own.
+
+A run is deleted unless it stands at its first position, also where its parts
+stand first in different documents.  The first occurrence of a line is never
+deleted, as each deleted line has an equal one before it.
 
 Null and blank texts have no lines and stay as they are.  Rows without
 ``doc_id`` are passed through.  Wholly repeated rows are one document.
@@ -34,6 +40,8 @@ from sales_signals.plans.checkpoints import stored
 #: A repeated run is deleted if it has this many words or this many lines.
 RUN_WORDS, RUN_LINES = 50, 4
 
+_RUN = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("end", pa.int32()), ("source_id", pa.int64())])
+
 #: What makes a line count: a character other than ASCII white space.
 _VISIBLE = re.compile(r"[^\x20\x09-\x0D]")
 
@@ -53,12 +61,61 @@ def shortest_runs(sizes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     return runs // (RUN_LINES + 1), runs // (RUN_LINES + 1) + runs % (RUN_LINES + 1)
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash of each of the shortest runs that count, once for each place."""
+def fingerprints(lines: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The line with the smallest hash in each run; of equals the first."""
+    least = start.copy()
+    for step in range(1, RUN_LINES):
+        at = np.minimum(start + step, end - 1)
+        least = np.where(lines[at] < lines[least], at, least)
+    return least
+
+
+def _select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash, document and line of every fingerprint."""
+    for batch in batches:
+        for rows, lines, bounds in blocks(batch, "lines"):
+            (_, sizes, _), = blocks(rows, "sizes", 1 << 62)
+            chosen = np.unique(fingerprints(lines, *shortest_runs(sizes.astype(np.int64), bounds)))
+            row = np.searchsorted(bounds, chosen, "right") - 1
+            yield pa.RecordBatch.from_arrays([lines[chosen].view(np.int64), rows.column("doc_id").take(pa.array(row)), (chosen - bounds[row]).astype(np.int32)], names=["print", "doc_id", "line"])
+
+
+def matches(own: np.ndarray, other: np.ndarray, sizes: np.ndarray, places: list[dict]) -> Iterator[tuple[int, int]]:
+    """First line and end of the runs of ``own`` that count and agree with ``other``, around pairs of equal lines."""
+    by_shift: dict[int, list[int]] = {}
+    for place in places:
+        by_shift.setdefault(place["line"] - place["source_line"], []).append(place["line"])
+    for shift, found in by_shift.items():
+        low, high = max(0, shift), min(len(own), len(other) + shift)
+        breaks = np.flatnonzero(own[low:high] != other[low - shift : high - shift]) + low
+        at = np.unique(np.searchsorted(breaks, found))
+        for start, end in zip(np.append(low, breaks + 1)[at].tolist(), np.append(breaks, high)[at].tolist()):
+            if end - start >= RUN_LINES or sizes[start:end].sum() >= RUN_WORDS:
+                yield start, end
+
+
+def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        arrays = [[x.values.to_numpy() for x in batch.column(name)] for name in ("lines", "source_lines", "sizes")]
+        for doc, source, places, own, other, sizes in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "source_id", "places")), *arrays):
+            found += [(doc, start, end, source) for start, end in matches(own, other, sizes, places)]
+        yield pa.RecordBatch.from_pylist([dict(zip(_RUN.names, x)) for x in found], schema=_RUN)
+
+
+def _uncovered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of each shortest run that has a shared fingerprint and lies in no match."""
     for batch in batches:
         for rows, lines, bounds in blocks(batch, "lines"):
             (_, sizes, _), = blocks(rows, "sizes", 1 << 62)
             start, end = shortest_runs(sizes.astype(np.int64), bounds)
+            shared, reach = np.zeros(len(lines), bool), np.zeros(len(lines), np.int64)
+            for first, places, runs in zip(bounds.tolist(), rows.column("shared").to_pylist(), rows.column("runs").to_pylist()):
+                shared[[first + line for line in places]] = True
+                for run in runs or []:
+                    reach[first + run["line"]] = max(reach[first + run["line"]], first + run["end"])
+            open_ = shared[fingerprints(lines, start, end)] & (np.maximum.accumulate(reach)[start] < end)
+            start, end = start[open_], end[open_]
             prints = np.zeros(len(start), np.uint64)
             for length in range(1, RUN_LINES + 1):
                 same = end - start == length
@@ -70,18 +127,28 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ], names=["print", "doc_id", "line", "end"])
 
 
+def _with_first(prints: DataFrame) -> DataFrame:
+    """Prints that occur more than once, with their first position."""
+    first = prints.groupBy("print").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("places"))
+    first = first.where("places > 1").select("print", F.col("first.doc_id").alias("source_id"), F.col("first.line").alias("source_line"))
+    return prints.join(first, "print")
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Runs of lines that stand earlier: ``doc_id``, first ``line``, its ``end``, and ``source_id`` of the first place."""
+    """Runs of lines that stand earlier: ``doc_id``, first ``line``, its ``end``, and ``source_id``, which holds them too."""
     lines = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), _lines(F.col("text")).alias("lines"))
-    hashed = lines.select(
+    hashed = stored(lines.select(
         "doc_id", F.transform("lines", lambda x: F.xxhash64(x)).alias("lines"), F.transform("lines", lambda x: F.size(words(x)).cast("long")).alias("sizes"),
-    ).where(F.size("lines") > 0).distinct()
-    prints = stored(hashed.mapInArrow(_fingerprints, "print long, doc_id long, line int, end int"))
-    first = (
-        prints.groupBy("print").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("places"))
-        .where("places > 1").select("print", F.col("first.doc_id").alias("source_id"), F.col("first.line").alias("source_line"))
-    )
-    return prints.join(first, "print").where("doc_id <> source_id or line <> source_line").select("doc_id", "line", "end", "source_id")
+    ).where(F.size("lines") > 0).distinct())
+    shared = stored(_with_first(hashed.mapInArrow(_select, "print long, doc_id long, line int")).drop("print"))
+    later = "doc_id <> source_id or line <> source_line"
+    pairs = shared.where(later).groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("line", "source_line")).alias("places"))
+    sources = hashed.select(F.col("doc_id").alias("source_id"), F.col("lines").alias("source_lines"))
+    matched = stored(pairs.join(hashed, "doc_id").join(sources, "source_id").select("doc_id", "source_id", "places", "lines", "source_lines", "sizes").mapInArrow(_extend, "doc_id long, line int, end int, source_id long"))
+    held = shared.groupBy("doc_id").agg(F.collect_list("line").alias("shared"))
+    runs = matched.groupBy("doc_id").agg(F.collect_list(F.struct("line", "end")).alias("runs"))
+    looked_up = stored(hashed.join(held, "doc_id").join(runs, "doc_id", "left").mapInArrow(_uncovered, "print long, doc_id long, line int, end int"))
+    return matched.unionByName(_with_first(looked_up).where(later).select("doc_id", "line", "end", "source_id"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
