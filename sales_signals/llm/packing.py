@@ -1,10 +1,11 @@
 """Pack documents into training sequences that hold each source in its share.
 
 Each source is a queue of tokens, documents end to end.  Deficit round-robin
-serves the queues in turns of ``TURN`` tokens: the next turn goes to the
-source that is furthest behind its share, so every sequence holds the sources
-in proportion, up to one turn each, and what a source is owed is carried to
-the next sequence.
+serves the queues in turns of a fixed number of tokens, the fewer the more
+sources there are (see :func:`turn_tokens`).  The next turn goes to the source
+that is furthest behind its share, so every sequence holds the sources in
+proportion, up to one turn each, and what a source is owed is carried to the
+next sequence.
 
 That order needs no pass over the data in sequence.  The place of a source's
 ``i``-th turn is the number of turns, of any source, that fall due before it;
@@ -34,7 +35,9 @@ from pyspark.sql.window import Window
 from sales_signals.llm.token_ids import WordEncoder, id_type, read_tokenizer, text_blocks
 from sales_signals.plans.checkpoints import stored
 
-SEQUENCE_TOKENS, TURN = 4096, 1024
+SEQUENCE_TOKENS = 4096
+#: The longest and the shortest turn; shorter ones would cut documents into scraps.
+TURN, LEAST_TURN = 1024, 128
 SEPARATOR = 2
 #: Parts into which the whole mixture is divided when shares are made whole numbers.
 PARTS = 1 << 20
@@ -42,6 +45,14 @@ PARTS = 1 << 20
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+def turn_tokens(sources: int) -> int:
+    """Tokens of a turn: a power of two, so that up to 32 equal sources all have a turn in every sequence."""
+    turn = TURN
+    while turn > LEAST_TURN and turn * sources > SEQUENCE_TOKENS:
+        turn //= 2
+    return turn
+
+
 def turn_places(source: np.ndarray, turn: np.ndarray, shares: np.ndarray, full_turns: np.ndarray) -> np.ndarray:
     """How many full turns of all sources come before the given ones; ties go to the source listed first."""
     place = np.zeros(len(turn), np.int64)
@@ -103,19 +114,20 @@ def pack(docs: DataFrame, tokenizer_path: str, shares: dict[str, float] | None =
     total = np.array([n for _, n in totals], np.int64)
     wanted = np.array([(shares or {}).get(source, n / total.sum()) for source, n in totals])
     weights = np.maximum(1, np.rint(wanted / max(wanted.sum(), 1e-300) * PARTS)).astype(np.int64)
-    full = total // TURN
+    turn_size = turn_tokens(len(totals))
+    full = total // turn_size
     # The last turn of each source, shorter than the others, follows after all full ones.
-    last = full.sum() * TURN + np.cumsum(total % TURN) - total % TURN
+    last = full.sum() * turn_size + np.cumsum(total % turn_size) - total % turn_size
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = lambda name: batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64)
             start, length = column("before") + column("queued"), column("tokens")
             source = np.array([sources[s] for s in batch.column("source").to_pylist()], np.int64)
-            doc, at, size = _cut_at(start, length, TURN)
-            own, turn = source[doc], at // TURN
+            doc, at, size = _cut_at(start, length, turn_size)
+            own, turn = source[doc], at // turn_size
             at_end = turn >= full[own]
-            stream = np.where(at_end, last[own], turn_places(own, turn, weights, full) * TURN) + at % TURN
+            stream = np.where(at_end, last[own], turn_places(own, turn, weights, full) * turn_size) + at % turn_size
             # Only pieces of last turns can still cross the end of a sequence.
             of, begin, size = _cut_at(stream, size, SEQUENCE_TOKENS)
             doc, at = doc[of], at[of] + begin - stream[of] - start[doc[of]]
@@ -126,4 +138,4 @@ def pack(docs: DataFrame, tokenizer_path: str, shares: dict[str, float] | None =
             ], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
     same = (F.col("task") == F.col("in_task")) & F.col("source").eqNullSafe(F.col("of_source"))
-    return tokens.join(F.broadcast(starts), same).select("doc_id", "source", "ids", "tokens", "before", "queued").mapInArrow(place, PIECES)
+    return tokens.join(starts, same).select("doc_id", "source", "ids", "tokens", "before", "queued").mapInArrow(place, PIECES)

@@ -9,6 +9,7 @@ stays with its letters, since endings such as "'s" are one token.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +22,12 @@ LINE_WORDS, LINES, PLACED_WORDS = 1000, 20, 1 << 19
 
 
 class WordEncoder:
-    """Encodes texts; special tokens written out in a text are ordinary text, and a null text has no tokens."""
+    """Encodes texts as the tokenizer does by default, so a special token's name in a text is that token; a null text has none."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.special = "|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()) or "$^"
         self.dtype = id_type(self.tokenizer.get_vocab_size())
 
     def _encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,8 +53,22 @@ class WordEncoder:
         bounds = words.offsets.to_numpy()
         return *self._encode_words(coded.dictionary), coded.indices.to_numpy(), bounds - bounds[0]
 
+    def _whole(self, texts: pa.StringArray) -> tuple[pa.StringArray, dict[int, list[int]]]:
+        """The texts without those that name a special token, and the ids of these."""
+        named = pc.match_substring_regex(texts, self.special, ignore_case=True).fill_null(False)
+        found = {i: self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids for i in np.flatnonzero(named.to_numpy(zero_copy_only=False)).tolist()}
+        return (pc.if_else(named, "", texts) if found else texts), found
+
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the bounds of each text's."""
+        texts, whole = self._whole(texts)
+        ids, bounds = self._encode_plain(texts)
+        if not whole:
+            return ids, bounds
+        parts = [np.array(whole[i], self.dtype) if i in whole else ids[bounds[i] : bounds[i + 1]] for i in range(len(texts))]
+        return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(part) for part in parts])])
+
+    def _encode_plain(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes, words, bounds = self._words(texts)
         starts, ends = np.cumsum(sizes) - sizes, np.concatenate([[0], np.cumsum(sizes[words])])
         placed = np.empty(ends[-1], self.dtype)
@@ -65,8 +80,12 @@ class WordEncoder:
 
     def count(self, texts: pa.StringArray) -> np.ndarray:
         """How many tokens each text has."""
+        texts, whole = self._whole(texts)
         _, sizes, words, bounds = self._words(texts)
-        return np.diff(np.concatenate([[0], np.cumsum(sizes[words])])[bounds])
+        counts = np.diff(np.concatenate([[0], np.cumsum(sizes[words])])[bounds])
+        for i, ids in whole.items():
+            counts[i] = len(ids)
+        return counts
 
 
 def text_blocks(batch: pa.RecordBatch, size: int = 1 << 25) -> Iterator[pa.RecordBatch]:

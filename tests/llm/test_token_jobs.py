@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from sales_signals.llm import packing, token_counts
 
-TEXTS = [None, "", " ", "Hello, world!  It's 42°C…", "İstanbul ΣΑΣ\x1c!\x85ok é", "<|endoftext|> <|startoftext|>x", "a" * 5000, "never-ending " * 9000, "H\u0331i E\u0301 A,B's isn't (x)[y]{z} \\q^_`'tis ROCK'N'ROLL 3.14", "日本語 テキスト\t\n\r\x0b\x0c x"]
+TEXTS = [None, "", " ", "Hello, world!  It's 42°C…", "İstanbul ΣΑΣ\x1c!\x85ok é", "<|endoftext|> <|startoftext|>x end.<|EndOfText|>Start<|endoftext|>", "a" * 5000, "never-ending " * 9000, "H\u0331i E\u0301 A,B's isn't (x)[y]{z} \\q^_`'tis ROCK'N'ROLL 3.14", "日本語 テキスト\t\n\r\x0b\x0c x"]
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +21,6 @@ def path():
 @pytest.fixture(scope="module")
 def whole(path):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -71,6 +70,17 @@ def test_sequences_hold_sources_in_their_shares(spark, path):
     assert first["books"] > 2 * first["web"]
 
 
+def test_every_sequence_holds_many_sources(spark, path):
+    rows = [(i, "some words to pack " * 50, f"source {i % 20}") for i in range(2000)]
+    source = {i: s for i, _, s in rows}
+    held = defaultdict(Counter)
+    for p in packing.pack(spark.createDataFrame(rows, "doc_id long, text string, source string"), path).collect():
+        held[p.sequence_id][source[p.doc_id]] += p.length
+    turn = packing.turn_tokens(20)
+    whole = [c for sequence, c in held.items() if sequence < max(held) - 1]
+    assert all(len(c) == 20 and max(c.values()) - min(c.values()) <= turn for c in whole) and len(whole) > 80
+
+
 def test_histogram_of_lengths(spark, path, whole):
     rows, frame = documents(spark)
     lengths = [len(whole(text)) for _, text, _ in rows]
