@@ -60,9 +60,10 @@ def _sizes(letters: bytes, coders: list[zstandard.ZstdCompressor]) -> list[int]:
 def language_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary for each value of ``lang``, from whole texts picked by a hash of ``doc_id``.
 
-    What comes to the driver is bounded by ``SAMPLE_DOCUMENTS`` for each language.
+    What comes to the driver is bounded by ``SAMPLE_DOCUMENTS`` for each
+    language, each no longer than a dictionary.
     """
-    known = labelled.where("lang is not null and text is not null and doc_id is not null")
+    known = labelled.where("lang is not null and text is not null and doc_id is not null").where(F.octet_length("text") <= DICTIONARY_BYTES)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     # Only ids are ranked; texts are then read for the few that were picked.
     picked = known.select("lang", "doc_id").withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= SAMPLE_DOCUMENTS)

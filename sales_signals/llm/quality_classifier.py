@@ -2,14 +2,16 @@
 
 Words get vectors by random indexing: each word has a fixed sparse random
 vector, and its word vector is the sum of those of the words found next to it
-in all documents, labelled or not.
+in all documents, labelled or not.  The sums are kept in a table of fixed size,
+at two places for each word, so that words which share one still differ.
 A document is described by the mean and the spread of its words' vectors.  Two
 numpy layers turn this into a score, and a temperature fitted on documents the
 layers have not seen makes the scores match the shares of good documents.
 
 The network is fitted on at most ``SAMPLE_DOCUMENTS`` labelled documents, chosen
 by a hash of their id; every document is scored on its whole text.  Null and
-blank texts are scored like any other, as texts without known words.
+blank texts are scored like any other, as texts without known words; without
+any labels every score is a half.  Repeated rows get equal scores.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from sales_signals.llm.frames import word_hashes
 from sales_signals.llm.sequences import blocks
 
 SAMPLE_DOCUMENTS = 6000
-#: Word vectors are kept for this many hash values; their length, and the entries set in a random vector.
+#: Places in the table of word vectors; their length, and the entries set in a random vector.
 WORDS, DIMENSIONS, ENTRIES = 1 << 16, 48, 6
 HIDDEN, EPOCHS, BATCH, RATE, DECAY = 32, 60, 64, 0.003, 1e-4
 
@@ -52,20 +54,32 @@ def _random_vectors() -> np.ndarray:
     return index
 
 
+def slots(words: np.ndarray) -> np.ndarray:
+    """The two places of each hashed word in the table."""
+    return np.stack([words % np.uint64(WORDS), (words >> np.uint64(32)) % np.uint64(WORDS)]).astype(np.int64)
+
+
+def look_up(vectors: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The vector of each hashed word."""
+    first, second = slots(words)
+    return (vectors[first] + vectors[second]) / 2
+
+
 def neighbour_sums(index: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash values of the words found, and for each the sum of the random vectors of the words up to two places away."""
-    slots, word = np.unique((words % np.uint64(WORDS)).astype(np.int64), return_inverse=True)
+    """The distinct hashed words, and for each the sum of the random vectors of the words up to two places away."""
+    known, word = np.unique(words, return_inverse=True)
+    own_vectors = index[slots(known)].sum(axis=0)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     together = [text[k:] == text[:-k] for k in (1, 2)]
-    sums = np.zeros((len(slots), DIMENSIONS), np.int64)
+    sums = np.zeros((len(known), DIMENSIONS), np.int64)
     for d in range(DIMENSIONS):
-        own = index[slots, d][word]
+        own = own_vectors[:, d][word]
         near = np.zeros(len(word))
         for k, same in zip((1, 2), together):
             near[k:] += own[:-k] * same
             near[:-k] += own[k:] * same
-        sums[:, d] = np.bincount(word, near, len(slots))
-    return slots, sums
+        sums[:, d] = np.bincount(word, near, len(known))
+    return known, sums
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
@@ -77,8 +91,9 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         total = np.zeros((WORDS, DIMENSIONS), np.int64)
         for batch in batches:
             for _, words, bounds in blocks(batch, "words"):
-                slots, sums = neighbour_sums(index.value, words, bounds)
-                total[slots] += sums
+                known, sums = neighbour_sums(index.value, words, bounds)
+                for places in slots(known):
+                    np.add.at(total, places, sums)
         used = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, d]) for d in range(DIMENSIONS))], names=["slot", *names])
 
@@ -91,11 +106,11 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
 def pool(vectors: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Mean and standard deviation of each text's word vectors, and the logarithm of its length."""
-    word, count = (words % np.uint64(WORDS)).astype(np.int64), np.diff(bounds)
+    count = np.diff(bounds)
     sums = np.zeros((2, len(count), DIMENSIONS))
     text = np.repeat(np.arange(len(count)), count)
-    for at in range(0, len(word), 1 << 15):
-        found, part = vectors[word[at : at + (1 << 15)]], text[at : at + (1 << 15)]
+    for at in range(0, len(words), 1 << 15):
+        found, part = look_up(vectors, words[at : at + (1 << 15)]), text[at : at + (1 << 15)]
         first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         sums[0, part[first]] += np.add.reduceat(found, first)
         sums[1, part[first]] += np.add.reduceat(found * found, first)
@@ -141,14 +156,22 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality") -> QualityMo
     wanted = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("double").alias("label"))
     # The ids are chosen first, so that only their texts are brought together.
     chosen = wanted.join(docs.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    vectors = word_vectors(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(vectors)
+
+    def pooled_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, words, bounds in blocks(batch, "words"):
+                rest = pool(shared.value, words, bounds)
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("label"), pa.FixedSizeListArray.from_arrays(rest.ravel(), rest.shape[1]).cast(pa.list_(pa.float64()))], names=["doc_id", "label", "pooled"])
+
+    # Texts are pooled where they are; a short vector of each comes to the driver.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "label", word_hashes(F.col("text")).alias("words"))
-    table = sample.toArrow().sort_by("doc_id").combine_chunks()
+    table = sample.mapInArrow(pooled_texts, f"doc_id {dict(docs.dtypes)['doc_id']}, label double, pooled array<double>").toArrow().sort_by("doc_id")
+    size = 2 * DIMENSIONS + 1
     if not len(table):
-        raise ValueError("no document has a label to learn from")
-    (rows, words, bounds), = blocks(table.to_batches()[0], "words", 1 << 62)
-    target = rows.column("label").to_numpy()
-    vectors = word_vectors(docs)
-    pooled = pool(vectors, words, bounds)
+        return QualityModel(vectors, np.zeros(size), np.ones(size), (np.zeros((size, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), 0.0), 1.0)
+    target, pooled = table["label"].to_numpy(), table["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, size)
     mean, spread = pooled.mean(axis=0), pooled.std(axis=0) + 1e-6
     pooled, unseen = (pooled - mean) / spread, np.arange(len(target)) % 5 == 4
     layers = _train(pooled[~unseen], target[~unseen])

@@ -2,7 +2,7 @@
 
 import os
 
-import pytest
+import numpy as np
 
 from sales_signals.llm import jobs, quality_classifier
 
@@ -23,7 +23,7 @@ def test_words_of_unlabelled_documents_have_vectors(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     model = quality_classifier.fit(docs, spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int"))
     hashes = spark.sql("select xxhash64('good') good, xxhash64('decent') decent").first()
-    good, decent = (model.vectors[h % quality_classifier.WORDS] for h in hashes)
+    good, decent = quality_classifier.look_up(model.vectors, np.array(list(hashes), np.int64).view(np.uint64))
     assert good @ decent > 0.99
 
 
@@ -36,5 +36,13 @@ def test_odd_rows(spark):
     assert len(got) == len(rows)
     assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in got if r.doc_id is not None and r.doc_id < 60)
     assert quality_classifier.score(docs.limit(0), model).count() == 0
-    with pytest.raises(ValueError):
-        quality_classifier.fit(docs, labels.limit(0))
+    # Without labels nothing is known of any document.
+    assert {r.score for r in quality_classifier.score(docs, quality_classifier.fit(docs, labels.limit(0))).collect()} == {0.5}
+    assert quality_classifier.score(docs.limit(0), quality_classifier.fit(docs.limit(0), labels)).count() == 0
+
+
+def test_very_long_text(spark):
+    rows = [(i, "good plain words here" if i % 2 else "bad ### ***") for i in range(40)] + [(40, "good plain words here " * 100_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = quality_classifier.fit(docs, spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int"))
+    assert {r.doc_id: r.score for r in quality_classifier.score(docs, model).collect()}[40] >= 0
