@@ -29,9 +29,10 @@ from sales_signals.operators import (
     responses,
     social,
     tagger,
+    threads,
     trends,
 )
-from sales_signals.plans import flow, incremental, workbook_load
+from sales_signals.plans import flow, incremental, repair_load, workbook_load
 from sales_signals.plans.checkpoints import stored
 from sales_signals.plans.upsert import PROFILES, upsert_profiles
 from sales_signals.streaming import jobs
@@ -267,6 +268,12 @@ def scan_workbooks(spark: SparkSession, folder: str, warehouse: str | None = Non
     return workbook_load.load_workbooks(wh, tables.read_table(spark, folder, "raw_workbooks"))
 
 
+def repair_sales_rows(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load sales with codes and names repaired from the catalogues, and build the marts from them."""
+    wh = _job_warehouse(spark, "repair", warehouse)
+    return repair_load.load_repaired_sales(wh, tables.sheet_rows(spark, folder), tables.workbook_files(spark, folder), *_catalogs(spark, folder))
+
+
 def _stored_marts(spark: SparkSession, folder: str, job: str, warehouse: str | None) -> Warehouse:
     """A warehouse holding the conformed sales and the four marts."""
     wh = _job_warehouse(spark, job, warehouse)
@@ -387,6 +394,12 @@ def mention_counts_by_line_day(spark: SparkSession, folder: str) -> DataFrame:
     return social.mention_counts_by_line_day(tables.social_posts(spark, folder), tables.line_names(spark, folder))
 
 
+def thread_mention_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return threads.thread_mention_counts(
+        tables.social_posts(spark, folder), tables.read_table(spark, folder, "post_links"), tables.line_names(spark, folder)
+    )
+
+
 def top_mention_authors(spark: SparkSession, folder: str) -> DataFrame:
     return social.top_mention_authors(
         tables.social_posts(spark, folder), tables.line_names(spark, folder), _users(spark, folder)
