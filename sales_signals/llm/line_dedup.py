@@ -130,7 +130,8 @@ def _uncovered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _with_first(prints: DataFrame) -> DataFrame:
     """Prints that occur more than once, with their first position."""
     first = prints.groupBy("print").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("places"))
-    first = first.where("places > 1").select("print", F.col("first.doc_id").alias("source_id"), F.col("first.line").alias("source_line"))
+    # Stored, so that Spark can split a very common print in the join.
+    first = stored(first.where("places > 1").select("print", F.col("first.doc_id").alias("source_id"), F.col("first.line").alias("source_line")))
     return prints.join(first, "print")
 
 
