@@ -23,6 +23,7 @@ from sales_signals.operators import (
     links,
     marts,
     mentions,
+    outliers,
     privacy,
     quality,
     ranking,
@@ -215,6 +216,10 @@ def duplicate_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_workbook_rows(tables.sheet_rows(spark, folder), tables.workbook_files(spark, folder))
 
 
+def implausible_quantities(spark: SparkSession, folder: str, times: float = outliers.TIMES) -> DataFrame:
+    return outliers.implausible_quantities(stored(_sales(spark, folder)), times)
+
+
 def id_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.id_name_conflicts(_sales(spark, folder))
 
