@@ -20,6 +20,8 @@ from sales_signals.operators import (
     coverage,
     feed,
     forecast,
+    influence,
+    lag,
     links,
     marts,
     mentions,
@@ -417,6 +419,14 @@ def mentions_vs_sales(spark: SparkSession, folder: str, year: str = ranking.YEAR
     )
 
 
+def mention_sales_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return lag.mention_sales_lag(_sales(spark, folder), tables.social_posts(spark, folder), tables.line_names(spark, folder))
+
+
+def author_influence(spark: SparkSession, folder: str) -> DataFrame:
+    return influence.author_influence(tables.social_posts(spark, folder), tables.read_table(spark, folder, "post_links"))
+
+
 def flatten_responses(spark: SparkSession, folder: str) -> DataFrame:
     return responses.flatten_responses(tables.search_responses(spark, folder))
 
