@@ -13,7 +13,9 @@ together and all but the first are repeats.  Repeats found within one block
 of documents are settled before the shuffle, so a passage that very many
 documents share is sent once per block.  Minimisers that many documents of a
 sample hold are dealt out by window instead; this spreads the work and does
-not change the result.
+not change the result.  A bucket that still outgrows a fixed number of windows
+is not sorted in one task but dealt out by window in a second shuffle, so the
+memory of a task does not grow with the corpus.
 
 Null texts and texts shorter than a window keep all their words.  Rows
 without ``doc_id`` are passed through and take no part.  Wholly repeated rows
@@ -34,14 +36,18 @@ from pyspark.sql import functions as F
 
 from sales_signals.llm.frames import unused_name, word_hashes
 from sales_signals.llm.sequences import blocks, mix, rolling_hash, sliding_min
+from sales_signals.plans.checkpoints import stored
 
 #: Words in the short runs among which a window's minimiser is chosen.
 ANCHOR_WORDS = 4
 #: Documents sampled to find very common minimisers, and the share of them that makes one common.
 SAMPLE_DOCUMENTS, COMMON_SHARE = 20_000, 0.005
+#: Windows of one bucket that a task sorts in memory.
+BUCKET_WINDOWS = 1 << 21
 
+#: Runs of consecutive windows: with fingerprints those still to be compared, without any those known to be repeats.
 _PACKED = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int32()), ("length", pa.int32()), ("prints", pa.binary())])
-_RUNS = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("length", pa.int32())])
+_PACKED_COLUMNS = "bucket int, doc_id long, start int, length int, prints binary"
 
 
 def _windows(words: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -88,16 +94,20 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int, common: np.ndarray) ->
             bucket = np.where(np.isin(anchors, common), prints, anchors) if len(common) else anchors
             bucket = np.where(again, mix(doc.view(np.uint64)), bucket)
             first, length = _runs(row, again, bucket, start=start)
-            ends = np.concatenate([[0], np.cumsum(np.where(again[first], 0, 8 * length))]).astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(prints[~again].tobytes())])
-            yield pa.RecordBatch.from_arrays([
-                (bucket[first] >> np.uint64(32)).astype(np.uint32).view(np.int32), doc[first], start[first].astype(np.int32), length.astype(np.int32), packed,
-            ], schema=_PACKED)
+            yield _packed(bucket[first], doc[first], start[first], length, again[first], prints[~again])
 
 
-def _settle(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """The repeated windows of whole buckets, as runs."""
-    table = pa.Table.from_batches(rows).combine_chunks().to_batches()[0]
+def _packed(bucket: np.ndarray, doc: np.ndarray, start: np.ndarray, length: np.ndarray, known: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+    """Runs of windows as rows; ``prints`` holds the fingerprints of all runs that are not ``known`` repeats, end to end."""
+    ends = np.concatenate([[0], np.cumsum(np.where(known, 0, 8 * length))]).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(prints.tobytes())])
+    return pa.RecordBatch.from_arrays([
+        (bucket >> np.uint64(32)).astype(np.uint32).view(np.int32), doc, start.astype(np.int32), length.astype(np.int32), packed,
+    ], schema=_PACKED)
+
+
+def _unpacked(table: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Which runs are known repeats, and document, start and fingerprint of every window of the others."""
     doc, start, length = (table.column(c).to_numpy() for c in ("doc_id", "start", "length"))
     packed = table.column("prints")
     bounds = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1]
@@ -106,27 +116,58 @@ def _settle(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
     size = np.where(known, 0, length)
     owner = np.repeat(np.arange(len(size)), size)
     at = start[owner] + np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
-    found = np.flatnonzero(_repeats(prints, doc[owner], at))
-    first, run = _runs(owner[found], start=at[found])
-    return pa.RecordBatch.from_arrays([
-        np.concatenate([doc[known], doc[owner[found[first]]]]), np.concatenate([start[known], at[found[first]]]).astype(np.int32), np.concatenate([length[known], run]).astype(np.int32),
-    ], schema=_RUNS)
+    return known, doc[owner], at, prints
+
 
+def _settle(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The repeated windows of whole buckets, as runs."""
+    table = pa.Table.from_batches(rows).combine_chunks().to_batches()[0]
+    known, doc, at, prints = _unpacked(table)
+    found = np.flatnonzero(_repeats(prints, doc, at))
+    first, run = _runs(doc[found], start=at[found])
+    old = [table.column(c).to_numpy()[known] for c in ("doc_id", "start", "length")]
+    doc, start, length = (np.concatenate(pair) for pair in zip(old, (doc[found[first]], at[found[first]], run)))
+    return _packed(np.zeros(len(doc), np.uint64), doc, start, length, np.ones(len(doc), bool), prints[:0])
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows of a partition that is sorted by bucket; holds one bucket and a batch at a time."""
+
+def _deal_out(table: pa.RecordBatch) -> pa.RecordBatch:
+    """The windows of a part of a bucket one by one, each in the bucket of its own fingerprint, and known repeats as they are."""
+    known, doc, at, prints = _unpacked(table)
+    old = [table.column(c).to_numpy()[known] for c in ("doc_id", "start", "length")]
+    doc, start, length = (np.concatenate(pair) for pair in zip(old, (doc, at, np.ones(len(at), np.int32))))
+    bucket = np.concatenate([np.zeros(known.sum(), np.uint64), prints])
+    return _packed(bucket, doc, start, length, np.arange(len(doc)) < known.sum(), prints)
+
+
+def _count(batches: Iterator[pa.RecordBatch], most: int | None) -> Iterator[pa.RecordBatch]:
+    """Repeated windows of a partition that is sorted by bucket; holds one bucket and a batch at a time.
+
+    Of a bucket with more than ``most`` windows, all are dealt out for another
+    comparison instead.
+    """
     held: list[pa.RecordBatch] = []
+    open_bucket, size = None, 0
     for batch in batches:
         if not len(batch):
             continue
         buckets = batch.column("bucket").to_numpy()
-        cut = int(np.searchsorted(buckets, buckets[-1]))
-        if held and held[-1].column("bucket")[0].as_py() != buckets[-1]:
-            yield _settle([*held, batch.slice(0, cut)])
-            held = []
-        elif cut:
-            yield _settle([batch.slice(0, cut)])
-        held.append(batch.slice(cut))
+        # The open bucket may go on in this batch; whole buckets follow, and the last one stays open.
+        going_on = int(np.searchsorted(buckets, open_bucket, "right")) if open_bucket is not None else 0
+        last = max(going_on, int(np.searchsorted(buckets, buckets[-1])))
+        for part in (batch.slice(0, going_on), batch.slice(last)):
+            if not len(part):
+                continue
+            if part.column("bucket")[0].as_py() != open_bucket:
+                if held:
+                    yield _settle(held)
+                held, open_bucket, size = [], part.column("bucket")[0].as_py(), 0
+            size += int(part.column("length").to_numpy().sum())
+            held.append(part)
+            if most is not None and size > most:
+                yield from map(_deal_out, held)
+                held = []
+        if last > going_on:
+            yield _settle([batch.slice(going_on, last - going_on)])
     if held:
         yield _settle(held)
 
@@ -148,12 +189,23 @@ def _common_minimisers(hashed: DataFrame, window: int) -> np.ndarray:
     return np.array([r.minimiser for r in held.collect()], np.int64).view(np.uint64)
 
 
-def repeated_runs(docs: DataFrame, window: int = 20) -> DataFrame:
-    """``doc_id`` and ``runs``: for each document with repeated windows, runs of their starts (``start``, ``length``)."""
+def _compared(packed: DataFrame, most: int | None) -> DataFrame:
+    in_buckets = packed.repartition("bucket").sortWithinPartitions("bucket", "doc_id", "start")
+    return in_buckets.mapInArrow(lambda batches: _count(batches, most), _PACKED_COLUMNS)
+
+
+def repeated_runs(docs: DataFrame, window: int = 20, most: int = BUCKET_WINDOWS) -> DataFrame:
+    """``doc_id`` and ``runs``: for each document with repeated windows, runs of their starts (``start``, ``length``).
+
+    ``most`` bounds the windows of one bucket that a task holds; it does not
+    change the result.
+    """
     hashed = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), word_hashes(F.col("text")).alias("words"))
     common = _common_minimisers(hashed, window)
-    packed = hashed.mapInArrow(lambda batches: _pack(batches, window, common), "bucket int, doc_id long, start int, length int, prints binary")
-    found = packed.repartition("bucket").sortWithinPartitions("bucket", "doc_id", "start").mapInArrow(_count, "doc_id long, start int, length int")
+    packed = hashed.mapInArrow(lambda batches: _pack(batches, window, common), _PACKED_COLUMNS)
+    first = stored(_compared(packed, most))
+    dealt_out = F.octet_length("prints") > 0
+    found = first.where(~dealt_out).unionByName(_compared(first.where(dealt_out), None))
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
 
 

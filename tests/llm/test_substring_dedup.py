@@ -50,6 +50,15 @@ def test_equals_direct_search(spark, monkeypatch):
             assert re.findall(r"[^\x20\x09-\x0D]+", got[i].text or "") == kept[i]
 
 
+def test_large_buckets_are_dealt_out(spark):
+    frame = spark.createDataFrame(made_up_documents(), "doc_id long, text string").repartition(5)
+    found = []
+    for most in (substring_dedup.BUCKET_WINDOWS, 40, 0):
+        rows = substring_dedup.repeated_runs(frame, 20, most).collect()
+        found.append({(r.doc_id, run.start + i) for r in rows for run in r.runs for i in range(run.length)})
+    assert found[0] and found[0] == found[1] == found[2]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     text = " ".join(str(i) for i in range(25))
     rows = [(1, text, "r", 7), (1, text, "r", 7), (None, text, None, None), (2, text, None, 1)]
