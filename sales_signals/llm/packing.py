@@ -5,7 +5,8 @@ serves the queues in turns of a fixed number of tokens, the fewer the more
 sources there are (see :func:`turn_tokens`).  The next turn goes to the source
 that is furthest behind its share, so every sequence holds the sources in
 proportion, up to one turn each, and what a source is owed is carried to the
-next sequence.
+next sequence.  Within a sequence the turns of one source lie side by side, so
+a document is cut only where its source's part of a sequence ends.
 
 That order needs no pass over the data in sequence.  The place of a source's
 ``i``-th turn is the number of turns, of any source, that fall due before it;
@@ -63,6 +64,17 @@ def turn_places(source: np.ndarray, turn: np.ndarray, shares: np.ndarray, full_t
     return place
 
 
+def turns_before(place: np.ndarray, shares: np.ndarray, full_turns: np.ndarray) -> np.ndarray:
+    """How many turns of each source are among the first ``place`` turns of all; a row for each place."""
+    source, wanted = np.tile(np.arange(len(shares)), len(place)), np.repeat(place, len(shares))
+    low, high = np.zeros(len(source), np.int64), full_turns[source]
+    while len(at := np.flatnonzero(low < high)):
+        middle = (low[at] + high[at]) // 2
+        early = turn_places(source[at], middle, shares, full_turns) < wanted[at]
+        low[at], high[at] = np.where(early, middle + 1, low[at]), np.where(early, high[at], middle)
+    return low.reshape(len(place), len(shares))
+
+
 def _cut_at(start: np.ndarray, length: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut ranges at multiples of ``step``: the range each part is of, its start and its length."""
     first = start // step
@@ -115,6 +127,7 @@ def pack(docs: DataFrame, tokenizer_path: str, shares: dict[str, float] | None =
     wanted = np.array([(shares or {}).get(source, n / total.sum()) for source, n in totals])
     weights = np.maximum(1, np.rint(wanted / max(wanted.sum(), 1e-300) * PARTS)).astype(np.int64)
     turn_size = turn_tokens(len(totals))
+    turns = SEQUENCE_TOKENS // turn_size
     full = total // turn_size
     # The last turn of each source, shorter than the others, follows after all full ones.
     last = full.sum() * turn_size + np.cumsum(total % turn_size) - total % turn_size
@@ -126,8 +139,17 @@ def pack(docs: DataFrame, tokenizer_path: str, shares: dict[str, float] | None =
             source = np.array([sources[s] for s in batch.column("source").to_pylist()], np.int64)
             doc, at, size = _cut_at(start, length, turn_size)
             own, turn = source[doc], at // turn_size
-            at_end = turn >= full[own]
-            stream = np.where(at_end, last[own], turn_places(own, turn, weights, full) * turn_size) + at % turn_size
+            sequence = np.where(turn < full[own], turn_places(own, turn, weights, full) // turns, -1)
+            # What a document has in one sequence is one piece, in its source's part of that sequence.
+            first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (sequence[1:] != sequence[:-1]))[: len(doc)])
+            size = np.add.reduceat(size, first)
+            doc, at, own, sequence = doc[first], at[first], own[first], sequence[first]
+            ends, number = np.unique(np.concatenate([sequence, sequence + 1]), return_inverse=True)
+            before = turns_before(np.clip(ends * turns, 0, full.sum()), weights, full)
+            begins, held = before[number[: len(own)]], before[number[len(own) :]] - before[number[: len(own)]]
+            ahead = np.where(np.arange(len(full)) < own[:, None], held, 0).sum(axis=1)
+            part = sequence * SEQUENCE_TOKENS + (ahead - begins[np.arange(len(own)), own]) * turn_size
+            stream = at + np.where(sequence < 0, last[own] - full[own] * turn_size, part)
             # Only pieces of last turns can still cross the end of a sequence.
             of, begin, size = _cut_at(stream, size, SEQUENCE_TOKENS)
             doc, at = doc[of], at[of] + begin - stream[of] - start[doc[of]]

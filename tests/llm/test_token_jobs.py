@@ -81,6 +81,26 @@ def test_every_sequence_holds_many_sources(spark, path):
     assert all(len(c) == 20 and max(c.values()) - min(c.values()) <= turn for c in whole) and len(whole) > 80
 
 
+def test_turns_before_a_place_are_counted():
+    for shares, full in (([3, 1, 7], [30, 4, 9]), ([1, 1], [5, 0]), ([5], [12])):
+        shares, full = np.array(shares), np.array(full)
+        source = np.repeat(np.arange(len(full)), full)
+        turn = np.concatenate([np.arange(n) for n in full])
+        order = source[np.argsort(packing.turn_places(source, turn, shares, full))]
+        got = packing.turns_before(np.arange(full.sum() + 1), shares, full)
+        assert got.tolist() == [[int((order[:n] == s).sum()) for s in range(len(full))] for n in range(full.sum() + 1)]
+
+
+def test_documents_are_cut_only_where_their_part_of_a_sequence_ends(spark, path):
+    rows = [(i, "some words to pack " * 50, f"source {i % 5}") for i in range(1000)]
+    source = {i: s for i, _, s in rows}
+    found = sorted(packing.pack(spark.createDataFrame(rows, "doc_id long, text string, source string"), path).collect(), key=lambda p: (p.sequence_id, p.offset))
+    whole = [p for p in found if p.sequence_id < found[-1].sequence_id - 1]
+    parts = sum((a.sequence_id, source[a.doc_id]) != (b.sequence_id, source[b.doc_id]) for a, b in zip(whole, whole[1:]))
+    assert parts == 5 * (whole[-1].sequence_id + 1) - 1
+    assert len(found) <= len(rows) + parts + 20
+
+
 def test_histogram_of_lengths(spark, path, whole):
     rows, frame = documents(spark)
     lengths = [len(whole(text)) for _, text, _ in rows]
