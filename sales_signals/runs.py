@@ -35,7 +35,7 @@ from sales_signals.operators import (
     threads,
     trends,
 )
-from sales_signals.plans import flow, incremental, repair_load, workbook_load
+from sales_signals.plans import erasure, flow, incremental, repair_load, workbook_load
 from sales_signals.plans.checkpoints import stored
 from sales_signals.plans.upsert import PROFILES, upsert_profiles
 from sales_signals.streaming import jobs
@@ -548,6 +548,18 @@ def mask_user_fields(spark: SparkSession, folder: str, key: str | None = None) -
     return privacy.mask_profiles(profiles, privacy.masking_key(spark, key))
 
 
+def erase_accounts(spark: SparkSession, folder: str, warehouse: str | None = None,
+                   accounts: tuple[str, ...] = ("100000000000002", "1000000000000007")) -> DataFrame:
+    """Store the social tables and the mentions where they are missing, and erase accounts from them."""
+    wh = _job_warehouse(spark, "erase", warehouse)
+    if not wh.exists(flow.CURATED_FINAL):
+        flow.run_flow(wh, **_flow_inputs(spark, folder))
+    for name, table in erasure.SOCIAL_TABLES.items():
+        if not wh.exists(table):
+            wh.write(tables.read_table(spark, folder, name), table)
+    return erasure.erase_accounts(wh, list(accounts))
+
+
 def line_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.line_sales_forecast(_line_month(spark, folder))
 

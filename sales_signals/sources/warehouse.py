@@ -11,7 +11,8 @@ through the Hadoop FileSystem API, so the same code works on HDFS, object
 stores and local disks.
 
 Old versions are kept (a reader may still be using them); pruning them is
-left to the operator's retention tooling.  One writer per table at a time is
+left to the operator's retention tooling, but for
+:meth:`Warehouse.drop_older_versions`.  One writer per table at a time is
 assumed.
 """
 
@@ -56,6 +57,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
+        self._written: set[tuple[str, int]] = set()
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -206,8 +208,22 @@ class Warehouse:
         self._mark(target, tag)
         if seg == 0:
             self._mark(vdir, tag)
+            self._written.add((name, version))
         return version
 
+    def drop_older_versions(self, name: str) -> list[str]:
+        """Delete the replaced versions that this object wrote; returns the folders of all others, which stay."""
+        current, left = self._current_version(name), []
+        for version in self._children(self.table_path(name), "v="):
+            folder = f"{self.table_path(name)}/v={version}"
+            if version >= current:
+                continue
+            if (name, version) in self._written:
+                self._fs.delete(self._Path(folder), True)
+            else:
+                left.append(folder)
+        return left
+
 
 def _typed(column: Column, given: DataType, declared: DataType) -> Column:
     """A value in its declared type; a whole number that has a fraction or is too large stops the job."""
