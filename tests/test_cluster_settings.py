@@ -8,6 +8,7 @@ from sales_signals import runs
 
 JOBS = [
     "build_sales_marts",
+    "create_empty_table",
 ]
 
 
