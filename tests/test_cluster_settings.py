@@ -9,6 +9,7 @@ from sales_signals import runs
 JOBS = [
     "build_sales_marts",
     "create_empty_table",
+    "incremental_sales_refresh",
 ]
 
 
