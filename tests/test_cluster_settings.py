@@ -10,6 +10,7 @@ JOBS = [
     "build_sales_marts",
     "create_empty_table",
     "incremental_sales_refresh",
+    "ingest_workbooks_to_raw",
 ]
 
 
