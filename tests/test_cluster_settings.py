@@ -12,6 +12,7 @@ JOBS = [
     "incremental_sales_refresh",
     "ingest_workbooks_to_raw",
     "latest_user_profiles",
+    "erase_accounts",
 ]
 
 
