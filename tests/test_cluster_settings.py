@@ -13,6 +13,7 @@ JOBS = [
     "ingest_workbooks_to_raw",
     "latest_user_profiles",
     "erase_accounts",
+    "load_table_replace",
 ]
 
 
