@@ -14,6 +14,7 @@ JOBS = [
     "latest_user_profiles",
     "erase_accounts",
     "load_table_replace",
+    "post_line_tagger_labels",
 ]
 
 
