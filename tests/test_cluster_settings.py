@@ -15,6 +15,7 @@ JOBS = [
     "erase_accounts",
     "load_table_replace",
     "post_line_tagger_labels",
+    "profile_tables",
 ]
 
 
