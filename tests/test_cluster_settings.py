@@ -16,6 +16,7 @@ JOBS = [
     "load_table_replace",
     "post_line_tagger_labels",
     "profile_tables",
+    "query_stored_tables",
 ]
 
 
