@@ -17,6 +17,7 @@ JOBS = [
     "post_line_tagger_labels",
     "profile_tables",
     "query_stored_tables",
+    "rerun_after_stop",
 ]
 
 
