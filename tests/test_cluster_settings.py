@@ -18,6 +18,7 @@ JOBS = [
     "profile_tables",
     "query_stored_tables",
     "rerun_after_stop",
+    "repair_sales_rows",
 ]
 
 
