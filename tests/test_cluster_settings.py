@@ -19,6 +19,7 @@ JOBS = [
     "query_stored_tables",
     "rerun_after_stop",
     "repair_sales_rows",
+    "sales_trend_alerts",
 ]
 
 
