@@ -21,6 +21,7 @@ JOBS = [
     "repair_sales_rows",
     "sales_trend_alerts",
     "sales_to_mentions",
+    "scan_workbooks",
 ]
 
 
