@@ -22,6 +22,7 @@ JOBS = [
     "sales_trend_alerts",
     "sales_to_mentions",
     "scan_workbooks",
+    "stream_archive_posts",
 ]
 
 
