@@ -23,6 +23,7 @@ JOBS = [
     "sales_to_mentions",
     "scan_workbooks",
     "stream_archive_posts",
+    "stream_conform_sheet_rows",
 ]
 
 
