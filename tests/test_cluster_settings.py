@@ -24,6 +24,7 @@ JOBS = [
     "scan_workbooks",
     "stream_archive_posts",
     "stream_conform_sheet_rows",
+    "stream_line_month_totals",
 ]
 
 
