@@ -25,6 +25,7 @@ JOBS = [
     "stream_archive_posts",
     "stream_conform_sheet_rows",
     "stream_line_month_totals",
+    "stream_mention_counts_hourly",
 ]
 
 
