@@ -26,6 +26,7 @@ JOBS = [
     "stream_conform_sheet_rows",
     "stream_line_month_totals",
     "stream_mention_counts_hourly",
+    "stream_mention_counts_watermarked",
 ]
 
 
