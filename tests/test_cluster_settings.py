@@ -27,6 +27,7 @@ JOBS = [
     "stream_line_month_totals",
     "stream_mention_counts_hourly",
     "stream_mention_counts_watermarked",
+    "stream_profile_upsert",
 ]
 
 
