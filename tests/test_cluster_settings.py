@@ -28,6 +28,7 @@ JOBS = [
     "stream_mention_counts_hourly",
     "stream_mention_counts_watermarked",
     "stream_profile_upsert",
+    "stream_rules_alerts",
 ]
 
 
