@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from sales_signals import runs
+from sales_signals.operators import privacy
 
 JOBS = [
     "build_sales_marts",
@@ -46,3 +47,12 @@ def test_tables_go_to_the_shared_warehouse(monkeypatch, job):
     spark = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="spark://cluster:7077"))
     with pytest.raises(Opened, match="^hdfs:///shared/tables/sales_signals/"):
         getattr(runs, job)(spark, "hdfs:///inputs")
+
+
+def test_a_session_without_a_key_gets_one_of_its_own():
+    settings = {}
+    conf = SimpleNamespace(get=settings.get, set=settings.__setitem__)
+    spark = SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="spark://cluster:7077"))
+    with pytest.warns(UserWarning, match="this session only"):
+        key = privacy.masking_key(spark)
+    assert len(key) == 32 and privacy.masking_key(spark) == key
