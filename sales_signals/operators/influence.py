@@ -10,6 +10,9 @@ together is in proportion to the influence, since jumps reach everybody alike.
 Once no author receives more than ``tolerance`` in a round, all that is still
 to come is at most that share of each author's own worth, so the error has a
 proven bound for the least known author too.
+
+Tables of posts and authors are joined by sorting: copies of them for every
+executor would pass through the driver in each round.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ def author_links(authored: DataFrame, links: DataFrame) -> DataFrame:
     """
     reader = authored.select("post_id", F.col("author_id").alias("reader"))
     heeded = authored.select(F.col("post_id").alias("target_id"), F.col("author_id").alias("heeded"))
-    ends = links.select("post_id", "kind", "target_id").distinct().join(reader, "post_id").join(heeded, "target_id")
+    ends = links.select("post_id", "kind", "target_id").distinct().join(reader.hint("merge"), "post_id").join(heeded.hint("merge"), "target_id")
     return ends.where("reader <> heeded").groupBy("reader", "heeded").agg(F.count("*").alias("links"))
 
 
@@ -39,13 +42,13 @@ def author_influence(posts: DataFrame, links: DataFrame, follow: float = 0.85, t
     authors = authored.select("author_id").distinct()
     between = stored(author_links(authored, links))
     out = between.groupBy("reader").agg(F.sum("links").alias("out"))
-    steps = stored(between.join(out, "reader").select("reader", "heeded", (F.lit(follow) * F.col("links") / F.col("out")).alias("share")))
+    steps = stored(between.join(out.hint("merge"), "reader").select("reader", "heeded", (F.lit(follow) * F.col("links") / F.col("out")).alias("share")))
 
     arrived = authors.select("author_id", F.lit(1.0).alias("worth"))
     rounds = [arrived]
     while True:
         arrived = stored(
-            steps.join(arrived, F.col("reader") == F.col("author_id"))
+            steps.join(arrived.hint("merge"), F.col("reader") == F.col("author_id"))
             .groupBy("heeded").agg(F.sum(F.col("share") * F.col("worth")).alias("worth")).withColumnRenamed("heeded", "author_id")
         )
         rounds.append(arrived)
@@ -57,7 +60,7 @@ def author_influence(posts: DataFrame, links: DataFrame, follow: float = 0.85, t
     worth = _added_up(rounds)
     whole = worth.agg(F.sum("worth").alias("whole"))
     links_in = between.groupBy(F.col("heeded").alias("author_id")).agg(F.sum("links").alias("links_in"))
-    return worth.join(links_in, "author_id", "left").join(F.broadcast(whole)).select(
+    return worth.join(links_in.hint("merge"), "author_id", "left").join(F.broadcast(whole)).select(
         "author_id", F.coalesce("links_in", F.lit(0)).cast("long").alias("links_in"), (F.col("worth") / F.col("whole")).alias("influence")
     )
 

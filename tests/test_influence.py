@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from sales_signals import runs
-from sales_signals.operators.influence import author_influence
+from sales_signals.operators.influence import author_influence, author_links
+from sales_signals.sources import tables
 from tests.brute import read
 
 
@@ -48,3 +49,9 @@ def test_without_links_or_posts(spark):
     links = spark.createDataFrame([("0", "replied_to", "2"), ("0", "quoted", None), ("0", "quoted", "99")], "post_id string, kind string, target_id string")
     assert sorted(map(tuple, author_influence(posts, links).collect())) == [("a0", 0, 0.5), ("a1", 0, 0.5)]
     assert author_influence(posts.limit(0), links).count() == 0
+
+
+def test_no_posts_pass_through_the_driver(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    between = author_links(tables.social_posts(spark, folder).select("post_id", "author_id"), tables.read_table(spark, folder, "post_links"))
+    assert "Broadcast" not in between._jdf.queryExecution().executedPlan().toString()
