@@ -33,13 +33,16 @@ def parsed_searches(responses: DataFrame) -> DataFrame:
 
 def search_matches(searches: DataFrame, posts: DataFrame) -> DataFrame:
     """Pairs of a search's ``query_text`` and a matching post's ``post_id`` and ``created_at``."""
+    searches = stored(searches)
     latest = dedupe_posts(posts).where("text is not null")
     # The empty word stands for searches that demand no word.
     worded = stored(latest.select("post_id", "created_at", "lang", F.concat(folded_words(F.col("text")), F.array(F.lit(""))).alias("words")))
     terms = searches.select("query_text", F.explode(F.concat("terms", F.array(F.lit("")))).alias("word"))
     held = worded.select(F.explode("words").alias("word")).join(terms.select("word").distinct(), "word", "left_semi").groupBy("word").count()
     rarest = terms.join(held, "word", "left").groupBy("query_text").agg(F.min_by("word", F.struct(F.coalesce("count", F.lit(0)), "word")).alias("word"))
-    candidates = worded.select("*", F.explode("words").alias("word")).join(searches.join(rarest, "query_text"), "word")
+    # Spark knows the size of a stored table: unless there are very many searches, they go to the posts and no post is moved.
+    sought = stored(searches.join(rarest, "query_text"))
+    candidates = worded.select("*", F.explode("words").alias("word")).join(sought, "word")
     fits = F.forall("terms", lambda term: F.array_contains("words", term)) & F.forall("languages", lambda language: F.col("lang").eqNullSafe(language))
     return candidates.where(fits).select("query_text", "post_id", "created_at")
 
@@ -60,7 +63,7 @@ def newest_matches(responses: DataFrame, matches: DataFrame, limit: int = RECENT
 
 def search_coverage_audit(responses: DataFrame, posts: DataFrame, limit: int = RECENT_LIMIT) -> DataFrame:
     """For each response, how many posts it should hold, how many it holds, and how many are missing or extra."""
-    matches = search_matches(parsed_searches(responses), posts)
+    matches = stored(search_matches(parsed_searches(responses), posts))
     expected = newest_matches(responses, matches, limit).groupBy("response_id").agg(F.collect_set("post_id").alias("expected"))
     ids = F.array_distinct(F.filter(F.transform("j.data", lambda post: post["id"]), lambda i: i.isNotNull()))
     none = F.array().cast("array<string>")

@@ -49,3 +49,9 @@ def test_made_up_searches(spark):
     assert got == sorted(audited_directly(responses.collect(), posts.collect(), 7)) and len(got) == 48
     assert coverage.search_coverage_audit(responses, posts.limit(0)).where("expected = 0").count() == 48
     assert coverage.search_coverage_audit(responses.limit(0), posts).count() == 0
+
+
+def test_searches_go_to_the_posts(spark, data_dir):
+    responses, posts = (getattr(tables, t)(spark, os.path.join(data_dir, "sf0.001")) for t in ("search_responses", "social_posts"))
+    matches = coverage.search_matches(coverage.parsed_searches(responses), posts)
+    assert "hashpartitioning" not in matches._jdf.queryExecution().executedPlan().toString()
