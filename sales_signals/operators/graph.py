@@ -1,6 +1,7 @@
 """Connected components of a graph, computed with DataFrames.
 
-The links are rewritten until every node points at the smallest node it is
+Nodes are numbered in their order first, since numbers take less room and
+compare faster than most ids.  The links are rewritten until every node points at the smallest node it is
 connected with.  Two rewrites alternate: each node hands the smallest of its
 neighbours to its larger neighbours, then to its smaller ones.  Both keep the
 components, and the number of rounds grows with the logarithm of the number
@@ -30,6 +31,11 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     ends = links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a is not null and b is not null").distinct()
     ends = stored(ends)
+    nodes = ends.select(F.col("a").alias("node")).union(ends.select("b")).distinct()
+    # After a sort these numbers rise with the nodes, from one partition to the next too.
+    nodes = stored(nodes.orderBy("node").withColumn("number", F.monotonically_increasing_id())).hint("merge")
+    numbered = lambda end: nodes.select(F.col("node").alias(end), F.col("number").alias(f"{end}_number"))
+    ends = stored(ends.join(numbered("a"), "a").join(numbered("b"), "b").select(F.col("a_number").alias("a"), F.col("b_number").alias("b")))
     lone = ends.where("a = b").select("a").distinct()
     edges, before = ends.where("a <> b"), None
     while True:
@@ -45,11 +51,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         if now == before:
             break
         before = now
-    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    labels = edges.select(F.col("a").alias("number"), F.col("b").alias("component"))
+    roots = edges.select(F.col("b").alias("number"), F.col("b").alias("component")).distinct()
     found = labels.union(roots)
-    alone = lone.join(found, F.col("a") == F.col("node"), "left_anti")
-    return found.union(alone.select("a", "a"))
+    alone = lone.join(found, F.col("a") == F.col("number"), "left_anti")
+    named = nodes.select(F.col("number").alias("component"), F.col("node").alias("name"))
+    return found.union(alone.select("a", "a")).join(nodes, "number").join(named, "component").select("node", F.col("name").alias("component"))
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:

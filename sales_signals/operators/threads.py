@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sales_signals.operators.graph import connected_components
 from sales_signals.operators.social import line_matches, numeric_key
+from sales_signals.plans.checkpoints import stored
 
 
 def post_threads(posts: DataFrame, links: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def post_threads(posts: DataFrame, links: DataFrame) -> DataFrame:
 
 def thread_mention_counts(posts: DataFrame, links: DataFrame, lines: DataFrame) -> DataFrame:
     """Per thread and product line named in it: posts naming the line, and all posts of the thread."""
-    threads = post_threads(posts, links)
-    sizes = threads.groupBy("thread").agg(F.count("*").alias("posts"))
-    named = line_matches(posts, lines).join(threads, "post_id").groupBy("thread", "LINHA").agg(F.count("*").alias("mentions"))
-    return named.join(sizes, "thread").select(F.col("thread.id").alias("thread_id"), "LINHA", "mentions", "posts")
+    threads = stored(post_threads(posts, links).select("post_id", F.col("thread.id").alias("thread_id")))
+    sizes = threads.groupBy("thread_id").agg(F.count("*").alias("posts"))
+    named = line_matches(posts, lines).join(threads, "post_id").groupBy("thread_id", "LINHA").agg(F.count("*").alias("mentions"))
+    return named.join(sizes, "thread_id").select("thread_id", "LINHA", "mentions", "posts")

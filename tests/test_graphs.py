@@ -5,7 +5,8 @@ import os
 
 import pytest
 
-from sales_signals.operators import social
+from sales_signals.operators import graph, social
+from sales_signals.plans.checkpoints import stored
 from sales_signals.sources import tables
 from tests import brute
 
@@ -47,3 +48,12 @@ def test_long_chain_and_ties(spark):
     got = {r.node: r.component for r in connected_components(frame, "p", "q").collect()}
     assert got == {**dict.fromkeys(range(1000), 0), 2000: 2000, 2001: 2000, 2002: 2000, 3000: 3000}
     assert connected_components(frame.limit(0), "p", "q").count() == 0
+
+
+def test_rounds_handle_numbers_only(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(graph, "stored", lambda df: kept.append(df.dtypes) or stored(df))
+    links = spark.createDataFrame([("b", "a"), ("c", "b"), ("e", "d"), ("f", "f"), ("g", None)], "left string, right string")
+    found = graph.connected_components(links, "left", "right")
+    assert sorted(map(tuple, found.collect())) == [("a", "a"), ("b", "a"), ("c", "a"), ("d", "d"), ("e", "d"), ("f", "f")]
+    assert len(kept) > 3 and all(kind == "bigint" for table in kept[2:] for _, kind in table)
