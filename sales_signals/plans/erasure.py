@@ -16,7 +16,7 @@ import json
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sales_signals.operators.responses import parsed_bodies, response_posts
@@ -80,14 +80,24 @@ def _responses_without(responses: DataFrame, posts: DataFrame, accounts: list[st
     return responses.join(new, F.sha2("body", 256) == F.col("digest"), "left").drop("digest")
 
 
-def _store(wh: Warehouse, name: str, marked: DataFrame, erased: Column, changed: Column,
-           partition_by: list[str] | None = None) -> tuple[int, int, int]:
-    """Store a table without its erased rows, if there is anything to do; rows before, removed and changed."""
-    columns = wh.read(name).columns
-    figures = marked.agg(F.count(F.lit(1)), F.count_if(erased), F.count_if(~erased & changed)).first()
+def _figures(marked: DataFrame, erased: Column, changed: Column) -> tuple[int, int, int]:
+    """Rows of a table before the erasure, removed and changed."""
+    return tuple(marked.agg(F.count(F.lit(1)), F.count_if(erased), F.count_if(~erased & changed)).first())
+
+
+def _erased_values(marked: DataFrame, erased: Column, value: Column) -> tuple[DataFrame, tuple[int, int, int]]:
+    """The distinct values that the erased rows hold, and the table's figures, from one pass over it."""
+    counted = Observation()
+    rows = marked.select(value.alias("value"), erased.alias("erased")).observe(counted, F.count(F.lit(1)).alias("before"), F.count_if("erased").alias("removed"))
+    values = stored(rows.where("erased").select("value")).distinct()
+    return values, (counted.get["before"], counted.get["removed"], 0)
+
+
+def _store(wh: Warehouse, name: str, marked: DataFrame, erased: Column, figures: tuple[int, int, int],
+           partition_by: list[str] | None = None) -> None:
+    """Store a table without its erased rows, if its figures tell that there is anything to do."""
     if figures[1] or figures[2]:
-        wh.write(marked.where(~erased).select(columns), name, partition_by=partition_by)
-    return tuple(figures)
+        wh.write(marked.where(~erased).select(wh.read(name).columns), name, partition_by=partition_by)
 
 
 def erase_accounts(wh: Warehouse, accounts: list[str]) -> DataFrame:
@@ -101,22 +111,28 @@ def erase_accounts(wh: Warehouse, accounts: list[str]) -> DataFrame:
     written = posts.select("post_id", "author_id").union(response_posts(responses).select("post_id", "author_id"))
     ids = stored(written.where(mine("author_id") & F.col("post_id").isNotNull()).select("post_id").distinct())
     no, figures = F.lit(False), {}
+    authored, by_account = _marked(posts, "post_id", ids, "gone"), F.col("gone") | mine("author_id")
+    texts, figures["social_posts"] = _erased_values(authored, by_account, F.when(F.col("gone"), F.col("text")))
+    handles, figures["social_users"] = _erased_values(users, mine("user_id"), F.col("username"))
 
     if wh.exists(CURATED_FINAL):
-        handles = users.where(mine("user_id")).select("username").distinct()
-        texts = posts.join(ids, "post_id", "left_semi").select("text").distinct()
         final = _marked(_marked(wh.read(CURATED_FINAL), "NOME", handles, "by"), "TEXTO", texts, "wrote")
-        _store(wh, CURATED_FINAL, final, F.col("by") & F.col("wrote"), no)
+        both = F.col("by") & F.col("wrote")
+        _store(wh, CURATED_FINAL, final, both, _figures(final, both, no))
     if wh.exists(PROFILES):
-        _store(wh, PROFILES, wh.read(PROFILES), mine("user_id"), no, ["bucket"])
+        profiles = wh.read(PROFILES)
+        _store(wh, PROFILES, profiles, mine("user_id"), _figures(profiles, mine("user_id"), no), ["bucket"])
     linked = _marked(_marked(links, "post_id", ids, "from_erased"), "target_id", ids, "to_erased")
-    figures["post_links"] = _store(wh, SOCIAL_TABLES["post_links"], linked, F.col("from_erased") | F.col("to_erased"), no)
+    either = F.col("from_erased") | F.col("to_erased")
+    figures["post_links"] = _figures(linked, either, no)
+    _store(wh, SOCIAL_TABLES["post_links"], linked, either, figures["post_links"])
     altered = F.coalesce(F.col("new_body") != F.col("body"), F.lit(False))
     rest = [c for c in responses.columns if c != "body"]
     rewritten = stored(_responses_without(responses, ids, accounts).select(*rest, F.coalesce("new_body", "body").alias("body"), altered.alias("altered")))
-    figures["search_responses"] = _store(wh, SOCIAL_TABLES["search_responses"], rewritten, no, F.col("altered"))
-    figures["social_posts"] = _store(wh, SOCIAL_TABLES["social_posts"], _marked(posts, "post_id", ids, "gone"), F.col("gone") | mine("author_id"), no)
-    figures["social_users"] = _store(wh, SOCIAL_TABLES["social_users"], users, mine("user_id"), no)
+    figures["search_responses"] = _figures(rewritten, no, F.col("altered"))
+    _store(wh, SOCIAL_TABLES["search_responses"], rewritten, no, figures["search_responses"])
+    _store(wh, SOCIAL_TABLES["social_posts"], authored, by_account, figures["social_posts"])
+    _store(wh, SOCIAL_TABLES["social_users"], users, mine("user_id"), figures["social_users"])
 
     names = [name for name in (*SOCIAL_TABLES.values(), CURATED_FINAL, PROFILES) if wh.exists(name)]
     left = reduce(list.__add__, [wh.drop_older_versions(name) for name in names])

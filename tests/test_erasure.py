@@ -3,6 +3,8 @@
 import json
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
+from pyspark.sql.readwriter import DataFrameWriter
 
 from sales_signals.plans import erasure, flow
 from sales_signals.sources.warehouse import Warehouse
@@ -69,3 +71,31 @@ def test_versions_of_earlier_runs_are_named_and_stay(spark, tmp_path):
     with pytest.raises(erasure.OlderVersionsLeft, match="SOCIAL_USERS/v=1"):
         erasure.erase_accounts(Warehouse(spark, str(tmp_path)), ["a"])
     assert (tmp_path / "RAW/SOCIAL_USERS/v=1").exists()
+
+
+def test_posts_are_read_three_times(spark, tmp_path, monkeypatch):
+    """To find the accounts' posts, to take their texts and count them, and to store the others."""
+    wh, read = store(spark, tmp_path), []
+    write, first = DataFrameWriter.parquet, DataFrame.first
+
+    def noted_write(writer, path):
+        read.append(writer._df.inputFiles())
+        write(writer, path)
+
+    def noted_first(frame):
+        read.append(frame.inputFiles())
+        return first(frame)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    monkeypatch.setattr(DataFrame, "first", noted_first)
+    erasure.erase_accounts(wh, ["a"])
+    assert sum(any("SOCIAL_POSTS" in name for name in files) for files in read) == 3
+
+
+def test_empty_tables_have_nothing_to_erase(spark, tmp_path):
+    wh = store(spark, tmp_path)
+    fresh = Warehouse(spark, str(tmp_path / "empty"))
+    for name in wh.tables():
+        fresh.write(wh.read(name).limit(0), name)
+    assert set(figures(erasure.erase_accounts(fresh, ["a"])).values()) == {(0, 0, 0)}
+    assert {fresh.version(name) for name in fresh.tables()} == {1}
