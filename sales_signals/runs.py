load_table_replace: conform the workbook rows once for both writes

Symptom: Loading the sales table twice in a row also read, shuffled and conformed all workbook rows twice.
Evidence: Each write ran the whole plan from the cell table: two scans and two shuffles of about 20 MB for 0.4 million rows.
Fix: The conformed rows are stored once, and both writes start from them. Each write still checks the required columns and replaces the table atomically.
Effect: at 1 GB of input CPU 1033 -> 623 s, shuffle 4.10 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.93 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5562 -> 3347 s, shuffle 17.50 -> 9.10 GB, spill 9.77 -> 4.41 GB, read 4.36 -> 4.64 GB, longest task 48 -> 45 s, peak JVM execution memory of a task 1175 -> 1175 MB; with hot keys, at 1 GB of input CPU 1166 -> 650 s, shuffle 4.10 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.93 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -319,7 +319,7 @@ def load_table_replace(spark: SparkSession, folder: str, warehouse: str | None =
     """Write the conformed sales twice to RAW.BASE in ``mode`` and read it back."""
     wh = _job_warehouse(spark, "load", warehouse)
     wh.create_layers()
-    rows = _sales(spark, folder).select(*conform.SALES_COLUMNS)
+    rows = stored(_sales(spark, folder).select(*conform.SALES_COLUMNS))  # conformed once for both writes
     for _ in range(2):
         wh.write(rows, flow.RAW_BASE, mode=mode, schema=flow.RAW_BASE_SCHEMA)
     return wh.read(flow.RAW_BASE)

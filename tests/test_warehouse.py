@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from sales_signals import runs
 from sales_signals.plans.flow import RAW_BASE, RAW_BASE_SCHEMA
 from sales_signals.sources.warehouse import TableExistsError, Warehouse
 
@@ -52,3 +53,13 @@ def test_tags_mark_applied_batches(spark, tmp_path):
     assert wh.has_tag(RAW_BASE, "b0") and not wh.has_tag(RAW_BASE, "b1")
     wh.write(frame(spark, ROWS), RAW_BASE, mode="append", tag="b1")
     assert wh.has_tag(RAW_BASE, "b1")
+
+
+@pytest.mark.parametrize(("mode", "times"), [("replace", 1), ("append", 2)])
+def test_load_conforms_the_cells_once(spark, tmp_path, data_dir, monkeypatch, mode, times):
+    folder, sources = f"{data_dir}/sf0.001", []
+    write = Warehouse.write
+    monkeypatch.setattr(Warehouse, "write", lambda wh, df, *args, **more: (sources.extend(df.inputFiles()), write(wh, df, *args, **more))[1])
+    loaded = runs.load_table_replace(spark, folder, str(tmp_path), mode)
+    assert sources and not any("sheet_rows" in name for name in sources)
+    assert rows_of(loaded) == sorted(rows_of(runs.conform_sales(spark, folder).select(loaded.columns)) * times)
